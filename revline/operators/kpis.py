@@ -153,8 +153,8 @@ SELECT account_id, count(*) AS n_rows,
 FROM clean_daily_series GROUP BY account_id"""
 
 SERIES_ENDPOINTS_BODY = """
-SELECT account_id, min(ds) AS first_ds, arg_min(y, ds) AS first_y,
-       max(ds) AS last_ds, arg_max(y, ds) AS last_y
+SELECT account_id, min(ds) AS first_ds, arg_min_null(y, ds) AS first_y,
+       max(ds) AS last_ds, arg_max_null(y, ds) AS last_y
 FROM clean_daily_series GROUP BY account_id"""
 
 CAGR_BODY = """
@@ -164,7 +164,7 @@ SELECT account_id, years_elapsed,
             ELSE (pow(last_y / first_y, 1.0 / years_elapsed) - 1) * 100 END AS cagr_pct
 FROM (
   SELECT account_id, count(*) AS n,
-         arg_min(y, ds) AS first_y, arg_max(y, ds) AS last_y,
+         arg_min_null(y, ds) AS first_y, arg_max_null(y, ds) AS last_y,
          CAST(date_diff('day', min(ds), max(ds)) AS DOUBLE) / 365.25 AS years_elapsed
   FROM clean_daily_series GROUP BY account_id)"""
 

@@ -55,3 +55,36 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the checkpoint folder for one run's table."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Zips the package once per application into the checkpoint folder and adds
+    it with ``addPyFile``; per-series Python steps (model fitting) need it.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    target = scratch_path(spark, "revline-package") + ".zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        raise RuntimeError("ship_package writes the archive with local file access; "
+                           "pre-install the package on executors for remote checkpoint folders")
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(local)
+    _SHIPPED.add(app)
