@@ -70,7 +70,7 @@ def decompose(models: DataFrame, calendar: DataFrame, keys=("account_id",),
         "yearly": seasonal_expr("beta_yearly", cfg.YEARLY[1], cfg.YEARLY[2]) * scale,
         "daily": seasonal_expr("beta_daily", cfg.DAILY[1], cfg.DAILY[2]) * scale,
     }
-    extra = [c for c in ("is_future",) if c in calendar.columns]
+    extra = [c for c in calendar.columns if c not in (*keys, "ds")]
     scored = joined.select(*keys, "ds", *extra, "t", "y_scale", "sigma", "_s", "_b",
                            *[v.alias(k) for k, v in comps.items()])
     return scored.withColumn("yhat", F.col("trend") + F.col("weekly") + F.col("yearly")
@@ -141,7 +141,7 @@ def predict(models: DataFrame, calendar: DataFrame, width: float | Column = 0.80
             keys=("account_id",)) -> DataFrame:
     """``keys..., ds, is_future, yhat, yhat_lower, yhat_upper`` for every calendar row."""
     scored = with_intervals(decompose(models, calendar, keys), width)
-    extra = [c for c in ("is_future",) if c in scored.columns]
+    extra = [c for c in calendar.columns if c not in (*keys, "ds")]
     return scored.select(*keys, "ds", *extra, "yhat", "yhat_lower", "yhat_upper")
 
 

@@ -14,11 +14,16 @@ from revline.functions import error_terms as error_columns
 
 
 def join_actuals(forecast: DataFrame, history: DataFrame, keys=("account_id",)) -> DataFrame:
-    """``run_id, keys..., ds, y, yhat``: each actual day beside the forecast's value for it."""
+    """``run_id, keys..., ds, y, yhat``: each actual day beside the forecast's value for it.
+
+    ``run_id`` is carried when the forecast has one (supplied runs); a model's
+    own forecast is keyed by the series alone.
+    """
+    run = [c for c in ("run_id",) if c in forecast.columns and c not in keys]
     actual = history.select(*keys, "ds", "y")
-    return (forecast.select("run_id", *keys, "ds", "yhat")
+    return (forecast.select(*run, *keys, "ds", "yhat")
             .join(actual, [*keys, "ds"], "inner")
-            .select("run_id", *keys, "ds", "y", "yhat"))
+            .select(*run, *keys, "ds", "y", "yhat"))
 
 
 def error_terms(pairs: DataFrame) -> DataFrame:

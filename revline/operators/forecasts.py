@@ -13,7 +13,7 @@ them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revline.functions import horizon_end
@@ -72,12 +72,16 @@ def fitted_rows(forecast_with_cutoff: DataFrame) -> DataFrame:
     return forecast_with_cutoff.where(~F.col("is_future"))
 
 
-def what_if(forecast: DataFrame, pct: float = 0.0, scale_bounds: bool = False) -> DataFrame:
+def what_if(forecast: DataFrame, pct: float | Column = 0.0, scale_bounds: bool = False) -> DataFrame:
     """Adds ``yhat_what_if = yhat * (1 + pct/100)`` on every row, past and future.
 
-    The bounds are unchanged unless ``scale_bounds``, so a scenario may leave its band.
+    ``pct`` may be a column (one change per request). The bounds are unchanged
+    unless ``scale_bounds``, so a scenario may leave its band.
     """
-    factor = F.lit(1.0 + float(pct) / 100.0)
+    if isinstance(pct, Column):
+        factor = F.lit(1.0) + pct.cast("double") / F.lit(100.0)
+    else:
+        factor = F.lit(1.0 + float(pct) / 100.0)
     out = forecast.withColumn("yhat_what_if", F.col("yhat") * factor)
     if scale_bounds:
         out = (out.withColumn("yhat_lower", F.col("yhat_lower") * factor)
@@ -238,7 +242,8 @@ WHERE is_future"""
 def forecast_sql(body: str, *more_ctes: str) -> str:
     """A DuckDB statement over the clean series and de-duplicated forecast rows."""
     from revline.sources.daily import CLEAN_DAILY_SERIES_CTE
-    return "WITH " + ",".join((CLEAN_DAILY_SERIES_CTE, FORECAST_CTE, *more_ctes)) + "\n" + body
+    head = "WITH " + ",".join((CLEAN_DAILY_SERIES_CTE, FORECAST_CTE, *more_ctes))
+    return head + ("" if body.lstrip().startswith(",") else "\n") + body
 
 
 LATEST_PLAN_RUN_SQL = forecast_sql(LATEST_PLAN_RUN_BODY)

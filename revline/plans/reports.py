@@ -127,3 +127,76 @@ def plan_accuracy_by_unit(history: DataFrame, scen: DataFrame, accounts: DataFra
     pairs = accuracy.join_actuals(scen, history, KEYS)
     units = accounts.select("account_id", "unit_id")
     return accuracy.accuracy_metrics(pairs.join(units, "account_id"), ("unit_id",))
+
+
+KPI_CARDS_TEXT_BODY = """
+SELECT account_id,
+       '$' || format('{:,.2f}', coalesce(sum(y), 0.0)) AS total_text,
+       CASE WHEN count(y) > 0 THEN '$' || format('{:,.2f}', avg(y)) END AS average_text,
+       strftime(arg_min(ds, (-y, ds)) FILTER (WHERE y IS NOT NULL), '%Y-%m-%d') AS peak_text
+FROM clean_daily_series GROUP BY account_id"""
+
+KPI_SUMMARY_BODY = """,
+hist AS (
+  SELECT account_id, CAST(coalesce(sum(y), 0) AS DOUBLE) AS total_revenue, avg(y) AS average_revenue,
+         arg_min(ds, (-y, ds)) FILTER (WHERE y IS NOT NULL) AS peak_date, max(y) AS peak_value,
+         arg_min(ds, (y, ds)) FILTER (WHERE y IS NOT NULL) AS trough_date, min(y) AS trough_value
+  FROM clean_daily_series GROUP BY account_id),
+cagr AS (""" + __import__("revline.operators.kpis", fromlist=["x"]).CAGR_BODY + """),
+mom AS (""" + __import__("revline.operators.periods", fromlist=["x"]).LATEST_MOM_DENSE_BODY + """),
+yoy AS (""" + __import__("revline.operators.periods", fromlist=["x"]).LATEST_YOY_SAME_MONTH_BODY + """),
+fc AS (SELECT account_id, sum(yhat_what_if) FILTER (WHERE is_future) AS forecast_total
+       FROM latest_scenario GROUP BY account_id)
+SELECT h.account_id, h.total_revenue, h.average_revenue, coalesce(fc.forecast_total, 0.0) AS forecast_total,
+       cagr.cagr_pct, h.peak_date, h.peak_value, h.trough_date, h.trough_value,
+       mom.latest_mom_pct, yoy.latest_yoy_pct
+FROM hist h JOIN cagr USING (account_id) JOIN mom USING (account_id) JOIN yoy USING (account_id)
+LEFT JOIN fc USING (account_id)"""
+
+ACCURACY_REPORT_BODY = """
+SELECT c.account_id, count(*) AS n_pairs, avg(abs(c.y - f.yhat)) AS mae,
+       sqrt(avg((c.y - f.yhat) * (c.y - f.yhat))) AS rmse,
+       sum(abs(c.y - f.yhat)) / nullif(sum(abs(c.y)), 0) * 100 AS wape_pct, avg(f.yhat - c.y) AS bias
+FROM clean_daily_series c JOIN latest_scenario f ON c.account_id = f.account_id AND c.ds = f.ds
+WHERE c.y IS NOT NULL GROUP BY c.account_id"""
+
+PLAN_ACCURACY_BY_UNIT_BODY = """
+SELECT a.unit_id, count(*) AS n_pairs, avg(abs(c.y - f.yhat)) AS mae,
+       sqrt(avg((c.y - f.yhat) * (c.y - f.yhat))) AS rmse,
+       sum(abs(c.y - f.yhat)) / nullif(sum(abs(c.y)), 0) * 100 AS wape_pct, avg(f.yhat - c.y) AS bias
+FROM clean_daily_series c JOIN latest_scenario f ON c.account_id = f.account_id AND c.ds = f.ds
+JOIN accounts a ON a.account_id = c.account_id
+WHERE c.y IS NOT NULL GROUP BY a.unit_id"""
+
+DAILY_TREND_BODY = """
+SELECT account_id, ds, 'Historical' AS type, y AS value,
+       CASE WHEN count(y) OVER w = 30 THEN avg(y) OVER w END AS ma
+FROM clean_daily_series WHERE account_id IN (SELECT account_id FROM latest_scenario)
+WINDOW w AS (PARTITION BY account_id ORDER BY ds ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+UNION ALL
+SELECT account_id, ds, 'Forecast', yhat_what_if, ma FROM (
+  SELECT *, CASE WHEN count(yhat_what_if) OVER w = 30 THEN avg(yhat_what_if) OVER w END AS ma
+  FROM latest_scenario
+  WINDOW w AS (PARTITION BY account_id ORDER BY ds ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
+WHERE is_future"""
+
+FORECAST_VIEW_BODY = """
+SELECT account_id, ds, CASE WHEN is_future THEN 'Forecast' ELSE 'Historical' END AS type,
+       CASE WHEN is_future THEN yhat_what_if ELSE yhat END AS value,
+       CASE WHEN is_future THEN yhat_lower END AS yhat_lower,
+       CASE WHEN is_future THEN yhat_upper END AS yhat_upper
+FROM latest_scenario"""
+
+
+def _report_sql(body: str) -> str:
+    from revline.operators.forecasts import forecast_sql
+    from revline.operators.periods import DENSE_MONTHS_CTE
+    return forecast_sql(body, DENSE_MONTHS_CTE)
+
+
+KPI_CARDS_TEXT_SQL = _report_sql(KPI_CARDS_TEXT_BODY)
+KPI_SUMMARY_SQL = _report_sql(KPI_SUMMARY_BODY)
+ACCURACY_REPORT_SQL = _report_sql(ACCURACY_REPORT_BODY)
+PLAN_ACCURACY_BY_UNIT_SQL = _report_sql(PLAN_ACCURACY_BY_UNIT_BODY)
+DAILY_TREND_SQL = _report_sql(DAILY_TREND_BODY)
+FORECAST_VIEW_SQL = _report_sql(FORECAST_VIEW_BODY)
