@@ -89,3 +89,9 @@ ACCOUNT_DAILY_REVENUE_SQL = "WITH " + CURRENT_TXNS_CTE + """
 SELECT account_id, CAST(booked_at AS DATE) AS ds, CAST(sum(amount) AS DECIMAL(28,2)) AS y
 FROM current_txns GROUP BY ALL
 """
+
+UNIT_MONTHLY_REVENUE_SQL = "WITH " + CURRENT_TXNS_CTE + """
+SELECT unit_id, CAST(date_trunc('month', booked_at) AS DATE) AS month,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total
+FROM current_txns GROUP BY ALL
+"""
