@@ -85,10 +85,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ + "-" + c[0].__module__.split(".")[-1]
                                                  for c in CASES])
 def test_job_matches_sql(spark, data_dir, folder_name, job, sql):
-    import os
     folder = f"{data_dir}/{folder_name}"
-    if not os.path.isdir(folder):
-        folder = f"{os.path.dirname(data_dir)}/{folder_name}"
     got = job(spark, folder)
     con = duck_views(folder)
     res = con.execute(sql)
