@@ -36,11 +36,16 @@ def trend_expr(t: Column, max_changepoints: int = cfg.MAX_CHANGEPOINTS) -> Colum
 
 
 def seasonal_expr(beta: str, period: float, order: int) -> Column:
-    """Fourier sum with coefficients from the array column ``beta`` (0 when it is empty)."""
+    """Fourier sum with coefficients from the array column ``beta`` (0 when it is empty).
+
+    The phase is reduced to one cycle before ``sin`` and ``cos`` are taken,
+    which keeps the angles small (cheap and accurate) without changing values.
+    """
     d = F.unix_date("ds").cast("double")
+    phase = F.pmod(d, F.lit(float(period))) / F.lit(float(period))
     out = F.lit(0.0)
     for i in range(1, order + 1):
-        angle = d * F.lit(2.0 * math.pi * i / period)
+        angle = F.pmod(phase * F.lit(float(i)), F.lit(1.0)) * F.lit(2.0 * math.pi)
         out = (out + F.coalesce(F.get(beta, 2 * i - 2), F.lit(0.0)) * F.sin(angle)
                + F.coalesce(F.get(beta, 2 * i - 1), F.lit(0.0)) * F.cos(angle))
     return out

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from revline.forecasting import config as cfg
 
 
-def _mode(value: str | Column) -> Column:
-    return value if isinstance(value, Column) else F.lit(value)
-
-
 def decide(mode: str | Column, automatic: Column) -> Column:
     """``on`` forces true, ``off`` false, ``auto`` takes the automatic rule."""
-    m = _mode(mode)
-    return (F.when(m == "on", F.lit(True)).when(m == "off", F.lit(False))
+    if isinstance(mode, str):
+        if mode not in ("on", "off", "auto"):
+            raise ValueError(f"seasonality mode must be on, off or auto, not {mode!r}")
+        return F.lit(mode == "on") if mode != "auto" else F.coalesce(automatic, F.lit(False))
+    return (F.when(mode == "on", F.lit(True)).when(mode == "off", F.lit(False))
             .otherwise(F.coalesce(automatic, F.lit(False))))
 
 
