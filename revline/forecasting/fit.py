@@ -1,9 +1,9 @@
 """Fitting one model per series as a Spark job, and saving and loading model tables.
 
-The clean series is already one row per series and day, so each group handed to
-the per-series solver is bounded by the number of days in the time span, not by
-the raw data volume: a series that owns a third of all transactions is still a
-few thousand daily rows here. Series are spread over executors by key.
+The clean series is already one row per series and day, so each series handed
+to the solver is bounded by the number of days in the time span, not by the raw
+data volume: a series that owns a third of all transactions is still a few
+thousand daily rows here. Series are spread over executors by key.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import datetime as _dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,13 +42,19 @@ def model_schema(key_fields: list[T.StructField]) -> T.StructType:
     return T.StructType([*key_fields, *MODEL_FIELDS])
 
 
-def _fit_group(keys: list[str], n_changepoints: int, priors: bool):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        days = pdf["_d"].to_numpy(dtype=np.int64)
-        y = pdf["y"].to_numpy(dtype=float)
-        flags = [bool(pdf[c].iloc[0]) for c in ("weekly", "yearly", "daily")]
-        m = solver.fit_series(days, y, *flags, n_changepoints=n_changepoints, priors=priors)
-        row = {k: pdf[k].iloc[0] for k in keys}
+def _fit_rows(pdf: pd.DataFrame, keys: list[str], n_changepoints: int, priors: bool) -> pd.DataFrame:
+    """Fit every series in a frame whose rows are contiguous per series (column ``_g``)."""
+    g = pdf["_g"].to_numpy()
+    starts = np.flatnonzero(np.r_[True, g[1:] != g[:-1]])
+    ends = np.r_[starts[1:], len(g)]
+    days_all = pdf["_d"].to_numpy(dtype=np.int64)
+    y_all = pdf["y"].to_numpy(dtype=float)
+    flags_all = pdf[["weekly", "yearly", "daily"]].to_numpy(dtype=bool)
+    out = []
+    for a, b in zip(starts, ends):
+        m = solver.fit_series(days_all[a:b], y_all[a:b], *flags_all[a],
+                              n_changepoints=n_changepoints, priors=priors)
+        row = {k: pdf[k].iloc[a] for k in keys}
         row.update({
             "status": m["status"], "n": m["n"],
             "first_ds": None if m["first_d"] is None else _EPOCH + _dt.timedelta(days=m["first_d"]),
@@ -57,8 +63,49 @@ def _fit_group(keys: list[str], n_changepoints: int, priors: bool):
             "changepoints": m["changepoints"], "delta": m["delta"],
             "beta_weekly": m["beta_weekly"], "beta_yearly": m["beta_yearly"],
             "beta_daily": m["beta_daily"]})
-        return pd.DataFrame([row])
-    return fit
+        out.append(row)
+    return pd.DataFrame(out)
+
+
+def _fit_stream(keys: list[str], n_changepoints: int, priors: bool):
+    """Fit series as their rows stream past, sorted by series within the partition.
+
+    Every series complete in a batch is fitted at once; the rows of the last
+    series of a batch are carried into the next, so memory holds one batch and
+    at most one series, however many series the partition has.
+    """
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            g = pdf["_g"].to_numpy()
+            cut = int(np.argmax(g == g[-1]))
+            carry = pdf.iloc[cut:]
+            if cut > 0:
+                yield _fit_rows(pdf.iloc[:cut].reset_index(drop=True), keys, n_changepoints, priors)
+        if carry is not None and len(carry):
+            yield _fit_rows(carry.reset_index(drop=True), keys, n_changepoints, priors)
+    return run
+
+
+def join_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null as a value, so a null key is a series of its own."""
+    renamed = right
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def series_tag(keys) -> Column:
+    """One exact text value per key tuple (nulls included), to find series boundaries."""
+    return F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys])
 
 
 def fit_models(series: DataFrame, config: ModelConfig = DASHBOARD, keys=("account_id",),
@@ -70,17 +117,24 @@ def fit_models(series: DataFrame, config: ModelConfig = DASHBOARD, keys=("accoun
     :func:`seasonality.select_seasonality`. Series with fewer than two distinct
     days get ``status = 'too_short'`` and no coefficients, so they cannot fail
     the others.
+
+    Rows are hash-partitioned by series and sorted by series and day within
+    each partition, then streamed through the solver in Arrow batches: no
+    per-series call overhead, and no partition needs to hold more than one
+    series at a time.
     """
     valued = series.where(F.col("y").isNotNull())
     if flags is None:
         flags = seasonality.select_seasonality(valued, config.weekly, config.yearly,
                                                config.daily, keys)
     flags = flags.select(*keys, "weekly", "yearly", "daily")
-    rows = (valued.select(*keys, F.unix_date("ds").alias("_d"), F.col("y").cast("double").alias("y"))
-            .join(flags, list(keys), "inner"))
+    rows = (join_keys(valued.select(*keys, F.unix_date("ds").alias("_d"),
+                                    F.col("y").cast("double").alias("y")), flags, keys)
+            .withColumn("_g", series_tag(keys))
+            .repartition(*keys)
+            .sortWithinPartitions("_g", "_d"))
     schema = model_schema([series.schema[k] for k in keys])
-    return (rows.groupBy(*keys)
-            .applyInPandas(_fit_group(list(keys), config.n_changepoints, config.priors), schema))
+    return rows.mapInPandas(_fit_stream(list(keys), config.n_changepoints, config.priors), schema)
 
 
 def save_models(models: DataFrame, path: str) -> None:

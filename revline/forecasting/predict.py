@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revline.forecasting import config as cfg
+from revline.forecasting.fit import join_keys
 
 COMPONENTS = ("trend", "weekly", "yearly", "daily")
 
@@ -57,7 +58,7 @@ def _with_model(models: DataFrame, calendar: DataFrame, keys) -> DataFrame:
               .withColumn("_b", F.when(F.col("_s") > 0, F.aggregate(
                   "delta", F.lit(0.0), lambda acc, x: acc + F.abs(x)) / F.col("_s"))
                   .otherwise(F.lit(0.0))))
-    return calendar.join(usable, list(keys), "inner")
+    return join_keys(calendar, usable, keys, "inner")
 
 
 def decompose(models: DataFrame, calendar: DataFrame, keys=("account_id",),

@@ -121,64 +121,95 @@ def export_forecast_csv(spark: SparkSession, folder: str, pct: float = 0.0) -> D
 MAX_BROADCAST_REQUESTS = 10_000
 
 
-def _scoped(valid: DataFrame, rows: DataFrame, date_col: str | None = "ds") -> DataFrame:
-    """Pair rows with every valid request whose scope covers their account.
-
-    A request names one account or, with a null account, all of them. The
-    request table is broadcast after a size check; beyond the bound, all-account
-    requests are expanded over the distinct accounts and matched by key.
+def _scoped(valid: DataFrame, rows: DataFrame, match: tuple[str, ...] = ()) -> DataFrame:
+    """Pair rows with every request whose scope covers their account (and whose ``match`` columns agree).
+
+    A request names one account or, with a null account, all of them. Request
+    columns that the rows also have are prefixed with ``r_``; ``match`` columns
+    are compared treating null as a value. The request table is broadcast after
+    a size check; beyond the bound, all-account requests are spread over salt
+    buckets so the match is an even equi-join.
     """
-    n_valid = valid.count()
-    cond = F.col("r_account_id").isNull() | (F.col("r_account_id") == F.col("account_id"))
-    req = valid.withColumnRenamed("account_id", "r_account_id")
-    if n_valid <= MAX_BROADCAST_REQUESTS:
+    req = valid
+    for c in valid.columns:
+        if c in rows.columns:
+            req = req.withColumnRenamed(c, f"r_{c}")
+    agree = F.lit(True)
+    for c in match:
+        agree = agree & F.col(c).eqNullSafe(F.col(f"r_{c}"))
+    if valid.count() <= MAX_BROADCAST_REQUESTS:
+        cond = (F.col("r_account_id").isNull() | (F.col("r_account_id") == F.col("account_id"))) & agree
         return rows.join(F.broadcast(req), cond, "inner")
-    # Spread the all-account requests over salt buckets and give every row one
-    # bucket, so the match is an even equi-join on (bucket) plus the key test.
     buckets = 256
     salted_req = (req.where(F.col("r_account_id").isNull())
                   .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))))
     salted_rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("account_id"), F.lit(buckets)))
-    everyone = salted_rows.join(salted_req, "_bucket", "inner").drop("_bucket")
+    everyone = salted_rows.join(salted_req, "_bucket", "inner").where(agree).drop("_bucket")
     named = rows.join(req.where(F.col("r_account_id").isNotNull()),
-                      F.col("r_account_id") == F.col("account_id"), "inner")
+                      (F.col("r_account_id") == F.col("account_id")) & agree, "inner")
     return everyone.unionByName(named)
 
 
-def scenario_request_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecast every valid request's scope with its horizon, seasonality, width, start and what-if.
+FIT_SETTINGS = ("since", "weekly_mode", "yearly_mode")
+
 
-    One model per (request, account), fitted in parallel; returns the future
-    rows: ``request_id, account_id, ds, yhat, yhat_what_if, yhat_lower, yhat_upper``.
+def _setting_scopes(valid: DataFrame) -> DataFrame:
+    """Distinct fit settings with the accounts they cover (null account: every account).
+
+    A model depends only on its series, start day and seasonality modes, so
+    requests that differ only in horizon, width or what-if share one fit. A
+    setting asked for all accounts keeps only its all-account scope.
     """
-    history = _clean_table(spark, folder)
-    valid = requests.valid_requests(tables.read_table(spark, folder, "scenario_requests")).select(
-        "request_id", "account_id", "months", "width", "what_if_pct", "since",
-        "weekly_mode", "yearly_mode")
-    scoped = (_scoped(valid, history)
+    scopes = valid.select("account_id", *FIT_SETTINGS).distinct()
+    everyone = (scopes.where(F.col("account_id").isNull())
+                .select(*FIT_SETTINGS).withColumn("_all", F.lit(True)))
+    marked = fit.join_keys(scopes, everyone, FIT_SETTINGS, "left")
+    return marked.where(F.col("_all").isNull() | F.col("account_id").isNull()).drop("_all")
+
+
+def forecast_requests(spark: SparkSession, history: DataFrame, valid: DataFrame) -> DataFrame:
+    """Forecast each request's scope from one fit per account and distinct fit setting.
+
+    ``valid`` holds ``request_id, account_id, months, width, what_if_pct, since,
+    weekly_mode, yearly_mode``. A model depends only on its series, start day
+    and seasonality modes, so requests that differ only in horizon, width or
+    what-if share one fit; each request then scores its own horizon, width and
+    change from the saved models. Returns the future rows.
+    """
+    keys = ("account_id", *FIT_SETTINGS)
+    scoped = (_scoped(_setting_scopes(valid), history)
               .where(F.col("since").isNull() | (F.col("ds") >= F.col("since")))
-              .select("request_id", "account_id", "ds", "y", "months", "width", "what_if_pct",
-                      "weekly_mode", "yearly_mode"))
-    scoped = _materialise(spark, scoped, "request_series")
-    keys = ("request_id", "account_id")
-    settings = scoped.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in ("months", "width", "what_if_pct", "weekly_mode",
-                                         "yearly_mode")])
-    flags = (seasonality.span_and_gap(scoped, keys).join(settings, list(keys))
+              .select(*keys, "ds", "y"))
+    scoped = _materialise(spark, scoped, "setting_series")
+    modes = scoped.select(*keys).distinct()
+    flags = (fit.join_keys(seasonality.span_and_gap(scoped, keys), modes, keys)
              .select(*keys, *seasonality.seasonality_flags(F.col("weekly_mode"),
                                                            F.col("yearly_mode"), "auto")))
     ship_package(spark)
-    model_path = scratch_path(spark, "request_models")
+    model_path = scratch_path(spark, "setting_models")
     fit.save_models(fit.fit_models(scoped, DASHBOARD, keys, flags), model_path)
     models = fit.load_models(spark, model_path)
     ends = scoped.groupBy(*keys).agg(F.max("ds").alias("_end"))
-    horizon = (ends.join(settings, list(keys))
-               .select(*keys, F.explode(F.sequence(F.date_add("_end", 1),
-                                                   F.date_add("_end", F.col("months") * 30)))
-                       .alias("ds"), "width", "what_if_pct"))
+    pairs = _scoped(valid, ends, FIT_SETTINGS)
+    horizon = pairs.select("request_id", *keys, "width", "what_if_pct",
+                           F.explode(F.sequence(F.date_add("_end", 1),
+                                                F.date_add("_end", F.col("months") * 30))).alias("ds"))
     scored = predict.predict(models, horizon, F.col("width"), keys)
     return (forecasts.what_if(scored, F.col("what_if_pct"))
-            .select(*keys, "ds", "yhat", "yhat_what_if", "yhat_lower", "yhat_upper"))
+            .select("request_id", "account_id", "ds", "yhat", "yhat_what_if", "yhat_lower",
+                    "yhat_upper"))
+
+
+def scenario_request_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry point: forecast every valid request's scope with its horizon, seasonality, width, start and what-if.
+
+    Returns ``request_id, account_id, ds, yhat, yhat_what_if, yhat_lower,
+    yhat_upper`` for the future days of each request and account in scope.
+    """
+    history = _clean_table(spark, folder)
+    valid = requests.valid_requests(tables.read_table(spark, folder, "scenario_requests")).select(
+        "request_id", "account_id", "months", "width", "what_if_pct", *FIT_SETTINGS)
+    return forecast_requests(spark, history, valid)
 
 
 def scenario_totals_by_request(spark: SparkSession, folder: str) -> DataFrame:
