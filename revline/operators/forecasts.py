@@ -23,8 +23,15 @@ RUN_KEYS = ("run_id",)
 
 
 def forecast_rows(plan: DataFrame) -> DataFrame:
-    """One row per ``(run_id, ds)``: exported copies are identical, so one is kept."""
-    return plan.dropDuplicates(["run_id", "ds"])
+    """One row per ``(run_id, ds)``: exported copies are identical, so one is kept.
+
+    A run belongs to one account, so the rows are partitioned by account and
+    de-duplicated on ``(account_id, run_id, ds)``; run summaries, the choice of
+    each account's run and the join with the account's history then reuse that
+    partitioning instead of shuffling again. An account holds a few runs of at
+    most a few thousand days each.
+    """
+    return plan.repartition("account_id").dropDuplicates(["account_id", "run_id", "ds"])
 
 
 def run_summaries(plan: DataFrame) -> DataFrame:
