@@ -81,3 +81,35 @@ def rescore_from_saved_models(spark, folder, months: int = 12, width: float = 0.
     models = fitted_models(spark, history)
     return rescore(models, history, months, width, pct).select(
         "account_id", "ds", "is_future", "yhat", "yhat_what_if", "yhat_lower", "yhat_upper")
+
+
+def holdout_scores(spark: SparkSession, history: DataFrame, holdout_days: int = 28,
+                   config: ModelConfig = DASHBOARD, width: float = 0.80,
+                   keys=("account_id",)) -> DataFrame:
+    """Fit on all but each series' last ``holdout_days`` days and score the days held out.
+
+    Returns ``keys..., ds, y, yhat, yhat_lower, yhat_upper`` for held-out days
+    with a value: the model judged on data it did not see.
+    """
+    if holdout_days < 1:
+        raise ValueError("holdout_days must be at least 1")
+    ends = history.groupBy(*keys).agg(F.max("ds").alias("_end"))
+    marked = (history.join(ends, list(keys))
+              .withColumn("_held", F.col("ds") > F.date_sub("_end", holdout_days)))
+    train = marked.where(~F.col("_held")).select(*keys, "ds", "y")
+    held = marked.where(F.col("_held") & F.col("y").isNotNull()).select(*keys, "ds", "y")
+    models = fitted_models(spark, train, config, keys)
+    scored = predict.predict(models, held.select(*keys, "ds"), width, keys)
+    return scored.join(held, [*keys, "ds"]).select(*keys, "ds", "y", "yhat", "yhat_lower",
+                                                    "yhat_upper")
+
+
+def holdout_accuracy(spark, folder, holdout_days: int = 28, width: float = 0.80):
+    """Out-of-sample accuracy per account: MAE, RMSE, WAPE, bias and band coverage on held-out days."""
+    from revline.operators import accuracy
+    scored = holdout_scores(spark, clean_series(spark, folder), holdout_days, DASHBOARD, width)
+    metrics = accuracy.accuracy_metrics(scored, ("account_id",))
+    inside = (F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper"))
+    cover = scored.groupBy("account_id").agg(
+        (F.avg(inside.cast("double")) * F.lit(100.0)).alias("coverage_pct"))
+    return metrics.join(cover, "account_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revline.functions import day_from_text, nan_to_null
 
@@ -44,6 +45,29 @@ def clean_daily_series(raw: DataFrame, keys: tuple[str, ...] = (SERIES_KEY,)) ->
             .select(*keys, "ds", F.col("_latest.y").alias("y")))
 
 
+def to_series(df: DataFrame, time_col: str, value_col: str, keys: tuple[str, ...] = (),
+              sum_per_day: bool = True) -> DataFrame:
+    """Project any fact table to a series ``keys..., ds date, y``.
+
+    With ``sum_per_day`` the facts are rolled up to one row per key and day
+    (a partial aggregate, so hot keys are combined before the shuffle); a day
+    whose values are all null keeps a null ``y``. Without it every row is kept.
+    NaN becomes null either way.
+    """
+    value = F.col(value_col)
+    if isinstance(df.schema[value_col].dataType, (T.FloatType, T.DoubleType)):
+        value = nan_to_null(value_col)
+    rows = df.select(*keys, F.to_date(time_col).alias("ds"), value.alias("y"))
+    if not sum_per_day:
+        return rows
+    return rows.groupBy(*keys, "ds").agg(F.sum("y").alias("y"))
+
+
+def sort_series(series: DataFrame, keys: tuple[str, ...] = (SERIES_KEY,)) -> DataFrame:
+    """Order rows by series and day, for output only; no operator relies on row order."""
+    return series.orderBy(*keys, "ds")
+
+
 def quarantine_bad_dates(raw: DataFrame) -> DataFrame:
     """Every raw row whose date text cannot be read, unchanged and with repeats kept."""
     return _with_day(raw).where(F.col("_day").isNull()).drop("_day")

@@ -35,6 +35,16 @@ def current_transactions(txns: DataFrame, columns: tuple[str, ...] | None = None
             .select(*cols))
 
 
+def merge_deliveries(current: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Upsert new deliveries into a current-transactions table keyed by ``txn_id``.
+
+    A later delivery replaces the current row; an older or repeated one changes
+    nothing, so merging in any order gives the same table.
+    """
+    cols = list(current.columns)
+    return current_transactions(current.unionByName(deliveries.select(*cols)), tuple(cols))
+
+
 def daily_revenue_by(current: DataFrame, key: str) -> DataFrame:
     """``key, ds date, y decimal(28,2)``: daily sums of non-null amounts per key.
 

@@ -132,3 +132,14 @@ def test_normal_quantile_expression(spark):
     got = [r.z for r in df.select(predict.normal_quantile(F.col("p")).alias("z")).collect()]
     for p, z in zip(ps, got):
         assert abs(z - NormalDist().inv_cdf(p)) < 1e-8
+
+
+def test_holdout_accuracy_on_planted_signal(spark, planted_frame):
+    from revline.plans.forecast_jobs import holdout_scores
+    scored = holdout_scores(spark, planted_frame.where("account_id = 1"), holdout_days=56)
+    rows = scored.collect()
+    assert len(rows) == 56
+    mae = sum(abs(r.y - r.yhat) for r in rows) / len(rows)
+    inside = sum(r.yhat_lower <= r.y <= r.yhat_upper for r in rows) / len(rows)
+    assert mae < 15          # noise has standard deviation 10, so its mean absolute value is about 8
+    assert 0.6 <= inside <= 0.97
