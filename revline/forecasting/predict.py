@@ -151,14 +151,14 @@ def predict(models: DataFrame, calendar: DataFrame, width: float | Column = 0.80
     return scored.select(*keys, "ds", *extra, "yhat", "yhat_lower", "yhat_upper")
 
 
-# A reference week and year for plotting one cycle of each seasonal term.
+# A fixed week and year on which one cycle of each seasonal term is shown.
 PROFILE_START = "2017-01-01"
 
 
 def seasonal_profiles(models: DataFrame, keys=("account_id",)) -> DataFrame:
     """``keys..., component, day_of_cycle, ds, value``: one cycle of each fitted seasonal term.
 
-    Seven weekdays and 365 days of a reference year, in revenue units; terms
+    Seven weekdays and 365 days of a fixed year, in revenue units; terms
     that are off are absent. Generated per model row with ``sequence``.
     """
     usable = models.where(F.col("status") == "ok")
