@@ -12,6 +12,7 @@ from revline.functions.columns import (
     elapsed_years,
     error_terms,
     format_date,
+    format_kpi,
     format_money,
     format_percent,
     horizon_end,
@@ -22,6 +23,6 @@ from revline.functions.columns import (
 
 __all__ = [
     "DAY_TEXT_PATTERN", "as_date", "day_from_text", "date_parts", "elapsed_years",
-    "error_terms", "format_date", "format_money", "format_percent", "horizon_end",
+    "error_terms", "format_date", "format_kpi", "format_money", "format_percent", "horizon_end",
     "nan_to_null", "percent_change", "period_start",
 ]

@@ -92,3 +92,12 @@ def format_money(c: Column | str) -> Column:
 def format_percent(c: Column | str) -> Column:
     """``12.35%``."""
     return F.concat(F.format_number(_col(c).cast("double"), 2), F.lit("%"))
+
+
+def format_kpi(c: Column | str, kind: str) -> Column:
+    """Display text for a KPI: ``kind`` is ``"money"`` (``$1,234.50``) or ``"percent"`` (``12.35%``)."""
+    if kind == "money":
+        return format_money(c)
+    if kind == "percent":
+        return format_percent(c)
+    raise ValueError("kind must be 'money' or 'percent'")

@@ -180,3 +180,12 @@ def test_error_terms_and_interval_coverage(year_end):
     assert sorted(r.error for r in pairs.collect()) == [-30.0, 10.0]
     cov = accuracy.interval_coverage(forecasts.forecast_rows(plan), hist).collect()[0]
     assert (cov.n_pairs, cov.n_inside, cov.coverage_pct) == (2, 1, 50.0)
+
+
+def test_display_formats(spark):
+    from revline.functions import format_kpi
+    df = spark.createDataFrame([(1234.5, 12.345), (-1234.5, 0.125), (0.125, 2.675)], "a double, p double")
+    got = [(r.m, r.q) for r in df.select(format_kpi("a", "money").alias("m"),
+                                         format_kpi("p", "percent").alias("q")).collect()]
+    # Halves round to even on the stored binary value, as Python's own formatting does.
+    assert got == [("$1,234.50", f"{12.345:,.2f}%"), ("$-1,234.50", "0.12%"), ("$0.12", "2.67%")]
