@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from revline.forecasting import calendar, fit, predict, seasonality, weekday_trend
 from revline.forecasting.config import DASHBOARD, ModelConfig
-from revline.operators import forecasts
+from revline.functions import percent_change
+from revline.operators import accuracy, forecasts
 from revline.plans.folder_jobs import clean_series
 from revline.session import scratch_path, ship_package
+from revline.sources import tables
 
 
 def fitted_models(spark: SparkSession, history: DataFrame, config: ModelConfig = DASHBOARD,
@@ -106,10 +108,29 @@ def holdout_scores(spark: SparkSession, history: DataFrame, holdout_days: int =
 
 def holdout_accuracy(spark, folder, holdout_days: int = 28, width: float = 0.80):
     """Out-of-sample accuracy per account: MAE, RMSE, WAPE, bias and band coverage on held-out days."""
-    from revline.operators import accuracy
     scored = holdout_scores(spark, clean_series(spark, folder), holdout_days, DASHBOARD, width)
     metrics = accuracy.accuracy_metrics(scored, ("account_id",))
     inside = (F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper"))
     cover = scored.groupBy("account_id").agg(
         (F.avg(inside.cast("double")) * F.lit(100.0)).alias("coverage_pct"))
     return metrics.join(cover, "account_id")
+
+
+def forecast_vs_plan(spark, folder, months: int = 36):
+    """The model's monthly horizon totals beside the supplied plan's, per account and month.
+
+    Uses each account's latest supplied run and a fresh model fit over the same
+    clean history; months covered by either side appear, with the gap between
+    them in percent of the plan (null where the plan is missing or totals 0).
+    """
+    history = clean_series(spark, folder)
+    plan = forecasts.scenario(tables.read_table(spark, folder, "plan_forecasts"), history, 0.0,
+                              latest_only=True)
+    plan_months = (forecasts.forecast_monthly_totals(plan, ("account_id",))
+                   .withColumnRenamed("total", "plan_total"))
+    models = fitted_models(spark, history)
+    ours = rescore(models, history, months)
+    model_months = (forecasts.forecast_monthly_totals(ours, ("account_id",))
+                    .withColumnRenamed("total", "model_total"))
+    both = model_months.join(plan_months, ["account_id", "month"], "full")
+    return both.withColumn("gap_pct", percent_change("model_total", "plan_total"))
