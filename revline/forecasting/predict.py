@@ -1,9 +1,9 @@
 """Scoring saved models: trend, seasonal components, prediction and bounds, all as Spark columns.
 
 Scoring is a join of the calendar with the model table on the series key and
-then plain arithmetic: the coefficient arrays are read element by element into
-unrolled expressions (no Python, no higher-order functions per calendar row),
-so the whole projection compiles into one generated stage. The model table
+then plain arithmetic: the coefficient arrays are first spread into scalar
+columns once per series (:func:`expand_models`), so each calendar row is scored
+by unrolled multiply-adds on columns, with no Python and no array access. The model table
 grows with the number of series, so no broadcast is forced; adaptive execution
 broadcasts it only when its measured size is small.
 """
@@ -27,17 +27,41 @@ def _time_fraction() -> Column:
     return (F.unix_date("ds") - F.unix_date("first_ds")) / span
 
 
+def expand_models(models: DataFrame, max_changepoints: int = cfg.MAX_CHANGEPOINTS) -> DataFrame:
+    """Usable model rows with every coefficient as its own scalar column.
+
+    Array elements are read once per series here, so scoring a calendar row is
+    plain arithmetic on columns. Also adds ``_s`` (number of changepoints) and
+    ``_b`` (mean absolute trend change) for the intervals.
+    """
+    usable = models.where(F.col("status") == "ok")
+    cols = [F.col(c) for c in usable.columns]
+    for j in range(max_changepoints):
+        cols.append(F.get("changepoints", j).alias(f"_cp{j}"))
+        cols.append(F.coalesce(F.get("delta", j), F.lit(0.0)).alias(f"_dl{j}"))
+    for name, _, order in cfg.SEASONALITIES:
+        for k in range(2 * order):
+            cols.append(F.coalesce(F.get(f"beta_{name}", k), F.lit(0.0)).alias(f"_{name}{k}"))
+    size = F.size("changepoints")
+    mean_abs = F.aggregate("delta", F.lit(0.0), lambda acc, x: acc + F.abs(x)) / size
+    cols.append(size.alias("_s"))
+    cols.append(F.when(size > 0, mean_abs).otherwise(F.lit(0.0)).alias("_b"))
+    return usable.select(*cols)
+
+
 def trend_expr(t: Column, max_changepoints: int = cfg.MAX_CHANGEPOINTS) -> Column:
-    """``m + k t + sum_j delta_j max(t - s_j, 0)`` in units of ``y_scale``."""
+    """``m + k t + sum_j delta_j max(t - s_j, 0)`` in units of ``y_scale`` (expanded model columns).
+
+    A missing changepoint is null, and ``greatest`` skips nulls, so its term is 0.
+    """
     out = F.col("m") + F.col("k") * t
     for j in range(max_changepoints):
-        term = F.get("delta", j) * F.greatest(t - F.get("changepoints", j), F.lit(0.0))
-        out = out + F.coalesce(term, F.lit(0.0))
+        out = out + F.col(f"_dl{j}") * F.greatest(t - F.col(f"_cp{j}"), F.lit(0.0))
     return out
 
 
-def seasonal_expr(beta: str, period: float, order: int) -> Column:
-    """Fourier sum with coefficients from the array column ``beta`` (0 when it is empty).
+def seasonal_expr(name: str, period: float, order: int) -> Column:
+    """Fourier sum of the seasonal term ``name`` (expanded model columns; 0 when it is off).
 
     The phase is reduced to one cycle before ``sin`` and ``cos`` are taken,
     which keeps the angles small (cheap and accurate) without changing values.
@@ -47,18 +71,13 @@ def seasonal_expr(beta: str, period: float, order: int) -> Column:
     out = F.lit(0.0)
     for i in range(1, order + 1):
         angle = F.pmod(phase * F.lit(float(i)), F.lit(1.0)) * F.lit(2.0 * math.pi)
-        out = (out + F.coalesce(F.get(beta, 2 * i - 2), F.lit(0.0)) * F.sin(angle)
-               + F.coalesce(F.get(beta, 2 * i - 1), F.lit(0.0)) * F.cos(angle))
+        out = (out + F.col(f"_{name}{2 * i - 2}") * F.sin(angle)
+               + F.col(f"_{name}{2 * i - 1}") * F.cos(angle))
     return out
 
 
-def _with_model(models: DataFrame, calendar: DataFrame, keys) -> DataFrame:
-    usable = (models.where(F.col("status") == "ok")
-              .withColumn("_s", F.size("changepoints"))
-              .withColumn("_b", F.when(F.col("_s") > 0, F.aggregate(
-                  "delta", F.lit(0.0), lambda acc, x: acc + F.abs(x)) / F.col("_s"))
-                  .otherwise(F.lit(0.0))))
-    return join_keys(calendar, usable, keys, "inner")
+def _with_model(models: DataFrame, calendar: DataFrame, keys, max_changepoints: int) -> DataFrame:
+    return join_keys(calendar, expand_models(models, max_changepoints), keys, "inner")
 
 
 def decompose(models: DataFrame, calendar: DataFrame, keys=("account_id",),
@@ -68,13 +87,13 @@ def decompose(models: DataFrame, calendar: DataFrame, keys=("account_id",),
     The components add up to ``yhat``. ``t`` and the model's noise terms stay
     available for :func:`with_intervals`.
     """
-    joined = _with_model(models, calendar, keys).withColumn("t", _time_fraction())
+    joined = _with_model(models, calendar, keys, max_changepoints).withColumn("t", _time_fraction())
     scale = F.col("y_scale")
     comps = {
         "trend": trend_expr(F.col("t"), max_changepoints) * scale,
-        "weekly": seasonal_expr("beta_weekly", cfg.WEEKLY[1], cfg.WEEKLY[2]) * scale,
-        "yearly": seasonal_expr("beta_yearly", cfg.YEARLY[1], cfg.YEARLY[2]) * scale,
-        "daily": seasonal_expr("beta_daily", cfg.DAILY[1], cfg.DAILY[2]) * scale,
+        "weekly": seasonal_expr("weekly", cfg.WEEKLY[1], cfg.WEEKLY[2]) * scale,
+        "yearly": seasonal_expr("yearly", cfg.YEARLY[1], cfg.YEARLY[2]) * scale,
+        "daily": seasonal_expr("daily", cfg.DAILY[1], cfg.DAILY[2]) * scale,
     }
     extra = [c for c in calendar.columns if c not in (*keys, "ds")]
     scored = joined.select(*keys, "ds", *extra, "t", "y_scale", "sigma", "_s", "_b",
@@ -161,18 +180,19 @@ def seasonal_profiles(models: DataFrame, keys=("account_id",)) -> DataFrame:
     Seven weekdays and 365 days of a fixed year, in revenue units; terms
     that are off are absent. Generated per model row with ``sequence``.
     """
-    usable = models.where(F.col("status") == "ok")
+    usable = expand_models(models, 0)
     parts = []
     for name, period, order in (cfg.WEEKLY, cfg.YEARLY, cfg.DAILY):
         if name == "daily":
             continue  # a daily cycle has no day-level shape to show for date series
         length = int(math.floor(period))
+        coef = [f"_{name}{k}" for k in range(2 * order)]
         rows = (usable.where(F.size(f"beta_{name}") > 0)
-                .select(*keys, "y_scale", f"beta_{name}",
+                .select(*keys, "y_scale", *coef,
                         F.explode(F.sequence(F.lit(0), F.lit(length - 1))).alias("day_of_cycle"))
                 .withColumn("ds", F.date_add(F.to_date(F.lit(PROFILE_START)), F.col("day_of_cycle"))))
         parts.append(rows.select(*keys, F.lit(name).alias("component"), "day_of_cycle", "ds",
-                                 (seasonal_expr(f"beta_{name}", period, order)
+                                 (seasonal_expr(name, period, order)
                                   * F.col("y_scale")).alias("value")))
     out = parts[0]
     for p in parts[1:]:
