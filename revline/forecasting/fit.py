@@ -110,13 +110,13 @@ def series_tag(keys) -> Column:
 
 def fit_models(series: DataFrame, config: ModelConfig = DASHBOARD, keys=("account_id",),
                flags: DataFrame | None = None) -> DataFrame:
-    """One model row per series with at least one non-null value.
+    """One model row per series.
 
     ``flags`` (``keys..., weekly, yearly, daily``) overrides the per-series
     seasonality decision; by default it comes from ``config`` through
     :func:`seasonality.select_seasonality`. Series with fewer than two distinct
-    days get ``status = 'too_short'`` and no coefficients, so they cannot fail
-    the others.
+    days with a value (none at all included) get ``status = 'too_short'`` and
+    no coefficients, so they cannot fail the others.
 
     Rows are hash-partitioned by series and sorted by series and day within
     each partition, then streamed through the solver in Arrow batches: no
@@ -134,7 +134,22 @@ def fit_models(series: DataFrame, config: ModelConfig = DASHBOARD, keys=("accoun
             .repartition(*keys)
             .sortWithinPartitions("_g", "_d"))
     schema = model_schema([series.schema[k] for k in keys])
-    return rows.mapInPandas(_fit_stream(list(keys), config.n_changepoints, config.priors), schema)
+    fitted = rows.mapInPandas(_fit_stream(list(keys), config.n_changepoints, config.priors), schema)
+    return fitted.unionByName(_valueless(series, valued, keys, schema))
+
+
+def _valueless(series: DataFrame, valued: DataFrame, keys, schema: T.StructType) -> DataFrame:
+    """``too_short`` rows for series that have days but no value at all."""
+    empty = F.array().cast(T.ArrayType(T.DoubleType()))
+    present = valued.select(*keys).distinct()
+    missing = join_keys(series.select(*keys).distinct(), present.withColumn("_has", F.lit(True)),
+                        keys, "left").where(F.col("_has").isNull()).drop("_has")
+    return missing.select(
+        *keys, F.lit("too_short").alias("status"), F.lit(0).cast("bigint").alias("n"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in MODEL_FIELDS
+          if f.name in ("first_ds", "last_ds", "y_scale", "k", "m", "sigma")],
+        *[empty.alias(f.name) for f in MODEL_FIELDS if isinstance(f.dataType, T.ArrayType)]
+    ).select(*schema.fieldNames())
 
 
 def save_models(models: DataFrame, path: str) -> None:

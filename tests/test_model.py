@@ -28,7 +28,7 @@ def planted_frame(spark):
     _, y2 = planted(seed=4, scale=3.0)
     rows = [(1, START + dt.timedelta(days=int(k)), float(v)) for k, v in zip(i, y)]
     rows += [(2, START + dt.timedelta(days=int(k)), float(v)) for k, v in zip(i, y2)]
-    rows += [(3, START, 5.0)]
+    rows += [(3, START, 5.0), (4, START, None), (4, START + dt.timedelta(days=1), None)]
     return spark.createDataFrame(rows, "account_id bigint, ds date, y double")
 
 
@@ -80,7 +80,9 @@ def test_fit_satisfies_optimality_conditions():
 def test_models_components_and_intervals(spark, planted_frame):
     models = fit.fit_models(planted_frame, DASHBOARD).cache()
     status = {r.account_id: r.status for r in models.collect()}
-    assert status == {1: "ok", 2: "ok", 3: "too_short"}
+    assert status == {1: "ok", 2: "ok", 3: "too_short", 4: "too_short"}
+    empty = models.where("account_id = 4").first()
+    assert empty.n == 0 and empty.delta == [] and empty.k is None
     cal = calendar.future_calendar(planted_frame, 12)
     comps = predict.decompose(models, cal)
     worst = comps.select(F.max(F.abs(F.col("trend") + F.col("weekly") + F.col("yearly")
