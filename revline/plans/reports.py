@@ -200,3 +200,32 @@ ACCURACY_REPORT_SQL = _report_sql(ACCURACY_REPORT_BODY)
 PLAN_ACCURACY_BY_UNIT_SQL = _report_sql(PLAN_ACCURACY_BY_UNIT_BODY)
 DAILY_TREND_SQL = _report_sql(DAILY_TREND_BODY)
 FORECAST_VIEW_SQL = _report_sql(FORECAST_VIEW_BODY)
+
+KPI_COMPARISON_BODY = """,
+sides AS (
+  SELECT account_id, 'Historical' AS type, ds, y AS value FROM clean_daily_series
+  WHERE account_id IN (SELECT account_id FROM latest_scenario)
+  UNION ALL
+  SELECT account_id, 'Forecast', ds, yhat_what_if FROM latest_scenario WHERE is_future),
+side_totals AS (
+  SELECT account_id, type, coalesce(sum(value), 0.0) AS total, avg(value) AS average,
+         arg_min(ds, (-value, ds)) FILTER (WHERE value IS NOT NULL) AS peak_date, max(value) AS peak_value
+  FROM sides GROUP BY account_id, type),
+side_months AS (
+  SELECT account_id, type, CAST(date_trunc('month', ds) AS DATE) AS period, coalesce(sum(value), 0.0) AS total
+  FROM sides GROUP BY ALL),
+side_years AS (
+  SELECT account_id, type, CAST(date_trunc('year', ds) AS DATE) AS period, coalesce(sum(value), 0.0) AS total
+  FROM sides GROUP BY ALL),
+mom AS (
+  SELECT account_id, type, arg_max_null(g, period) AS latest_mom_pct FROM (
+    SELECT *, (total - lag(total) OVER w) / nullif(lag(total) OVER w, 0) * 100 AS g FROM side_months
+    WINDOW w AS (PARTITION BY account_id, type ORDER BY period)) GROUP BY account_id, type),
+yoy AS (
+  SELECT account_id, type, arg_max_null(g, period) AS latest_yoy_pct FROM (
+    SELECT *, (total - lag(total) OVER w) / nullif(lag(total) OVER w, 0) * 100 AS g FROM side_years
+    WINDOW w AS (PARTITION BY account_id, type ORDER BY period)) GROUP BY account_id, type)
+SELECT t.account_id, t.type, t.total, t.average, t.peak_date, t.peak_value, mom.latest_mom_pct, yoy.latest_yoy_pct
+FROM side_totals t JOIN mom USING (account_id, type) JOIN yoy USING (account_id, type)"""
+
+KPI_COMPARISON_SQL = _report_sql(KPI_COMPARISON_BODY)

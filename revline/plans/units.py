@@ -79,3 +79,35 @@ def _txn_sql(body: str) -> str:
 
 UNIT_MONTHLY_GROWTH_SQL = _txn_sql(UNIT_MONTHLY_GROWTH_BODY)
 SEGMENT_MONTHLY_REVENUE_SQL = _txn_sql(SEGMENT_MONTHLY_REVENUE_BODY)
+
+
+def _unit_series_sql() -> str:
+    """Unit daily series renamed as a keyed clean series, so the account statements apply."""
+    from revline.operators.periods import DENSE_MONTHS_CTE
+    from revline.sources.transactions import CURRENT_TXNS_CTE
+    return ("WITH " + CURRENT_TXNS_CTE + """,
+unit_daily AS (
+  SELECT unit_id, CAST(booked_at AS DATE) AS ds, CAST(sum(amount) AS DECIMAL(28,2)) AS y
+  FROM current_txns GROUP BY ALL),
+clean_daily_series AS (SELECT unit_id AS account_id, ds, CAST(y AS DOUBLE) AS y FROM unit_daily),""" + DENSE_MONTHS_CTE)
+
+
+def _unit_kpi_summary_sql() -> str:
+    from revline.operators.kpis import CAGR_BODY
+    from revline.operators.periods import LATEST_MOM_DENSE_BODY, LATEST_YOY_SAME_MONTH_BODY
+    return _unit_series_sql() + """,
+hist AS (
+  SELECT unit_id, CAST(coalesce(sum(y), 0) AS DECIMAL(28,2)) AS total, avg(CAST(y AS DOUBLE)) AS average,
+         arg_min(ds, (-y, ds)) FILTER (WHERE y IS NOT NULL) AS peak_date, max(y) AS peak_value,
+         arg_min(ds, (y, ds)) FILTER (WHERE y IS NOT NULL) AS trough_date, min(y) AS trough_value
+  FROM unit_daily GROUP BY unit_id),
+cagr AS (""" + CAGR_BODY + """),
+mom AS (""" + LATEST_MOM_DENSE_BODY + """),
+yoy AS (""" + LATEST_YOY_SAME_MONTH_BODY + """)
+SELECT h.unit_id, h.total, h.average, h.peak_date, h.peak_value, h.trough_date, h.trough_value,
+       cagr.cagr_pct, mom.latest_mom_pct, yoy.latest_yoy_pct
+FROM hist h JOIN cagr ON cagr.account_id = h.unit_id JOIN mom ON mom.account_id = h.unit_id
+JOIN yoy ON yoy.account_id = h.unit_id"""
+
+
+UNIT_KPI_SUMMARY_SQL = _unit_kpi_summary_sql()

@@ -70,6 +70,8 @@ CASES = [
     (jobs.plan_accuracy_by_unit, reports.PLAN_ACCURACY_BY_UNIT_SQL),
     (jobs.daily_trend, reports.DAILY_TREND_SQL),
     (jobs.forecast_view, reports.FORECAST_VIEW_SQL),
+    (jobs.kpi_comparison, reports.KPI_COMPARISON_SQL),
+    (jobs.unit_kpi_summary, units.UNIT_KPI_SUMMARY_SQL),
     (forecast_jobs.select_seasonality, seasonality.SELECT_SEASONALITY_SQL),
     (forecast_jobs.future_calendar, calendar.FUTURE_CALENDAR_SQL),
     (forecast_jobs.weekday_trend_forecast, weekday_trend.WEEKDAY_TREND_FORECAST_SQL),
