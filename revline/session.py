@@ -63,9 +63,13 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
-    Zips the package once per application into the checkpoint folder and adds
-    it with ``addPyFile``; per-series Python steps (model fitting) need it.
+    Skipped when the application already ships it (``--py-files`` /
+    ``spark.submit.pyFiles``). Otherwise the package is zipped in memory once
+    per application, written under the checkpoint folder through Hadoop's file
+    system (so any shared file system works) and added with ``addPyFile``.
+    Per-series Python steps (model fitting) need it.
     """
+    import io
     import os
     import zipfile
 
@@ -73,18 +77,26 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    if "revline" in (spark.conf.get("spark.submit.pyFiles", "") or ""):
+        _SHIPPED.add(app)
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     base = os.path.dirname(pkg_dir)
-    target = scratch_path(spark, "revline-package") + ".zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("ship_package writes the archive with local file access; "
-                           "pre-install the package on executors for remote checkpoint folders")
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, base))
-    sc.addPyFile(local)
+    target = scratch_path(spark, "revline-package") + ".zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(fs.makeQualified(path).toString())
     _SHIPPED.add(app)
