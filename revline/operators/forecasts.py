@@ -25,13 +25,14 @@ RUN_KEYS = ("run_id",)
 def forecast_rows(plan: DataFrame) -> DataFrame:
     """One row per ``(run_id, ds)``: exported copies are identical, so one is kept.
 
-    A run belongs to one account, so the rows are partitioned by account and
-    de-duplicated on ``(account_id, run_id, ds)``; run summaries, the choice of
-    each account's run and the join with the account's history then reuse that
-    partitioning instead of shuffling again. An account holds a few runs of at
-    most a few thousand days each.
+    Copies are dropped with a map-side partial step first, so even a heavily
+    repeated row is combined before the shuffle. A run belongs to one account,
+    so the de-duplicated rows (a few runs of at most a few thousand days per
+    account) are then partitioned by account: run summaries, the choice of each
+    account's run and the join with the account's history reuse that
+    partitioning instead of shuffling again.
     """
-    return plan.repartition("account_id").dropDuplicates(["account_id", "run_id", "ds"])
+    return plan.dropDuplicates(["run_id", "ds"]).repartition("account_id")
 
 
 def run_summaries(plan: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Raw loads carry dates as text, NaN and null values, repeated loads and later
 restatements. The clean series keeps, for each (key, day), the rows of the
-latest load and their largest non-null value. Each group is a handful of rows;
-the table is partitioned by the series key so that downstream per-series work
-needs no further shuffle.
+latest load and their largest non-null value. Repeated loads are combined
+map-side before the shuffle; the reduced table is partitioned by the series key
+so that downstream per-series work needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -37,12 +37,14 @@ def clean_daily_series(raw: DataFrame, keys: tuple[str, ...] = (SERIES_KEY,)) ->
     # The struct orders by load time first, then by value with null lowest, so
     # its maximum is the latest load's largest non-null value.
     latest = F.max(F.struct("loaded_at", "y"))
-    # Loads hold about one row per key and day, so a map-side partial step would
-    # save little; partitioning by the series key alone instead lets every later
-    # per-series aggregate, window and join reuse this partitioning without
-    # another shuffle. A series is bounded by the days in the time span.
-    return (valid.repartition(*keys).groupBy(*keys, "ds").agg(latest.alias("_latest"))
-            .select(*keys, "ds", F.col("_latest.y").alias("y")))
+    # The reduction runs with a map-side partial step, so repeated loads of one
+    # day are combined before the shuffle however many there are. Its result has
+    # at most one row per key and day; partitioning that by the series key alone
+    # lets every later per-series aggregate, window and join reuse it without
+    # another shuffle.
+    return (valid.groupBy(*keys, "ds").agg(latest.alias("_latest"))
+            .select(*keys, "ds", F.col("_latest.y").alias("y"))
+            .repartition(*keys))
 
 
 def to_series(df: DataFrame, time_col: str, value_col: str, keys: tuple[str, ...] = (),
