@@ -8,7 +8,7 @@ output folder. The returned DataFrame is the job's headline table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revline.forecasting import calendar, fit, predict, seasonality
@@ -121,12 +121,14 @@ def export_forecast_csv(spark: SparkSession, folder: str, pct: float = 0.0) -> D
 MAX_BROADCAST_REQUESTS = 10_000
 
 
-def _scoped(valid: DataFrame, rows: DataFrame, match: tuple[str, ...] = ()) -> DataFrame:
+def _scoped(valid: DataFrame, rows: DataFrame, match: tuple[str, ...] = (),
+            also: Column | None = None) -> DataFrame:
     """Pair rows with every request whose scope covers their account (and whose ``match`` columns agree).
 
     A request names one account or, with a null account, all of them. Request
     columns that the rows also have are prefixed with ``r_``; ``match`` columns
-    are compared treating null as a value. The request table is broadcast after
+    are compared treating null as a value, and ``also`` is any further join
+    condition. The request table is broadcast after
     a size check; beyond the bound, all-account requests are spread over salt
     buckets so the match is an even equi-join.
     """
@@ -134,7 +136,7 @@ def _scoped(valid: DataFrame, rows: DataFrame, match: tuple[str, ...] = ()) -> D
     for c in valid.columns:
         if c in rows.columns:
             req = req.withColumnRenamed(c, f"r_{c}")
-    agree = F.lit(True)
+    agree = F.lit(True) if also is None else also
     for c in match:
         agree = agree & F.col(c).eqNullSafe(F.col(f"r_{c}"))
     if valid.count() <= MAX_BROADCAST_REQUESTS:
@@ -230,17 +232,14 @@ def scenario_totals_by_request(spark: SparkSession, folder: str) -> DataFrame:
               .agg(F.sum("yhat").alias("_sum"), F.count(F.lit(1)).alias("_days")))
     grid = (blocks.select("account_id").distinct()
             .select("account_id", F.explode(F.sequence(F.lit(1), F.lit(60))).alias("m")))
-    from pyspark.sql import Window
     running = Window.partitionBy("account_id").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
     cum = (grid.join(blocks, ["account_id", "m"], "left")
            .select("account_id", "m",
                    F.sum(F.coalesce("_sum", F.lit(0.0))).over(running).alias("cum_sum"),
                    F.sum(F.coalesce("_days", F.lit(0))).over(running).alias("n_days")))
     valid = requests.valid_requests(tables.read_table(spark, folder, "scenario_requests")).select(
-        "request_id", F.col("account_id").alias("r_account_id"), "months", "what_if_pct")
-    cond = ((F.col("m") == F.col("months"))
-            & (F.col("r_account_id").isNull() | (F.col("r_account_id") == F.col("account_id"))))
-    return (cum.join(valid, cond, "inner").where(F.col("n_days") > 0)
+        "request_id", "account_id", "months", "what_if_pct")
+    return (_scoped(valid, cum, also=F.col("m") == F.col("months")).where(F.col("n_days") > 0)
             .select("request_id", "account_id", F.col("n_days").cast("bigint").alias("n_days"),
                     (F.col("cum_sum") * (F.lit(1.0) + F.col("what_if_pct") / F.lit(100.0)))
                     .alias("forecast_total")))
