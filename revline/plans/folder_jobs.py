@@ -64,7 +64,8 @@ def read_series_since(spark: SparkSession, folder: str, since: str = "2020-01-01
 
 
 def has_rows_gate(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.has_rows_frame(clean_series(spark, folder))
+    """Whether any clean history exists; stops reading at the first valid load."""
+    return tables.has_rows_frame(daily.valid_loads(raw_daily(spark, folder)))
 
 
 def current_transactions(spark: SparkSession, folder: str) -> DataFrame:

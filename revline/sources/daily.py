@@ -70,6 +70,11 @@ def sort_series(series: DataFrame, keys: tuple[str, ...] = (SERIES_KEY,)) -> Dat
     return series.orderBy(*keys, "ds")
 
 
+def valid_loads(raw: DataFrame) -> DataFrame:
+    """Raw rows whose date text is a real day; the clean series has a row exactly when one exists."""
+    return _with_day(raw).where(F.col("_day").isNotNull()).drop("_day")
+
+
 def quarantine_bad_dates(raw: DataFrame) -> DataFrame:
     """Every raw row whose date text cannot be read, unchanged and with repeats kept."""
     return _with_day(raw).where(F.col("_day").isNull()).drop("_day")
