@@ -28,6 +28,7 @@ def _upsert(spark: SparkSession, updates: DataFrame, batch_id: int, root: str) -
 
 def run_clean_stream(spark: SparkSession, source: DataFrame, root: str, available_now: bool = True):
     """Start the clean-series and quarantine queries over ``source``; returns both queries."""
+    versioned.use_disk_backed_state(spark)
     parsed = source.withColumn("_day", day_from_text("ds"))
     clean = (parsed.where(F.col("_day").isNotNull())
              .select("account_id", F.col("_day").alias("ds"), "loaded_at", nan_to_null("y").alias("y"))

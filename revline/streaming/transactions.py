@@ -1,111 +1,114 @@
 """Daily and monthly revenue per unit kept current from a stream of transaction deliveries.
 
-Deliveries arrive in ingestion order, possibly late, repeated or corrected. For
-every micro-batch:
-
-1. the batch is reduced to the latest delivery per ``txn_id``;
-2. the current version of those transactions is looked up among the versions
-   accepted by earlier batches (only the batch's own keys are joined);
-3. a delivery wins when it is newer than the current version; repeats and older
-   deliveries change nothing;
-4. each win retracts the old version's amount from its (unit, period) and adds
-   the new one, so a correction that moves a transaction to another day moves
-   its amount too;
-5. the changed periods are merged into the previous snapshot of the output.
-
-No event-time cut-off is applied, so no row is dropped however late it is.
-Snapshots and accepted versions are written per batch id (see ``versioned``),
-so a restart after a stop neither loses nor double-counts rows.
+Deliveries arrive in ingestion order, possibly late, repeated or corrected.
+The current version of every transaction is kept in Spark's state store, keyed
+by ``txn_id`` (``applyInPandasWithState``), so each micro-batch touches only the
+transactions it carries:
+
+1. the batch's deliveries of one transaction are reduced to the newest;
+2. if it is newer than the stored version it wins: the stored version's amount
+   is retracted from its (unit, day) and the new amount is added to its own
+   (unit, day), so a correction that moves a transaction moves its amount too;
+   repeats and older deliveries change nothing;
+3. the batch's changes are summed per (unit, period) and merged into the
+   previous snapshot of the output, written per batch id (see ``versioned``).
+
+No event-time cut-off is applied, so no row is dropped however late it is. The
+state store and the per-batch snapshots make a restart neither lose nor
+double-count rows. Amounts travel as whole cents (``decimal(18,2)`` is exact in
+a long), so the totals stay exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as _dt
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from revline.streaming import versioned
 
 MONEY = "decimal(28,2)"
 GRAINS = {"day": "ds", "month": "month"}
-
-
-def _period(grain: str):
-    day = F.to_date("booked_at")
-    return day if grain == "day" else F.trunc(day, "month")
-
-
-def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
-                 key: str, grain: str) -> None:
+_EPOCH = _dt.datetime(1970, 1, 1)
+
+STATE_SCHEMA = "at long, key long, day int, cents long, valued boolean"
+CHANGE_SCHEMA = "key long, day int, cents long, valued long, n long"
+
+
+_CHANGE_COLUMNS = ["key", "day", "cents", "valued", "n"]
+
+
+def _newest_wins(key, pdfs, state):
+    """Per transaction: emit the retraction of the stored version and the new one when newer."""
+    frames = list(pdfs)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    at = pdf["at"].to_numpy()
+    i = int(at.argmax())
+    cents = pdf["cents"].iat[i]
+    unit = pdf["key"].iat[i]
+    new = (int(at[i]), None if pd.isna(unit) else int(unit), int(pdf["day"].iat[i]),
+           0 if pd.isna(cents) else int(cents), not pd.isna(cents))
+    rows = []
+    if state.exists:
+        old = state.get
+        if new[0] <= old[0]:
+            return
+        rows.append((old[1], old[2], -old[3], -int(old[4]), -1))
+    rows.append((new[1], new[2], new[3], int(new[4]), 1))
+    state.update(new)
+    yield pd.DataFrame(rows, columns=_CHANGE_COLUMNS)
+
+
+def transaction_changes(source: DataFrame, key: str = "unit_id") -> DataFrame:
+    """Streaming ``key, day, cents, valued, n`` changes from deliveries, newest version per txn winning."""
+    slim = source.select(
+        "txn_id",
+        F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("ingested_at"))
+        .alias("at"),
+        F.col(key).alias("key"),
+        F.unix_date(F.to_date("booked_at")).alias("day"),
+        (F.col("amount") * F.lit(100)).cast("long").alias("cents"))
+    return slim.groupBy("txn_id").applyInPandasWithState(
+        _newest_wins, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def _apply_changes(spark: SparkSession, changes: DataFrame, batch_id: int, root: str,
+                   key: str, grain: str) -> None:
     period = GRAINS[grain]
-    newest = Window.partitionBy("txn_id").orderBy(F.col("ingested_at").desc())
-    incoming = (batch.select("txn_id", "ingested_at", key, _period(grain).alias(period), "amount")
-                .withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r"))
-    earlier = versioned.read_before(spark, f"{root}/versions", batch_id)
-    if earlier is not None:
-        current = (earlier.join(incoming.select("txn_id"), "txn_id", "left_semi")
-                   .withColumn("_r", F.row_number().over(newest)).where("_r = 1")
-                   .drop("_r", versioned.BATCH))
-        old = current.select("txn_id", F.col("ingested_at").alias("_old_at"),
-                             F.col(key).alias("_old_key"), F.col(period).alias("_old_period"),
-                             F.col("amount").alias("_old_amount"))
-        paired = incoming.join(old, "txn_id", "left")
-    else:
-        paired = (incoming.withColumn("_old_at", F.lit(None).cast("timestamp_ntz"))
-                  .withColumn("_old_key", F.lit(None).cast("bigint"))
-                  .withColumn("_old_period", F.lit(None).cast("date"))
-                  .withColumn("_old_amount", F.lit(None).cast("decimal(18,2)")))
-    wins = paired.where(F.col("_old_at").isNull() | (F.col("ingested_at") > F.col("_old_at")))
-    wins = versioned_checkpoint(spark, wins, root, batch_id)
-    add = wins.select(F.col(key), F.col(period), F.coalesce("amount", F.lit(0)).alias("_sum"),
-                      F.col("amount").isNotNull().cast("long").alias("_valued"),
-                      F.lit(1).cast("long").alias("_n"))
-    drop = (wins.where(F.col("_old_at").isNotNull())
-            .select(F.col("_old_key").alias(key), F.col("_old_period").alias(period),
-                    (-F.coalesce("_old_amount", F.lit(0))).alias("_sum"),
-                    (-F.col("_old_amount").isNotNull().cast("long")).alias("_valued"),
-                    F.lit(-1).cast("long").alias("_n")))
-    delta = (add.unionByName(drop).groupBy(key, period)
-             .agg(F.sum("_sum").cast(MONEY).alias("_sum"), F.sum("_valued").alias("_valued"),
-                  F.sum("_n").alias("_n")))
+    day = F.date_from_unix_date("day")
+    when = day if grain == "day" else F.trunc(day, "month")
+    delta = (changes.groupBy(F.col("key").alias(key), when.alias(period))
+             .agg(F.sum("cents").alias("_d_cents"), F.sum("valued").alias("_d_valued"),
+                  F.sum("n").alias("_d_n")))
     prev = versioned.snapshot(spark, root, "output", versioned.last_commit(spark, root, batch_id))
     if prev is None:
-        merged = delta
+        merged = delta.select(key, period, F.col("_d_cents").alias("_cents"),
+                              F.col("_d_valued").alias("_valued"), F.col("_d_n").alias("_n"))
     else:
-        merged = (prev.join(delta.select(key, period, F.col("_sum").alias("_d_sum"),
-                                         F.col("_valued").alias("_d_valued"),
-                                         F.col("_n").alias("_d_n")), [key, period], "full")
+        merged = (prev.join(delta, [key, period], "full")
                   .select(key, period,
-                          (F.coalesce("_sum", F.lit(0)) + F.coalesce("_d_sum", F.lit(0)))
-                          .cast(MONEY).alias("_sum"),
-                          (F.coalesce("_valued", F.lit(0)) + F.coalesce("_d_valued", F.lit(0)))
-                          .alias("_valued"),
+                          (F.coalesce("_cents", F.lit(0)) + F.coalesce("_d_cents", F.lit(0))).alias("_cents"),
+                          (F.coalesce("_valued", F.lit(0)) + F.coalesce("_d_valued", F.lit(0))).alias("_valued"),
                           (F.coalesce("_n", F.lit(0)) + F.coalesce("_d_n", F.lit(0))).alias("_n")))
     versioned.write_batch(merged.where(F.col("_n") > 0), f"{root}/output", batch_id)
     versioned.commit(spark, root, batch_id)
 
 
-def versioned_checkpoint(spark: SparkSession, wins: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Record the winning versions of this batch and continue from the written rows."""
-    versioned.write_batch(wins, f"{root}/wins", batch_id)
-    accepted = versioned.snapshot(spark, root, "wins", batch_id)
-    versioned.write_batch(accepted.select("txn_id", "ingested_at", *[c for c in accepted.columns
-                                                                     if c not in ("txn_id", "ingested_at")
-                                                                     and not c.startswith("_old")]),
-                          f"{root}/versions", batch_id)
-    return accepted
-
-
 def run_revenue_stream(spark: SparkSession, source: DataFrame, root: str, key: str = "unit_id",
                        grain: str = "day", available_now: bool = True):
     """Start the stream over ``source`` (a streaming DataFrame of deliveries); returns the query.
 
-    ``root`` holds the checkpoint, the accepted versions and the output
+    ``root`` holds the checkpoint (with the transaction state) and the output
     snapshots; reuse it to resume after a stop.
     """
     if grain not in GRAINS:
         raise ValueError("grain must be 'day' or 'month'")
-    writer = (source.writeStream
-              .foreachBatch(lambda df, bid: _apply_batch(spark, df, bid, root, key, grain))
+    versioned.use_disk_backed_state(spark)
+    writer = (transaction_changes(source, key).writeStream
+              .foreachBatch(lambda df, bid: _apply_changes(spark, df, bid, root, key, grain))
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -119,8 +122,9 @@ def read_revenue_table(spark: SparkSession, root: str, key: str = "unit_id",
     if snap is None:
         name = "y" if grain == "day" else "total"
         return spark.createDataFrame([], f"{key} bigint, {period} date, {name} {MONEY}")
+    amount = (F.col("_cents").cast("decimal(38,0)") / F.lit(100)).cast(MONEY)
     if grain == "day":
-        value = F.when(F.col("_valued") > 0, F.col("_sum")).cast(MONEY).alias("y")
+        value = F.when(F.col("_valued") > 0, amount).alias("y")
     else:
-        value = F.col("_sum").cast(MONEY).alias("total")
+        value = amount.alias("total")
     return snap.select(key, period, value)

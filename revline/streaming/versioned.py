@@ -57,3 +57,17 @@ def snapshot(spark: SparkSession, root: str, name: str, batch_id: int | None) ->
         return None
     return (spark.read.parquet(f"{root}/{name}")
             .where(F.col(BATCH) == F.lit(int(batch_id))).drop(BATCH))
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (local disk, checkpointed) unless a provider is configured.
+
+    Keyed state grows with the data; the default provider would hold all of it
+    in executor memory.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
