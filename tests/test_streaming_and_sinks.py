@@ -79,3 +79,24 @@ def test_csv_export_round_trip(spark, data_dir):
     want = horizon.select("account_id", "ds", "yhat_what_if", "yhat_lower", "yhat_upper")
     assert_frames_close([tuple(r) for r in back.collect()], [tuple(r) for r in want.collect()],
                         rel=1e-9, abs_tol=1e-9)
+
+
+def test_rerun_of_a_batch_changes_nothing(spark):
+    from revline.streaming import transactions as stream_txns
+    root = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    day = 19000
+    first = spark.createDataFrame([(1, day, 1000, 1, 1), (1, day + 1, 500, 1, 1)], stream_txns.CHANGE_SCHEMA)
+    # A correction: the second transaction moves from day+1 to day+2 with a new amount.
+    second = spark.createDataFrame([(1, day + 1, -500, -1, -1), (1, day + 2, 700, 1, 1)],
+                                   stream_txns.CHANGE_SCHEMA)
+    stream_txns._apply_changes(spark, first, 0, root, "unit_id", "day")
+    stream_txns._apply_changes(spark, second, 1, root, "unit_id", "day")
+    once = collect_rows(stream_txns.read_revenue_table(spark, root))
+    # The same batch executed again after a failure.
+    stream_txns._apply_changes(spark, second, 1, root, "unit_id", "day")
+    assert collect_rows(stream_txns.read_revenue_table(spark, root)) == once
+    assert [(r[1].isoformat(), float(r[2])) for r in once] == [("2022-01-08", 10.0), ("2022-01-10", 7.0)]
+
+
+def collect_rows(df):
+    return sorted(tuple(r) for r in df.collect())
