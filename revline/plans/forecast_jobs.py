@@ -36,22 +36,27 @@ def rescore(models: DataFrame, history: DataFrame, months: int = 36, width: floa
 
 
 def select_seasonality(spark, folder, weekly: str = "auto", yearly: str = "auto"):
+    """Per-account seasonal terms from span and spacing."""
     return seasonality.select_seasonality(clean_series(spark, folder), weekly, yearly)
 
 
 def fit_models(spark, folder):
+    """Per-account model rows, short series marked."""
     return fitted_models(spark, clean_series(spark, folder))
 
 
 def future_calendar(spark, folder, months: int = 36):
+    """History days then the horizon per account."""
     return calendar.future_calendar(clean_series(spark, folder), months)
 
 
 def weekday_trend_forecast(spark, folder, months: int = 36):
+    """Closed-form weekday levels plus one slope."""
     return weekday_trend.weekday_trend_forecast(clean_series(spark, folder), months)
 
 
 def predict_forecast(spark, folder, months: int = 36):
+    """Scored calendar per account from saved models."""
     history = clean_series(spark, folder)
     models = fitted_models(spark, history)
     scored = predict.decompose(models, calendar.future_calendar(history, months))
@@ -59,6 +64,7 @@ def predict_forecast(spark, folder, months: int = 36):
 
 
 def prediction_intervals(spark, folder, months: int = 36, width: float = 0.80):
+    """Bounds per row for a chosen width."""
     history = clean_series(spark, folder)
     models = fitted_models(spark, history)
     return (predict.predict(models, calendar.future_calendar(history, months), width)
@@ -66,6 +72,7 @@ def prediction_intervals(spark, folder, months: int = 36, width: float = 0.80):
 
 
 def decompose_components(spark, folder, months: int = 36):
+    """Trend and seasonal parts summing to the prediction."""
     history = clean_series(spark, folder)
     models = fitted_models(spark, history)
     return predict.decompose(models, calendar.future_calendar(history, months)).select(
@@ -73,6 +80,7 @@ def decompose_components(spark, folder, months: int = 36):
 
 
 def seasonal_profiles(spark, folder):
+    """One cycle of each fitted seasonal term."""
     return predict.seasonal_profiles(fitted_models(spark, clean_series(spark, folder)))
 
 

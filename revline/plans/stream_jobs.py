@@ -1,8 +1,8 @@
 """Streaming jobs over a folder's tables: read as streams, run to the end of the input, read results.
 
-The folder's file is read as a file stream (one micro-batch per file with
-``max_files`` 1); new files dropped into the same location are picked up by
-the next run with the same state folder.
+A folder's files named after the table are read as a file stream, one
+micro-batch per file, oldest first; new files dropped into the same folder are
+picked up by the next run with the same state folder.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ def stream_of(spark: SparkSession, folder: str, table: str, max_files: int | Non
 
 def unit_revenue_from_stream(spark: SparkSession, folder: str, root: str,
                              grain: str = "day") -> DataFrame:
+    """Run the unit revenue stream over ``folder``'s deliveries to the end and return the table."""
     query = transactions.run_revenue_stream(spark, stream_of(spark, folder, "revenue_txns"), root,
                                             "unit_id", grain)
     query.awaitTermination()
@@ -32,6 +33,7 @@ def unit_revenue_from_stream(spark: SparkSession, folder: str, root: str,
 
 
 def clean_series_from_stream(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Run the clean-series stream over ``folder``'s loads to the end and return the table."""
     clean_q, bad_q = daily_loads.run_clean_stream(spark, stream_of(spark, folder, "daily_revenue"),
                                                   root)
     clean_q.awaitTermination()
@@ -40,13 +42,16 @@ def clean_series_from_stream(spark: SparkSession, folder: str, root: str) -> Dat
 
 
 def stream_unit_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue per unit kept current from the transaction stream, late rows and corrections included."""
     return unit_revenue_from_stream(spark, folder, scratch_path(spark, "stream_unit_daily"), "day")
 
 
 def stream_unit_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per unit kept current from the transaction stream."""
     return unit_revenue_from_stream(spark, folder, scratch_path(spark, "stream_unit_monthly"),
                                     "month")
 
 
 def stream_clean_daily_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean daily series kept current from a stream of loads, bad dates quarantined."""
     return clean_series_from_stream(spark, folder, scratch_path(spark, "stream_clean"))
