@@ -15,9 +15,9 @@ from revline.streaming import daily_loads, transactions
 
 def stream_of(spark: SparkSession, folder: str, table: str, max_files: int | None = 1) -> DataFrame:
     """Files named ``{table}*.parquet`` in ``folder`` as a stream, oldest first."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    pattern = f"{table}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)

@@ -22,8 +22,6 @@ def _split_by(df, col, parts, folder, table):
         ordered.where(F.col("_part") == k).drop("_part").coalesce(1).write.mode("overwrite").parquet(part_dir)
         src = [f for f in os.listdir(part_dir) if f.endswith(".parquet")][0]
         os.link(os.path.join(part_dir, src), os.path.join(folder, f"{table}-{k:03d}.parquet"))
-    # A file named exactly like the table is needed for the schema.
-    os.link(os.path.join(folder, f"{table}-001.parquet"), os.path.join(folder, f"{table}.parquet"))
 
 
 def test_transaction_stream_with_restart_equals_batch(spark, data_dir):
@@ -40,8 +38,7 @@ def test_transaction_stream_with_restart_equals_batch(spark, data_dir):
     # New deliveries land in the same place; the next run resumes from the state.
     _split_by(late, "ingested_at", 3, second, "revenue_txns")
     for name in os.listdir(second):
-        if name != "revenue_txns.parquet":
-            os.link(os.path.join(second, name), os.path.join(first, name.replace("-", "-9")))
+        os.link(os.path.join(second, name), os.path.join(first, name.replace("-", "-9")))
     got = stream_jobs.unit_revenue_from_stream(spark, first, root, "day")
     want = transactions.unit_daily_revenue(txns)
     assert_frames_close([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
@@ -50,13 +47,25 @@ def test_transaction_stream_with_restart_equals_batch(spark, data_dir):
     assert again.count() == want.count()
 
 
-def test_clean_series_stream_equals_batch(spark, data_dir):
+def test_clean_series_stream_with_restart_equals_batch(spark, data_dir):
     raw = tables.read_table(spark, f"{data_dir}/odd", "daily_revenue")
-    folder = tempfile.mkdtemp(prefix="in-", dir="/tmp")
-    _split_by(raw, "loaded_at", 4, folder, "daily_revenue")
-    got = stream_jobs.clean_series_from_stream(spark, folder, tempfile.mkdtemp(prefix="state-", dir="/tmp"))
+    ordered = raw.withColumn("_k", F.row_number().over(Window.orderBy("loaded_at", "account_id", "ds")))
+    n = ordered.count()
+    early = ordered.where(F.col("_k") <= n // 2).drop("_k")
+    late = ordered.where(F.col("_k") > n // 2).drop("_k")
+    folder, staging = tempfile.mkdtemp(prefix="in-", dir="/tmp"), tempfile.mkdtemp(prefix="in-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    _split_by(early, "loaded_at", 2, folder, "daily_revenue")
+    stream_jobs.clean_series_from_stream(spark, folder, root)
+    # Later loads land in the same place; the next run resumes from the state.
+    _split_by(late, "loaded_at", 2, staging, "daily_revenue")
+    for name in os.listdir(staging):
+        os.link(os.path.join(staging, name), os.path.join(folder, name.replace("-", "-9")))
+    got = stream_jobs.clean_series_from_stream(spark, folder, root)
     want = daily.clean_daily_series(raw)
     assert_frames_close([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    from revline.streaming import daily_loads
+    assert daily_loads.read_quarantine(spark, root).count() == daily.quarantine_bad_dates(raw).count()
 
 
 def test_csv_export_round_trip(spark, data_dir):
