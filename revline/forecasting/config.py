@@ -60,8 +60,9 @@ class ModelConfig:
         for mode in (self.weekly, self.yearly, self.daily):
             if mode not in ("on", "off", "auto"):
                 raise ValueError(f"seasonality mode must be on, off or auto, not {mode!r}")
-        if not 0 <= self.n_changepoints <= 1000:
-            raise ValueError("n_changepoints must be between 0 and 1000")
+        if not 0 <= self.n_changepoints <= MAX_CHANGEPOINTS:
+            # Scoring reads at most MAX_CHANGEPOINTS trend changes per model.
+            raise ValueError(f"n_changepoints must be between 0 and {MAX_CHANGEPOINTS}")
 
 
 AUTOMATIC = ModelConfig(weekly="auto", yearly="auto", daily="auto")

@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from revline.forecasting import config as cfg
 from revline.forecasting.fit import join_keys
 
-COMPONENTS = ("trend", "weekly", "yearly", "daily")
-
-
 def _time_fraction() -> Column:
     span = F.unix_date("last_ds") - F.unix_date("first_ds")
     return (F.unix_date("ds") - F.unix_date("first_ds")) / span
