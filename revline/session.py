@@ -41,14 +41,19 @@ def build_session(master: str | None = None, app: str = "revline",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables, from the session settings."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for intermediate tables, from the session settings.
+
+    Uses the checkpoint folder the session names (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``). Only when none is set does it set one
+    under the session's warehouse folder, the other location a cluster keeps on
+    shared storage.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(or call SparkContext.setCheckpointDir) before running jobs that write")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/revline-checkpoints")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
