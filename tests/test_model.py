@@ -145,3 +145,34 @@ def test_holdout_accuracy_on_planted_signal(spark, planted_frame):
     inside = sum(r.yhat_lower <= r.y <= r.yhat_upper for r in rows) / len(rows)
     assert mae < 15          # noise has standard deviation 10, so its mean absolute value is about 8
     assert 0.6 <= inside <= 0.97
+
+
+def test_seasonal_profiles_match_scored_components(spark, planted_frame):
+    models = fit.fit_models(planted_frame.where("account_id = 1"), DASHBOARD).cache()
+    profiles = {(r.component, r.ds): r.value for r in predict.seasonal_profiles(models).collect()}
+    assert sum(1 for c, _ in profiles if c == "weekly") == 7
+    assert sum(1 for c, _ in profiles if c == "yearly") == 365
+    days = sorted({ds for _, ds in profiles})
+    cal = spark.createDataFrame([(1, d) for d in days], "account_id bigint, ds date")
+    scored = {r.ds: r for r in predict.decompose(models, cal).collect()}
+    for (component, ds), value in profiles.items():
+        assert math.isclose(value, getattr(scored[ds], component), rel_tol=1e-9, abs_tol=1e-9)
+    models.unpersist()
+
+
+def test_rescoring_saved_models_equals_scoring_the_fit(spark, planted_frame):
+    import tempfile
+    from revline.operators import forecasts
+    from revline.plans.forecast_jobs import rescore
+    history = planted_frame.where("account_id in (1, 2)")
+    fresh = fit.fit_models(history, DASHBOARD).cache()
+    path = tempfile.mkdtemp(prefix="models-", dir="/tmp") + "/models"
+    fit.save_models(fresh, path)
+    saved = fit.load_models(spark, path)
+    got = rescore(saved, history, months=2, width=0.9, pct=-15.0)
+    cal = calendar.future_calendar(history, 2)
+    want = forecasts.what_if(predict.predict(fresh, cal, 0.9), -15.0)
+    cols = ["account_id", "ds", "is_future", "yhat", "yhat_what_if", "yhat_lower", "yhat_upper"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
+        sorted(tuple(r) for r in want.select(*cols).collect())
+    fresh.unpersist()
