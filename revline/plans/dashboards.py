@@ -29,9 +29,9 @@ def _materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def _clean_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean series written once as a table and read back, for reuse within a job."""
     raw = tables.read_table(spark, folder, "daily_revenue")
-    return daily.write_clean_series(spark, raw, scratch_path(spark, "clean_daily_series"),
-                                    scratch_path(spark, "quarantine_bad_dates"))
+    return _materialise(spark, daily.clean_daily_series(raw), "clean_daily_series")
 
 
 def model_scenario(spark: SparkSession, history: DataFrame, config: ModelConfig = DASHBOARD,
