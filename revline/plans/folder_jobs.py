@@ -76,10 +76,15 @@ def has_rows_gate(spark: SparkSession, folder: str) -> DataFrame:
 def current_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge deliveries into a current-transactions table keyed by txn_id; return it."""
     path = scratch_path(spark, "current_transactions")
-    transactions.current_transactions(txns(spark, folder)).write.parquet(path)
+    current_transactions_frame(spark, folder).write.parquet(path)
     return spark.read.parquet(path)
 
 
+def current_transactions_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every transaction, as a lazy DataFrame (nothing written)."""
+    return transactions.current_transactions(txns(spark, folder))
+
+
 def unit_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue per unit from current transactions."""
     return transactions.unit_daily_revenue(txns(spark, folder))
