@@ -25,9 +25,13 @@ def stream_of(spark: SparkSession, folder: str, table: str, max_files: int | Non
 
 def unit_revenue_from_stream(spark: SparkSession, folder: str, root: str,
                              grain: str = "day") -> DataFrame:
-    """Run the unit revenue stream over ``folder``'s deliveries to the end and return the table."""
+    """Run the unit revenue stream over ``folder``'s deliveries to the end and return one table.
+
+    The stream keeps the daily and the monthly table from one state; ``grain``
+    picks which one is returned.
+    """
     query = transactions.run_revenue_stream(spark, stream_of(spark, folder, "revenue_txns"), root,
-                                            "unit_id", grain)
+                                            "unit_id", ("day", "month"))
     query.awaitTermination()
     return transactions.read_revenue_table(spark, root, "unit_id", grain)
 

@@ -76,7 +76,18 @@ def transaction_changes(source: DataFrame, key: str = "unit_id") -> DataFrame:
 
 
 def _apply_changes(spark: SparkSession, changes: DataFrame, batch_id: int, root: str,
-                   key: str, grain: str) -> None:
+                   key: str, grains: tuple[str, ...]) -> None:
+    """Merge one batch's changes into the snapshot of every grain, each under its own folder."""
+    changes = changes.persist()
+    try:
+        for grain in grains:
+            _merge_grain(spark, changes, batch_id, f"{root}/{grain}", key, grain)
+    finally:
+        changes.unpersist()
+
+
+def _merge_grain(spark: SparkSession, changes: DataFrame, batch_id: int, root: str,
+                 key: str, grain: str) -> None:
     period = GRAINS[grain]
     day = F.date_from_unix_date("day")
     when = day if grain == "day" else F.trunc(day, "month")
@@ -98,17 +109,19 @@ def _apply_changes(spark: SparkSession, changes: DataFrame, batch_id: int, root:
 
 
 def run_revenue_stream(spark: SparkSession, source: DataFrame, root: str, key: str = "unit_id",
-                       grain: str = "day", available_now: bool = True):
+                       grains: tuple[str, ...] | str = ("day",), available_now: bool = True):
     """Start the stream over ``source`` (a streaming DataFrame of deliveries); returns the query.
 
-    ``root`` holds the checkpoint (with the transaction state) and the output
-    snapshots; reuse it to resume after a stop.
+    One stream, with one copy of the per-transaction state, keeps a table for
+    each of ``grains`` (``"day"``, ``"month"``). ``root`` holds the checkpoint
+    and the output snapshots; reuse it to resume after a stop.
     """
-    if grain not in GRAINS:
-        raise ValueError("grain must be 'day' or 'month'")
+    grains = (grains,) if isinstance(grains, str) else tuple(grains)
+    if not grains or any(g not in GRAINS for g in grains):
+        raise ValueError("grains must be 'day' and/or 'month'")
     versioned.use_disk_backed_state(spark)
     writer = (transaction_changes(source, key).writeStream
-              .foreachBatch(lambda df, bid: _apply_changes(spark, df, bid, root, key, grain))
+              .foreachBatch(lambda df, bid: _apply_changes(spark, df, bid, root, key, grains))
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -118,6 +131,7 @@ def read_revenue_table(spark: SparkSession, root: str, key: str = "unit_id",
                        grain: str = "day") -> DataFrame:
     """The latest committed output: daily ``y`` (null when all amounts are null) or monthly ``total``."""
     period = GRAINS[grain]
+    root = f"{root}/{grain}"
     snap = versioned.snapshot(spark, root, "output", versioned.last_commit(spark, root))
     if snap is None:
         name = "y" if grain == "day" else "total"

@@ -42,6 +42,12 @@ def test_transaction_stream_with_restart_equals_batch(spark, data_dir):
     got = stream_jobs.unit_revenue_from_stream(spark, first, root, "day")
     want = transactions.unit_daily_revenue(txns)
     assert_frames_close([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    # The same stream kept the monthly table from the same state.
+    from revline.streaming import transactions as stream_txns
+    monthly = stream_txns.read_revenue_table(spark, root, "unit_id", "month")
+    current = transactions.current_transactions(txns, ("unit_id", "booked_at", "amount"))
+    want_monthly = transactions.monthly_revenue_by(current, ("unit_id",)).drop("n_txns")
+    assert_frames_close([tuple(r) for r in monthly.collect()], [tuple(r) for r in want_monthly.collect()])
     # Running again with nothing new changes nothing.
     again = stream_jobs.unit_revenue_from_stream(spark, first, root, "day")
     assert again.count() == want.count()
@@ -98,11 +104,11 @@ def test_rerun_of_a_batch_changes_nothing(spark):
     # A correction: the second transaction moves from day+1 to day+2 with a new amount.
     second = spark.createDataFrame([(1, day + 1, -500, -1, -1), (1, day + 2, 700, 1, 1)],
                                    stream_txns.CHANGE_SCHEMA)
-    stream_txns._apply_changes(spark, first, 0, root, "unit_id", "day")
-    stream_txns._apply_changes(spark, second, 1, root, "unit_id", "day")
+    stream_txns._apply_changes(spark, first, 0, root, "unit_id", ("day",))
+    stream_txns._apply_changes(spark, second, 1, root, "unit_id", ("day",))
     once = collect_rows(stream_txns.read_revenue_table(spark, root))
     # The same batch executed again after a failure.
-    stream_txns._apply_changes(spark, second, 1, root, "unit_id", "day")
+    stream_txns._apply_changes(spark, second, 1, root, "unit_id", ("day",))
     assert collect_rows(stream_txns.read_revenue_table(spark, root)) == once
     assert [(r[1].isoformat(), float(r[2])) for r in once] == [("2022-01-08", 10.0), ("2022-01-10", 7.0)]
 
