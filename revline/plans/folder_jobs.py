@@ -391,6 +391,11 @@ def forecast_view(spark, folder, pct: float = 0.0):
     return reports.forecast_view(_scenario(spark, folder, pct, latest_only=True))
 
 
+def forecast_table(spark, folder, pct: float = 0.0):
+    """Each account's chosen forecast horizon with display headers: Date, Predicted Revenue, bounds."""
+    return reports.forecast_table(_scenario(spark, folder, pct, latest_only=True))
+
+
 def plan_accuracy_by_unit(spark, folder):
     """Accuracy of supplied forecasts per unit."""
     return reports.plan_accuracy_by_unit(clean_series(spark, folder),

@@ -229,3 +229,10 @@ SELECT t.account_id, t.type, t.total, t.average, t.peak_date, t.peak_value, mom.
 FROM side_totals t JOIN mom USING (account_id, type) JOIN yoy USING (account_id, type)"""
 
 KPI_COMPARISON_SQL = _report_sql(KPI_COMPARISON_BODY)
+
+FORECAST_TABLE_BODY = """
+SELECT account_id, ds AS "Date", yhat_what_if AS "Predicted Revenue", yhat_lower AS "Lower Bound",
+       yhat_upper AS "Upper Bound"
+FROM latest_scenario WHERE is_future"""
+
+FORECAST_TABLE_SQL = _report_sql(FORECAST_TABLE_BODY)

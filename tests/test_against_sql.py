@@ -70,6 +70,7 @@ CASES = [
     (jobs.plan_accuracy_by_unit, reports.PLAN_ACCURACY_BY_UNIT_SQL),
     (jobs.daily_trend, reports.DAILY_TREND_SQL),
     (jobs.forecast_view, reports.FORECAST_VIEW_SQL),
+    (jobs.forecast_table, reports.FORECAST_TABLE_SQL),
     (jobs.kpi_comparison, reports.KPI_COMPARISON_SQL),
     (jobs.unit_kpi_summary, units.UNIT_KPI_SUMMARY_SQL),
     (forecast_jobs.select_seasonality, seasonality.SELECT_SEASONALITY_SQL),
