@@ -34,44 +34,61 @@ MONEY = "decimal(28,2)"
 GRAINS = {"day": "ds", "month": "month"}
 _EPOCH = _dt.datetime(1970, 1, 1)
 
-STATE_SCHEMA = "at long, key long, day int, cents long, valued boolean"
+# Transactions are kept in blocks of consecutive ids: one state row per block
+# holds the current version of at most BLOCK transactions, so the state per key
+# is bounded, a micro-batch touches only the blocks of its own transactions, and
+# ids that arrive close together share one call of the stateful function.
+BLOCK_BITS = 6
+BLOCK = 1 << BLOCK_BITS
+
+STATE_SCHEMA = ("ids array<long>, ats array<long>, keys array<long>, days array<int>, "
+                "cents array<long>, valued array<boolean>")
 CHANGE_SCHEMA = "key long, day int, cents long, valued long, n long"
-
-
 _CHANGE_COLUMNS = ["key", "day", "cents", "valued", "n"]
 
 
-def _newest_wins(key, pdfs, state):
-    """Per transaction: emit the retraction of the stored version and the new one when newer."""
+def _newest_wins(block, pdfs, state):
+    """Per block of transactions: retract stored versions that a newer delivery replaces, add the new ones."""
     frames = list(pdfs)
     pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    at = pdf["at"].to_numpy()
-    i = int(at.argmax())
-    cents = pdf["cents"].iat[i]
-    unit = pdf["key"].iat[i]
-    new = (int(at[i]), None if pd.isna(unit) else int(unit), int(pdf["day"].iat[i]),
-           0 if pd.isna(cents) else int(cents), not pd.isna(cents))
-    rows = []
+    current = {}
     if state.exists:
-        old = state.get
-        if new[0] <= old[0]:
-            return
-        rows.append((old[1], old[2], -old[3], -int(old[4]), -1))
-    rows.append((new[1], new[2], new[3], int(new[4]), 1))
-    state.update(new)
+        ids, ats, keys, days, cents, valued = state.get
+        current = {i: (a, k, d, c, v) for i, a, k, d, c, v in zip(ids, ats, keys, days, cents, valued)}
+    newest = pdf.sort_values("at").drop_duplicates("txn_id", keep="last")
+    rows = []
+    for txn, at, key, day, amount in zip(newest["txn_id"].to_numpy(), newest["at"].to_numpy(),
+                                         newest["key"], newest["day"].to_numpy(), newest["cents"]):
+        txn, at = int(txn), int(at)
+        new = (at, None if pd.isna(key) else int(key), int(day),
+               0 if pd.isna(amount) else int(amount), not pd.isna(amount))
+        old = current.get(txn)
+        if old is not None:
+            if at <= old[0]:
+                continue
+            rows.append((old[1], old[2], -old[3], -int(old[4]), -1))
+        rows.append((new[1], new[2], new[3], int(new[4]), 1))
+        current[txn] = new
+    if not rows:
+        return
+    order = sorted(current)
+    state.update((order, [current[i][0] for i in order], [current[i][1] for i in order],
+                  [current[i][2] for i in order], [current[i][3] for i in order],
+                  [current[i][4] for i in order]))
     yield pd.DataFrame(rows, columns=_CHANGE_COLUMNS)
 
 
 def transaction_changes(source: DataFrame, key: str = "unit_id") -> DataFrame:
     """Streaming ``key, day, cents, valued, n`` changes from deliveries, newest version per txn winning."""
     slim = source.select(
+        F.shiftright("txn_id", BLOCK_BITS).alias("_block"),
         "txn_id",
         F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("ingested_at"))
         .alias("at"),
         F.col(key).alias("key"),
         F.unix_date(F.to_date("booked_at")).alias("day"),
         (F.col("amount") * F.lit(100)).cast("long").alias("cents"))
-    return slim.groupBy("txn_id").applyInPandasWithState(
+    return slim.groupBy("_block").applyInPandasWithState(
         _newest_wins, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
