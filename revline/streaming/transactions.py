@@ -1,9 +1,9 @@
 """Daily and monthly revenue per unit kept current from a stream of transaction deliveries.
 
 Deliveries arrive in ingestion order, possibly late, repeated or corrected.
-The current version of every transaction is kept in Spark's state store, keyed
-by ``txn_id`` (``applyInPandasWithState``), so each micro-batch touches only the
-transactions it carries:
+The current version of every transaction is kept in Spark's state store
+(``applyInPandasWithState``), keyed by blocks of consecutive ``txn_id`` values,
+so each micro-batch touches only the blocks of the transactions it carries:
 
 1. the batch's deliveries of one transaction are reduced to the newest;
 2. if it is newer than the stored version it wins: the stored version's amount
