@@ -38,7 +38,8 @@ def available_jobs() -> dict:
 def main(argv: list[str] | None = None) -> int:
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="python -m revline", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(jobs))
+    parser.add_argument("job", choices=sorted(jobs), metavar="JOB",
+                        help="one of: " + ", ".join(sorted(jobs)))
     parser.add_argument("folder", help="folder holding the Parquet tables")
     parser.add_argument("output", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
