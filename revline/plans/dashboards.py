@@ -250,12 +250,12 @@ valid AS (
   SELECT request_id, account_id, months, what_if_pct FROM scenario_requests
   WHERE months BETWEEN 1 AND 60 AND width BETWEEN 0.80 AND 0.99 AND what_if_pct BETWEEN -100 AND 100
     AND lower(trim(weekly)) IN ('on', 'off', 'auto') AND lower(trim(yearly)) IN ('on', 'off', 'auto'))
-SELECT v.request_id, s.account_id, count(*) AS n_days, sum(s.yhat * (1 + v.what_if_pct / 100)) AS forecast_total
+SELECT v.request_id, s.account_id, count(*) AS n_days, sum(s.yhat) * (1 + v.what_if_pct / 100) AS forecast_total
 FROM valid v JOIN latest_scenario s
   ON (v.account_id IS NULL OR v.account_id = s.account_id)
  AND s.is_future AND s.history_end IS NOT NULL
  AND s.ds <= s.history_end + v.months * 30
-GROUP BY v.request_id, s.account_id"""
+GROUP BY v.request_id, s.account_id, v.what_if_pct"""
 
 
 def _forecast_statement(body: str) -> str:
