@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revline.llm.components import connected_components
@@ -122,24 +122,27 @@ def frequency_classes(described: DataFrame) -> np.ndarray:
     for row in chunks:
         total[row.chunk * CHUNK:(row.chunk + 1) * CHUNK] = np.frombuffer(row.counts, "uint64")
     usual = np.median(total) + 4 * np.sqrt(np.median(total)) + 4
-    return np.minimum(np.log2(np.maximum(total / usual, 1)) * 4, 255).astype("uint8")
+    return np.minimum(np.log2(np.maximum(total / usual, 1)) * 4, 127).astype("uint8")
 
 
 def _prefixes(words: int, percent: int, classes):
-    """The first n-grams of each set in the common order: enough that similar sets share one."""
+    """The first n-grams of each set in the common order, enough that similar sets share one, and where they stop."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, rank = Shingler(words), classes.value
         for whole in batches:
             for batch in _texts(whole):
                 sets = [shingle(t) for t in batch.column(1).to_pylist()]
-                first = []
+                first, stops = [], []
                 for s in sets:
-                    order = np.argsort(rank[(s >> np.uint64(64 - SLOT_BITS)).astype("int64")], kind="stable")
-                    first.append(_signed(s[order[:len(s) - -(-percent * len(s) // 100) + 1]] if len(s) else s))
+                    ranks = rank[(s >> np.uint64(64 - SLOT_BITS)).astype("int64")]
+                    order = np.argsort(ranks, kind="stable")[:len(s) - -(-percent * len(s) // 100) + 1]
+                    first.append(_signed(s[order] if len(s) else s))
+                    stops.append(int(ranks[order[-1]]) << 55 | int(s[order[-1]]) >> 9 if len(s) else 0)
                 ends = np.cumsum([0, *map(len, first)], dtype="int32")
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), pa.array([int(_signed(s.sum(keepdims=True, dtype="uint64"))[0]) for s in sets], "int64"),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(first)))], ["id", "f1", "grams"])
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(first))),
+                    pa.array(stops, "int64")], ["id", "f1", "grams", "stop"])
     return run
 
 
@@ -168,7 +171,7 @@ def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = (*rows[-1, :2], first[-1]) if many[-1] else None
         out = rows[many]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*out.T, first[many])],
-                                         ["gram", "band", "node", "n", "at", "first"])
+                                         ["gram", "band", "node", "n", "at", "stop", "first"])
 
 
 def _verify(words: int, percent: int):
@@ -190,6 +193,13 @@ def _verify(words: int, percent: int):
     return run
 
 
+def _reach(one: str, other: str) -> Column:
+    """Bound of the overlap of two sets, whose columns end in ``one`` and ``other``."""
+    a, b = F.col(f"stop{one}"), F.col(f"stop{other}")
+    return F.when(a < b, F.col(f"reach{one}")).when(a > b, F.col(f"reach{other}")) \
+        .otherwise(F.greatest(f"reach{one}", f"reach{other}"))
+
+
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
                    words: int = 5, percent: int = 80) -> DataFrame:
     """Set size and component of every document: the id, ``n_shingles``, ``component_id``.
@@ -211,25 +221,44 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = sets.where("n > 0 and id is not null").groupBy("n", "f1", "f2").agg(F.min("id").alias("node"))
 
     rank = spark.sparkContext.broadcast(frequency_classes(described))
-    grams = texts.where("id is not null").mapInArrow(_prefixes(words, percent, rank), "id long, f1 long, grams array<long>")
+    grams = texts.where("id is not null").mapInArrow(_prefixes(words, percent, rank), "id long, f1 long, grams array<long>, stop long")
     # A little wider than the largest ratio of similar sets' sizes, so that these lie in neighbouring bands at most.
     band = F.floor(F.log("n") / F.log(F.lit(100.01 / percent))).cast("long")
     entries = grams.join(classes.select(F.col("node").alias("id"), "f1", "n"), ["id", "f1"]) \
-        .select(F.col("id").alias("node"), "n", F.posexplode("grams").alias("at", "gram")) \
-        .select("gram", band.alias("band"), "node", "n", F.col("at").cast("long").alias("at"))
+        .select(F.col("id").alias("node"), "n", "stop", F.posexplode("grams").alias("at", "gram")) \
+        .select("gram", band.alias("band"), "node", "n", F.col("at").cast("long").alias("at"), "stop")
     lists_path = scratch_path(spark, "gram-lists")
     entries.repartition("gram").sortWithinPartitions("gram", "band", "node") \
-        .mapInArrow(_lists, "gram long, band long, node long, n long, at long, first long").write.parquet(lists_path)
+        .mapInArrow(_lists, "gram long, band long, node long, n long, at long, stop long, first long").write.parquet(lists_path)
     lists = spark.read.parquet(lists_path)
+    # Of two sets, the one whose start stops first in the common order shares only n-grams of the lists from its
+    # start with the other. So its n-grams that no list holds bound the overlap; _reach() applies that.
+    started = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    lists = lists.join(lists.groupBy("node").agg(F.count("*").alias("shared")), "node") \
+        .withColumn("reach", F.col("n") - started + F.col("shared")).drop("shared")
+    bounds = lists.select("node", "n", "stop", "reach").distinct()
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        # A table of known size lets the planner choose the join that suits it.
+        path = scratch_path(spark, name)
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        found = scratch_path(spark, "similar-pairs")
+        """The pairs that are similar. Texts are fetched for those only that the bounds leave possible."""
+        for side in ("a", "b"):
+            pairs = pairs.join(bounds.select(*[F.col(c).alias(f"{c}_{side}") for c in bounds.columns])
+                               .withColumnRenamed(f"node_{side}", side), side)
+        possible = written(pairs.where(
+            _reach("_a", "_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+            .select("a", "b"), "possible-pairs")
+        wanted = written(possible.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted-ids")
+        known = written(texts.join(wanted, "id", "left_semi"), "wanted-texts")
         # Joins on a document of many pairs can be split: nothing above needs its rows together.
-        known = texts.where("id is not null")
-        pairs.join(known.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b") \
-            .join(known.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a") \
-            .select("a", "b", "text_a", "text_b").mapInArrow(_verify(words, percent), "a long, b long").write.parquet(found)
-        return spark.read.parquet(found)
+        both = possible.join(known.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b") \
+            .join(known.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        return written(both.select("a", "b", "text_a", "text_b").mapInArrow(_verify(words, percent), "a long, b long"),
+                       "similar-pairs")
 
     tried = lists.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = verified(tried)
@@ -248,10 +277,10 @@ def _finish(sets, classes, lists, links, groups, verified, percent, id_col):
     several = grouped.groupBy("gram").agg((F.min("component") < F.max("component")).alias("open")).where("open")
     left = grouped.join(several.select("gram"), "gram", "left_semi")
     near = left.select("gram", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"), *[
-        F.col(c).alias(f"{c}_b") for c in ("node", "n", "at", "component", "band")])
+        F.col(c).alias(f"{c}_b") for c in ("node", "n", "at", "stop", "reach", "component", "band")])
     n, m = F.col("n"), F.col("n_b")
-    # Both sets' n-grams from this one on must be enough for the overlap that the sizes ask for.
-    ahead = F.least(n - F.col("at"), m - F.col("at_b"))
+    # Both sets' n-grams from this one on, and those that others have, must be enough for the overlap asked for.
+    ahead = F.least(n - F.col("at"), m - F.col("at_b"), _reach("", "_b"))
     pairs = left.join(near, ["gram", "band"]).where(
         (F.col("component") != F.col("component_b")) & ((F.col("band_b") > F.col("band")) | (F.col("node") < F.col("node_b")))
         & (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (ahead * (100 + percent) >= (n + m) * percent)) \

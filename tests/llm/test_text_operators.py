@@ -70,11 +70,11 @@ def test_near_duplicate_groups_match_all_pairs(docs, rows):
     assert len({g for g in expected.values()}) < len(sets) - 10
 
 
-@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize("seed", range(4))
 def test_similarity_near_the_threshold(spark, seed):
     rng = random.Random(seed)
     made = []
-    for _ in range(12):
+    for _ in range(40):
         base = [f"w{rng.randrange(60)}" for _ in range(rng.randrange(5, 50))]
         for _ in range(rng.randrange(1, 7)):
             copy = list(base)
