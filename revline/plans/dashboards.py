@@ -8,7 +8,7 @@ output folder. The returned DataFrame is the job's headline table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revline.forecasting import calendar, fit, predict, seasonality
@@ -116,40 +116,24 @@ def export_forecast_csv(spark: SparkSession, folder: str, pct: float = 0.0) -> D
 
 # Forecast requests ------------------------------------------------------------------
 
-# Above this many valid requests the request table is not broadcast and scopes
-# are resolved with a shuffle join instead.
-MAX_BROADCAST_REQUESTS = 10_000
+def _scoped(valid: DataFrame, rows: DataFrame, match: dict[str, str] | None = None) -> DataFrame:
+    """Pair rows of accounts with every request whose scope covers their account.
 
-
-def _scoped(valid: DataFrame, rows: DataFrame, match: tuple[str, ...] = (),
-            also: Column | None = None) -> DataFrame:
-    """Pair rows with every request whose scope covers their account (and whose ``match`` columns agree).
-
-    A request names one account or, with a null account, all of them. Request
-    columns that the rows also have are prefixed with ``r_``; ``match`` columns
-    are compared treating null as a value, and ``also`` is any further join
-    condition. The request table is broadcast after
-    a size check; beyond the bound, all-account requests are spread over salt
-    buckets so the match is an even equi-join.
+    A request names one account or, with a null account, all of them, so each row is looked
+    up under its own account and under the scope of all accounts: one equi-join for any
+    number of requests. Request columns that the rows also have are prefixed with ``r_``.
+    ``match`` names further row columns that must equal a request column, null being a value.
     """
-    req = valid
-    for c in valid.columns:
-        if c in rows.columns:
-            req = req.withColumnRenamed(c, f"r_{c}")
-    agree = F.lit(True) if also is None else also
-    for c in match:
-        agree = agree & F.col(c).eqNullSafe(F.col(f"r_{c}"))
-    if valid.count() <= MAX_BROADCAST_REQUESTS:
-        cond = (F.col("r_account_id").isNull() | (F.col("r_account_id") == F.col("account_id"))) & agree
-        return rows.join(F.broadcast(req), cond, "inner")
-    buckets = 256
-    salted_req = (req.where(F.col("r_account_id").isNull())
-                  .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))))
-    salted_rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("account_id"), F.lit(buckets)))
-    everyone = salted_rows.join(salted_req, "_bucket", "inner").where(agree).drop("_bucket")
-    named = rows.join(req.where(F.col("r_account_id").isNotNull()),
-                      (F.col("r_account_id") == F.col("account_id")) & agree, "inner")
-    return everyone.unionByName(named)
+    req = valid.withColumnsRenamed({c: f"r_{c}" for c in valid.columns if c in rows.columns})
+    account = F.col("r_account_id")
+    req = req.withColumns({"_every": account.isNull(), "_scope": F.coalesce(account, F.lit(0))})
+    looked = rows.withColumn("_s", F.explode(F.array(
+        F.struct(F.lit(False).alias("every"), F.col("account_id").alias("scope")),
+        F.struct(F.lit(True).alias("every"), F.lit(0).cast("bigint").alias("scope")))))
+    agree = (F.col("_s.every") == F.col("_every")) & (F.col("_s.scope") == F.col("_scope"))
+    for ours, theirs in (match or {}).items():
+        agree = agree & F.col(ours).eqNullSafe(F.col(theirs))
+    return looked.join(req, agree).drop("_s", "_every", "_scope")
 
 
 FIT_SETTINGS = ("since", "weekly_mode", "yearly_mode")
@@ -179,7 +163,8 @@ def forecast_requests(spark: SparkSession, history: DataFrame, valid: DataFrame)
     change from the saved models. Returns the future rows.
     """
     keys = ("account_id", *FIT_SETTINGS)
-    scoped = (_scoped(_setting_scopes(valid), history)
+    settings = _scoped(_setting_scopes(valid), history.select("account_id").distinct()).select(*keys)
+    scoped = (history.join(settings, "account_id")
               .where(F.col("since").isNull() | (F.col("ds") >= F.col("since")))
               .select(*keys, "ds", "y"))
     scoped = _materialise(spark, scoped, "setting_series")
@@ -192,7 +177,7 @@ def forecast_requests(spark: SparkSession, history: DataFrame, valid: DataFrame)
     fit.save_models(fit.fit_models(scoped, DASHBOARD, keys, flags), model_path)
     models = fit.load_models(spark, model_path)
     ends = scoped.groupBy(*keys).agg(F.max("ds").alias("_end"))
-    pairs = _scoped(valid, ends, FIT_SETTINGS)
+    pairs = _scoped(valid, ends, {c: f"r_{c}" for c in FIT_SETTINGS})
     horizon = pairs.select("request_id", *keys, "width", "what_if_pct",
                            F.explode(F.sequence(F.date_add("_end", 1),
                                                 F.date_add("_end", F.col("months") * 30))).alias("ds"))
@@ -239,7 +224,7 @@ def scenario_totals_by_request(spark: SparkSession, folder: str) -> DataFrame:
                    F.sum(F.coalesce("_days", F.lit(0))).over(running).alias("n_days")))
     valid = requests.valid_requests(tables.read_table(spark, folder, "scenario_requests")).select(
         "request_id", "account_id", "months", "what_if_pct")
-    return (_scoped(valid, cum, also=F.col("m") == F.col("months")).where(F.col("n_days") > 0)
+    return (_scoped(valid, cum, {"m": "months"}).where(F.col("n_days") > 0)
             .select("request_id", "account_id", F.col("n_days").cast("bigint").alias("n_days"),
                     (F.col("cum_sum") * (F.lit(1.0) + F.col("what_if_pct") / F.lit(100.0)))
                     .alias("forecast_total")))

@@ -51,12 +51,13 @@ def kpi_comparison(history: DataFrame, scen: DataFrame, keys=KEYS) -> DataFrame:
     """History beside forecast: one row per series and side (``type``), for series with a forecast.
 
     Both sides get the same figures: total, average, peak day and the latest
-    observed month and year growth.
+    observed month and year growth. A side without days has a total of 0.
     """
     with_fc = scen.select(*keys).distinct()
     hist = history.join(with_fc, list(keys), "left_semi")
     both = timeline.union_timeline(hist, scen, False, keys).drop("seg_order")
     side = (*keys, "type")
+    sides = with_fc.withColumn("type", F.explode(F.array(F.lit("Historical"), F.lit("Forecast"))))
     agg = both.groupBy(*side).agg(
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("total"),
         F.avg("value").alias("average"),
@@ -65,8 +66,8 @@ def kpi_comparison(history: DataFrame, scen: DataFrame, keys=KEYS) -> DataFrame:
                                    "latest_mom_pct")
     yoy = periods.latest_growth_of(periods.yoy_growth(both, side, "value"), side, "year_start",
                                    "latest_yoy_pct")
-    return (agg.join(mom, list(side), "left").join(yoy, list(side), "left")
-            .select(*side, "total", "average", F.col("_p.ds").alias("peak_date"),
+    return (sides.join(agg, list(side), "left").join(mom, list(side), "left").join(yoy, list(side), "left")
+            .select(*side, F.coalesce("total", F.lit(0.0)).alias("total"), "average", F.col("_p.ds").alias("peak_date"),
                     (-F.col("_p.neg")).alias("peak_value"), "latest_mom_pct", "latest_yoy_pct"))
 
 
@@ -142,9 +143,9 @@ hist AS (
          arg_min(ds, (-y, ds)) FILTER (WHERE y IS NOT NULL) AS peak_date, max(y) AS peak_value,
          arg_min(ds, (y, ds)) FILTER (WHERE y IS NOT NULL) AS trough_date, min(y) AS trough_value
   FROM clean_daily_series GROUP BY account_id),
-cagr AS (""" + __import__("revline.operators.kpis", fromlist=["x"]).CAGR_BODY + """),
-mom AS (""" + __import__("revline.operators.periods", fromlist=["x"]).LATEST_MOM_DENSE_BODY + """),
-yoy AS (""" + __import__("revline.operators.periods", fromlist=["x"]).LATEST_YOY_SAME_MONTH_BODY + """),
+cagr AS (""" + kpis.CAGR_BODY + """),
+mom AS (""" + periods.LATEST_MOM_DENSE_BODY + """),
+yoy AS (""" + periods.LATEST_YOY_SAME_MONTH_BODY + """),
 fc AS (SELECT account_id, sum(yhat_what_if) FILTER (WHERE is_future) AS forecast_total
        FROM latest_scenario GROUP BY account_id)
 SELECT h.account_id, h.total_revenue, h.average_revenue, coalesce(fc.forecast_total, 0.0) AS forecast_total,

@@ -1,8 +1,7 @@
 """Streaming jobs over a folder's tables: read as streams, run to the end of the input, read results.
 
-A folder's files named after the table are read as a file stream, one
-micro-batch per file, oldest first; new files dropped into the same folder are
-picked up by the next run with the same state folder.
+A table's files are read as a file stream, oldest first; new files are picked up
+by the next run with the same state folder.
 """
 
 from __future__ import annotations
@@ -13,14 +12,16 @@ from revline.session import scratch_path
 from revline.streaming import daily_loads, transactions
 
 
-def stream_of(spark: SparkSession, folder: str, table: str, max_files: int | None = 1) -> DataFrame:
-    """Files named ``{table}*.parquet`` in ``folder`` as a stream, oldest first."""
-    pattern = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+def stream_of(spark: SparkSession, folder: str, table: str, max_files: int = 1000) -> DataFrame:
+    """The table's files as a stream, oldest first, up to ``max_files`` in a micro-batch.
+
+    A table is ``{table}.parquet``, one file or a folder of part files, with later
+    deliveries beside it as ``{table}-*.parquet``. Other tables whose names begin alike are
+    not touched.
+    """
+    path = f"{folder}/{table}[.-]*"
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
 def unit_revenue_from_stream(spark: SparkSession, folder: str, root: str,

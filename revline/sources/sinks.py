@@ -17,7 +17,7 @@ def export_forecast_csv(horizon: DataFrame, root: str, value_col: str = "yhat_wh
     """Write each series' horizon as CSV: header ``ds, <value_col>, yhat_lower, yhat_upper``, no index.
 
     Files go to ``{root}/forecast_{months}_months/{key}=<value>/``, where
-    ``months`` is the horizon's days / 30 (taken per series when not given).
+    ``months`` is the horizon's days / 30, rounded to at least 1 (taken per series when not given).
     Rows are repartitioned by key so each series lands in one file. The number
     of horizon folders is bounded by the allowed horizons (1 to 60 months), so
     the driver only ever sees that short list. Returns the folders written.
@@ -27,8 +27,8 @@ def export_forecast_csv(horizon: DataFrame, root: str, value_col: str = "yhat_wh
                          *[F.col(c).cast(EXPORT_DECIMAL).alias(c) for c in cols[1:]])
     if months is None:
         per_series = Window.partitionBy(*keys)
-        out = out.withColumn("_months", (F.count(F.lit(1)).over(per_series)
-                                         / F.lit(DAYS_PER_HORIZON_MONTH)).cast("int"))
+        out = out.withColumn("_months", F.greatest(F.lit(1), F.round(
+            F.count(F.lit(1)).over(per_series) / F.lit(DAYS_PER_HORIZON_MONTH)).cast("int")))
         out = out.persist()
         horizons = sorted(r[0] for r in out.select("_months").distinct().collect())
     else:

@@ -3,8 +3,8 @@
 The clean value of a day is the largest non-null value among its latest load's
 rows, which is the maximum of ``(loaded_at, y)``: an associative reduction, so
 Spark's own streaming aggregation keeps it exactly, whatever the arrival
-order, with its state in the checkpoint. Each micro-batch's updated days are
-upserted into a versioned snapshot of the clean table. Rows whose date text is
+order, with its state in the checkpoint. Each micro-batch writes the days it
+updated; the newest value of a day counts. Rows whose date text is
 not a real day are appended to a quarantine table by a second query with the
 exactly-once file sink.
 """
@@ -18,12 +18,13 @@ from revline.functions import day_from_text, nan_to_null
 from revline.streaming import versioned
 
 
+def _latest_value(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("account_id", "ds").agg(F.max_by("y", versioned.BATCH).alias("y"))
+
+
 def _upsert(spark: SparkSession, updates: DataFrame, batch_id: int, root: str) -> None:
     rows = updates.select("account_id", "ds", F.col("_latest.y").alias("y"))
-    prev = versioned.snapshot(spark, root, "output", versioned.last_commit(spark, root, batch_id))
-    merged = rows if prev is None else prev.join(rows, ["account_id", "ds"], "left_anti").unionByName(rows)
-    versioned.write_batch(merged, f"{root}/output", batch_id)
-    versioned.commit(spark, root, batch_id)
+    versioned.add_changes(spark, rows, root, batch_id, _latest_value)
 
 
 def run_clean_stream(spark: SparkSession, source: DataFrame, root: str, available_now: bool = True):
@@ -47,10 +48,10 @@ def run_clean_stream(spark: SparkSession, source: DataFrame, root: str, availabl
 
 
 def read_clean_table(spark: SparkSession, root: str) -> DataFrame:
-    snap = versioned.snapshot(spark, root, "output", versioned.last_commit(spark, root))
-    if snap is None:
+    table = versioned.folded(spark, root, _latest_value)
+    if table is None:
         return spark.createDataFrame([], "account_id bigint, ds date, y double")
-    return snap.select("account_id", "ds", "y")
+    return table.select("account_id", "ds", "y")
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -10,11 +10,11 @@ so each micro-batch touches only the blocks of the transactions it carries:
    is retracted from its (unit, day) and the new amount is added to its own
    (unit, day), so a correction that moves a transaction moves its amount too;
    repeats and older deliveries change nothing;
-3. the batch's changes are summed per (unit, period) and merged into the
-   previous snapshot of the output, written per batch id (see ``versioned``).
+3. the batch's changes are summed per (unit, period) and written under its batch
+   id; the table is the sum of all changes (see ``versioned``).
 
 No event-time cut-off is applied, so no row is dropped however late it is. The
-state store and the per-batch snapshots make a restart neither lose nor
+state store and the per-batch changes make a restart neither lose nor
 double-count rows. Amounts travel as whole cents (``decimal(18,2)`` is exact in
 a long), so the totals stay exact.
 """
@@ -23,11 +23,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from revline.session import ship_package
 from revline.streaming import versioned
 
 MONEY = "decimal(28,2)"
@@ -41,41 +43,33 @@ _EPOCH = _dt.datetime(1970, 1, 1)
 BLOCK_BITS = 6
 BLOCK = 1 << BLOCK_BITS
 
-STATE_SCHEMA = ("ids array<long>, ats array<long>, keys array<long>, days array<int>, "
-                "cents array<long>, valued array<boolean>")
-CHANGE_SCHEMA = "key long, day int, cents long, valued long, n long"
+# Whole numbers only: a null among them would turn a column into floats, which can't hold large amounts exactly.
+STATE_SCHEMA = ("ids array<long>, ats array<long>, keys array<long>, days array<long>, "
+                "cents array<long>, valued array<long>")
+CHANGE_SCHEMA = "key long, day long, cents long, valued long, n long"
+_VERSION = ["txn_id", "at", "key", "day", "cents", "valued"]
+NO_KEY = -(1 << 63)
 _CHANGE_COLUMNS = ["key", "day", "cents", "valued", "n"]
 
 
 def _newest_wins(block, pdfs, state):
     """Per block of transactions: retract stored versions that a newer delivery replaces, add the new ones."""
-    frames = list(pdfs)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    current = {}
-    if state.exists:
-        ids, ats, keys, days, cents, valued = state.get
-        current = {i: (a, k, d, c, v) for i, a, k, d, c, v in zip(ids, ats, keys, days, cents, valued)}
-    newest = pdf.sort_values("at").drop_duplicates("txn_id", keep="last")
-    rows = []
-    for txn, at, key, day, amount in zip(newest["txn_id"].to_numpy(), newest["at"].to_numpy(),
-                                         newest["key"], newest["day"].to_numpy(), newest["cents"]):
-        txn, at = int(txn), int(at)
-        new = (at, None if pd.isna(key) else int(key), int(day),
-               0 if pd.isna(amount) else int(amount), not pd.isna(amount))
-        old = current.get(txn)
-        if old is not None:
-            if at <= old[0]:
-                continue
-            rows.append((old[1], old[2], -old[3], -int(old[4]), -1))
-        rows.append((new[1], new[2], new[3], int(new[4]), 1))
-        current[txn] = new
-    if not rows:
+    new = pd.concat(list(pdfs), ignore_index=True).sort_values(["txn_id", "at"]) \
+        .drop_duplicates("txn_id", keep="last")[_VERSION].to_numpy("int64")
+    old = np.array(state.get if state.exists else [[]] * len(_VERSION), "int64").T
+    at = np.searchsorted(old[:, 0], new[:, 0])
+    known = np.isin(new[:, 0], old[:, 0])
+    wins = ~known
+    wins[known] = new[known, 1] > old[at[known], 1]
+    if not wins.any():
         return
-    order = sorted(current)
-    state.update((order, [current[i][0] for i in order], [current[i][1] for i in order],
-                  [current[i][2] for i in order], [current[i][3] for i in order],
-                  [current[i][4] for i in order]))
-    yield pd.DataFrame(rows, columns=_CHANGE_COLUMNS)
+    gone, new = at[known & wins], new[wins]
+    kept = np.concatenate([np.delete(old, gone, 0), new])
+    state.update(tuple(kept[kept[:, 0].argsort()].T.tolist()))
+    changes = np.concatenate([old[gone, 2:] * [1, 1, -1, -1], new[:, 2:]])
+    rows = pd.DataFrame(changes, columns=_CHANGE_COLUMNS[:-1])
+    rows["n"] = np.repeat([-1, 1], [len(gone), len(new)])
+    yield rows
 
 
 def transaction_changes(source: DataFrame, key: str = "unit_id") -> DataFrame:
@@ -85,44 +79,37 @@ def transaction_changes(source: DataFrame, key: str = "unit_id") -> DataFrame:
         "txn_id",
         F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("ingested_at"))
         .alias("at"),
-        F.col(key).alias("key"),
-        F.unix_date(F.to_date("booked_at")).alias("day"),
-        (F.col("amount") * F.lit(100)).cast("long").alias("cents"))
+        F.coalesce(F.col(key), F.lit(NO_KEY)).alias("key"),
+        F.unix_date(F.to_date("booked_at")).cast("long").alias("day"),
+        F.coalesce((F.col("amount") * F.lit(100)).cast("long"), F.lit(0)).alias("cents"),
+        F.col("amount").isNotNull().cast("long").alias("valued"))
     return slim.groupBy("_block").applyInPandasWithState(
         _newest_wins, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def _apply_changes(spark: SparkSession, changes: DataFrame, batch_id: int, root: str,
                    key: str, grains: tuple[str, ...]) -> None:
-    """Merge one batch's changes into the snapshot of every grain, each under its own folder."""
+    """Write one batch's changes for every grain, each under its own folder."""
     changes = changes.persist()
     try:
         for grain in grains:
-            _merge_grain(spark, changes, batch_id, f"{root}/{grain}", key, grain)
+            _write_grain(spark, changes, batch_id, f"{root}/{grain}", key, grain)
     finally:
         changes.unpersist()
 
 
-def _merge_grain(spark: SparkSession, changes: DataFrame, batch_id: int, root: str,
+def _write_grain(spark: SparkSession, changes: DataFrame, batch_id: int, root: str,
                  key: str, grain: str) -> None:
     period = GRAINS[grain]
-    day = F.date_from_unix_date("day")
+    day = F.date_from_unix_date(F.col("day").cast("int"))
     when = day if grain == "day" else F.trunc(day, "month")
-    delta = (changes.groupBy(F.col("key").alias(key), when.alias(period))
-             .agg(F.sum("cents").alias("_d_cents"), F.sum("valued").alias("_d_valued"),
-                  F.sum("n").alias("_d_n")))
-    prev = versioned.snapshot(spark, root, "output", versioned.last_commit(spark, root, batch_id))
-    if prev is None:
-        merged = delta.select(key, period, F.col("_d_cents").alias("_cents"),
-                              F.col("_d_valued").alias("_valued"), F.col("_d_n").alias("_n"))
-    else:
-        merged = (prev.join(delta, [key, period], "full")
-                  .select(key, period,
-                          (F.coalesce("_cents", F.lit(0)) + F.coalesce("_d_cents", F.lit(0))).alias("_cents"),
-                          (F.coalesce("_valued", F.lit(0)) + F.coalesce("_d_valued", F.lit(0))).alias("_valued"),
-                          (F.coalesce("_n", F.lit(0)) + F.coalesce("_d_n", F.lit(0))).alias("_n")))
-    versioned.write_batch(merged.where(F.col("_n") > 0), f"{root}/output", batch_id)
-    versioned.commit(spark, root, batch_id)
+    delta = _summed(changes.select(F.col("key").alias(key), when.alias(period), F.col("cents").alias("_cents"),
+                                   F.col("valued").alias("_valued"), F.col("n").alias("_n")), key, period)
+    versioned.add_changes(spark, delta, root, batch_id, lambda rows: _summed(rows, key, period))
+
+
+def _summed(rows: DataFrame, key: str, period: str) -> DataFrame:
+    return rows.groupBy(key, period).agg(*[F.sum(c).alias(c) for c in ("_cents", "_valued", "_n")])
 
 
 def run_revenue_stream(spark: SparkSession, source: DataFrame, root: str, key: str = "unit_id",
@@ -131,12 +118,13 @@ def run_revenue_stream(spark: SparkSession, source: DataFrame, root: str, key: s
 
     One stream, with one copy of the per-transaction state, keeps a table for
     each of ``grains`` (``"day"``, ``"month"``). ``root`` holds the checkpoint
-    and the output snapshots; reuse it to resume after a stop.
+    and the output changes; reuse it to resume after a stop.
     """
     grains = (grains,) if isinstance(grains, str) else tuple(grains)
     if not grains or any(g not in GRAINS for g in grains):
         raise ValueError("grains must be 'day' and/or 'month'")
     versioned.use_disk_backed_state(spark)
+    ship_package(spark)
     writer = (transaction_changes(source, key).writeStream
               .foreachBatch(lambda df, bid: _apply_changes(spark, df, bid, root, key, grains))
               .option("checkpointLocation", f"{root}/checkpoint"))
@@ -149,8 +137,8 @@ def read_revenue_table(spark: SparkSession, root: str, key: str = "unit_id",
     """The latest committed output: daily ``y`` (null when all amounts are null) or monthly ``total``."""
     period = GRAINS[grain]
     root = f"{root}/{grain}"
-    snap = versioned.snapshot(spark, root, "output", versioned.last_commit(spark, root))
-    if snap is None:
+    table = versioned.folded(spark, root, lambda rows: _summed(rows, key, period))
+    if table is None:
         name = "y" if grain == "day" else "total"
         return spark.createDataFrame([], f"{key} bigint, {period} date, {name} {MONEY}")
     amount = (F.col("_cents").cast("decimal(38,0)") / F.lit(100)).cast(MONEY)
@@ -158,4 +146,4 @@ def read_revenue_table(spark: SparkSession, root: str, key: str = "unit_id",
         value = F.when(F.col("_valued") > 0, amount).alias("y")
     else:
         value = amount.alias("total")
-    return snap.select(key, period, value)
+    return table.where("_n > 0").select(F.nullif(F.col(key), F.lit(NO_KEY)).alias(key), period, value)

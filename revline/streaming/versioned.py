@@ -1,19 +1,25 @@
-"""Versioned snapshot tables written from ``foreachBatch``, safe to re-run.
-
-A streaming micro-batch may be executed again after a failure with the same
-batch id. Every table here is therefore written into a partition named by that
-id, with dynamic partition overwrite: re-running a batch replaces exactly what
-it wrote before. Each batch reads only partitions of earlier batches, so a
-re-run sees the same inputs and writes the same rows. A small commit table
-records which batches finished; readers take the latest committed snapshot.
+"""Tables kept as changes per micro-batch, written from ``foreachBatch`` and safe to re-run.
+
+A micro-batch may be executed again after a failure with the same batch id. It therefore
+writes into a partition named by that id, with dynamic partition overwrite: running it
+again replaces exactly what it wrote before. A batch writes only its own changes, so its
+cost follows its own rows; readers fold the changes of all committed batches into the
+table. Every COMPACT_EVERY batches the folded table is written as a new base, from which
+later reads start.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
+COMPACT_EVERY = 50
+
+#: Turns the changes of several batches (with their batch id) into one row per key.
+Fold = Callable[[DataFrame], DataFrame]
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -51,12 +57,26 @@ def commit(spark: SparkSession, root: str, batch_id: int) -> None:
     write_batch(spark.range(1).select(F.lit(True).alias("done")), f"{root}/commits", batch_id)
 
 
-def snapshot(spark: SparkSession, root: str, name: str, batch_id: int | None) -> DataFrame | None:
-    """The table ``name`` as of committed batch ``batch_id``."""
-    if batch_id is None:
+def add_changes(spark: SparkSession, changes: DataFrame, root: str, batch_id: int, fold: Fold) -> None:
+    """Write and commit one batch's changes, and now and then a new base."""
+    write_batch(changes, f"{root}/changes", batch_id)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        write_batch(folded(spark, root, fold, batch_id), f"{root}/base", batch_id)
+    commit(spark, root, batch_id)
+
+
+def folded(spark: SparkSession, root: str, fold: Fold, upto: int | None = None) -> DataFrame | None:
+    """The table after batch ``upto`` (the last committed one when None); None before the first."""
+    upto = last_commit(spark, root) if upto is None else upto
+    if upto is None:
         return None
-    return (spark.read.parquet(f"{root}/{name}")
-            .where(F.col(BATCH) == F.lit(int(batch_id))).drop(BATCH))
+    batch = F.col(BATCH)
+    rows = read_before(spark, f"{root}/changes", upto + 1)
+    bases = read_before(spark, f"{root}/base", upto)
+    start = None if bases is None else bases.agg(F.max(BATCH)).first()[0]
+    if start is not None:
+        rows = rows.where(batch > start).unionByName(bases.where(batch == start))
+    return fold(rows)
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_frames_close, duck_views
+from frame_helpers import assert_frames_close, duck_views
 from revline.forecasting import calendar, seasonality, weekday_trend
 from revline.operators import accuracy, forecasts, kpis, periods, timeline, windows
 from revline.plans import dashboards, folder_jobs as jobs, forecast_jobs, reports, stream_jobs, units

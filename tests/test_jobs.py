@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_close
+from frame_helpers import assert_frames_close
 from revline.plans import dashboards, folder_jobs, forecast_jobs
 
 HISTORY_COLUMNS = ["account_id", "total_revenue", "average_revenue", "cagr_pct", "peak_date",

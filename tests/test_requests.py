@@ -6,7 +6,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_close
+from frame_helpers import assert_frames_close
 from revline.forecasting import fit, predict, seasonality
 from revline.forecasting.config import DASHBOARD
 from revline.operators import forecasts

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_close
+from frame_helpers import assert_frames_close
 from revline.operators import forecasts
 from revline.plans import stream_jobs
 from revline.sources import daily, sinks, tables, transactions
