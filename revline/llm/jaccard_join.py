@@ -22,29 +22,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revline.llm.components import connected_components
+from revline.llm.rolling import RollingHash, mix
 from revline.session import scratch_path, ship_package
 
 #: Counters of the frequency table: a fixed size, whatever the size of the corpus.
 SLOT_BITS = 20
 CHUNK = 1 << 14
-_ODD = 0x9E3779B97F4A7C15 | 1
 
 
 class Shingler:
     """Hashes of the distinct word n-grams of whole texts, 64 bits each."""
 
     def __init__(self, words: int = 5):
-        self.words = words
-        self.letters = np.random.default_rng(5).integers(1, 1 << 63, 256, "uint64")
-        self.powers = self.inverse = np.ones(1, "uint64")
-
-    def _grow(self, size: int) -> None:
-        if size > len(self.powers):
-            size = max(size, 1 << 16, 2 * len(self.powers))
-            for name, base in (("powers", _ODD), ("inverse", pow(_ODD, -1, 1 << 64))):
-                steps = np.full(size, base, "uint64")
-                steps[0] = 1
-                setattr(self, name, np.multiply.accumulate(steps))
+        self.words, self.hash = words, RollingHash()
 
     def __call__(self, text: str | None) -> np.ndarray:
         # Bytes: only A-Z change case and only ASCII white space separates words.
@@ -52,21 +42,10 @@ class Shingler:
         if not words:
             return np.zeros(0, "uint64")
         data = np.frombuffer(b" ".join(words), np.uint8)
-        self._grow(len(data) + 1)
-        # Sums of letter codes times powers: a part's hash is a difference of two running sums.
-        sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum(self.letters[data] * self.powers[:len(data)], dtype="uint64")])
         gaps = np.flatnonzero(data == 32)
         starts, ends = np.concatenate([[0], gaps + 1]), np.concatenate([gaps, [len(data)]])
         size = min(self.words, len(words))
-        starts, ends = starts[:len(words) - size + 1], ends[size - 1:]
-        return np.unique(_mix((sums[ends] - sums[starts]) * self.inverse[starts]))
-
-
-def _mix(h: np.ndarray) -> np.ndarray:
-    """Spread each 64-bit number over all its bits, one to one."""
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(32))
+        return np.unique(self.hash(data, starts[:len(words) - size + 1], ends[size - 1:]))
 
 
 def _texts(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -91,7 +70,7 @@ def _describe(words: int):
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), pa.array([len(s) for s in sets], "int64"),
                     pa.array([int(_signed(s.sum(keepdims=True, dtype="uint64"))[0]) for s in sets], "int64"),
-                    pa.array([int(_signed(np.bitwise_xor.reduce(_mix(s), keepdims=True))[0]) if len(s) else 0
+                    pa.array([int(_signed(np.bitwise_xor.reduce(mix(s), keepdims=True))[0]) if len(s) else 0
                               for s in sets], "int64"),
                     pa.nulls(n, "int32"), pa.nulls(n, "binary")], ["id", "n", "f1", "f2", "chunk", "counts"])
         chunks = [k for k in range(len(counts) // CHUNK) if counts[k * CHUNK:(k + 1) * CHUNK].any()]

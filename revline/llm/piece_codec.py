@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revline.llm.rolling import PartTable, in_slices
 from revline.session import ship_package
 
 SPACE = "▁"
@@ -62,7 +63,8 @@ class PieceCodec:
         worded = sorted((p for p in pieces if len(p) == 1 or set(p) != {SPACE}), key=lambda p: -sp.get_score(pieces[p]))
         self.rank = {p: k for k, p in enumerate(worded) if len(p) > 1}
         self.halves: dict[str, tuple[str, str]] = {}
-        self.parts = self._cutter({p[i:i + 2] for p in self.rank for i in range(len(p) - 1)})
+        joined = {p[i:i + 2] for p in self.rank for i in range(len(p) - 1)}
+        self.parts = self._cutter(joined)
         automaton = ahocorasick.Automaton()
         for char in {c for p in worded for c in p}:
             automaton.add_word(char, (char, 1))
@@ -75,6 +77,7 @@ class PieceCodec:
         self.fits: dict[tuple[str, str], bool] = {}
         self.segments = Memo(self._segment)
         self.texts = Memo(self._text)
+        self.table = PartTable(self._cuts(joined), self._part, ("<i4", "u1"))
         self.names = {i: "" if sp.is_control(i) else " ⁇ " for i in range(sp.vocab_size())}
         self.names |= {i: p.replace(SPACE, " ") for p, i in pieces.items()}
         self.byte_of = {i: b for b, i in enumerate(self.bytes)}
@@ -124,6 +127,35 @@ class PieceCodec:
             return re.compile(f"{SPACE}?[^{SPACE}]+|{SPACE}")
         return re.compile(rf"\n+|{SPACE}?[^{SPACE}\w\n]*[^\W\d_]+{tail}|{SPACE}?[^{SPACE}\n]+|{SPACE}")
 
+    @staticmethod
+    def _cuts(joined: set[str]) -> np.ndarray:
+        """The same rule for bytes, a blank standing for a space piece; other alphabets are cut at blanks only."""
+        cuts = np.zeros((256, 256), bool)
+        for a in range(128):
+            for b in range(128):
+                cuts[a, b] = (chr(a) + chr(b)).replace(" ", SPACE) not in joined
+        cuts[128:, 32] = not any(p[1] == SPACE != p[0] for p in joined)
+        return cuts
+
+    def _part(self, part: bytes) -> tuple[bytes, bytes]:
+        ids = self._segment(part.decode().replace(" ", SPACE))
+        return ids, self._text(ids).encode()
+
+    def code_all(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[str]]:
+        """Ids of every text, and the texts decoded from them."""
+        ready = [self.model.normalize(t) if t else "" for t in texts]
+        simple = [t if SPACE * 2 not in t else "" for t in ready]
+        ids, back = [], []
+        for some in in_slices([t.replace(SPACE, " ").encode() for t in simple]):
+            found, decoded = self.table(some)
+            ids += found
+            back += [d.tobytes().decode().removeprefix(" ") for d in decoded]
+        for i, text in enumerate(ready):
+            if text != simple[i]:
+                parts = self.encode_parts(texts[i])
+                ids[i], back[i] = np.frombuffer(b"".join(parts), "<i4"), self.decode_parts(parts)
+        return ids, back
+
     def _pieces(self, text: str) -> list[str]:
         last: list[str | None] = [None] * len(text)
         fits, at = self.fits, 0
@@ -250,14 +282,13 @@ def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text") -> Data
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                words = [codec.encode_parts(t) if t else [] for t in batch.column(text_at).to_pylist()]
-                ids = [b"".join(w) for w in words]
-                ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype="int32")
-                values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+                ids, decoded = codec.code_all(batch.column(text_at).to_pylist())
+                ends = np.cumsum([0, *map(len, ids)], dtype="int32")
+                values = pa.array(np.concatenate(ids), pa.int32())
                 rest = [c for i, c in enumerate(batch.columns) if i != text_at]
                 yield pa.RecordBatch.from_arrays(
                     [*rest, pa.ListArray.from_arrays(pa.array(ends), values),
-                     pa.array([codec.decode_parts(w) for w in words], pa.string())], names=names)
+                     pa.array(decoded, pa.string())], names=names)
 
     kept = [f for f in docs.schema.fields if f.name != text_col]
     schema = T.StructType([*kept, T.StructField("piece_ids", T.ArrayType(T.IntegerType())),

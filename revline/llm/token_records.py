@@ -15,8 +15,6 @@ and number of ids of every record, for readers that visit records in shuffled or
 
 from __future__ import annotations
 
-import os
-import re
 import struct
 import zlib
 from array import array
@@ -28,12 +26,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from revline.llm.piece_codec import Memo, read_model
+from revline.llm.piece_codec import read_model
+from revline.llm.rolling import PartTable, in_slices
 from revline.session import scratch_path, ship_package
 
-#: Words of these characters are cut into runs of letters, single digits and runs of marks.
-LATIN = re.compile("[\x00-\x7fÀ-ÖØ-öø-ÿ]*")
-RUNS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 HEAD = struct.Struct("<QI")
 INDEX = "doc_id long, file string, offset long, length long, n_tokens long, ids_crc32 long"
 
@@ -65,40 +61,46 @@ def frames(data: bytes) -> Iterator[tuple[int, int, memoryview]]:
         at = end + 5
 
 
+def _cuts() -> np.ndarray:
+    """Where the tokenizer cuts in any case: around white space, and between ASCII letters, digits and marks.
+
+    An apostrophe can belong to the letters behind it, so it stays with its neighbours.
+    """
+    kind = np.array([0 if b in b" \t\n\r\x0b\x0c" else 1 if chr(b).isalpha() else 2 if chr(b).isdigit() else 3
+                     for b in range(128)] + [4] * 128)
+    a, b = kind[:, None], kind[None, :]
+    loose = (np.arange(256) == ord("'")) | (kind == 4)
+    return (a != b) & ((a == 0) | (b == 0) | ~(loose[:, None] | loose[None, :]))
+
+
 class WordEncoder:
-    """Ids of whole texts from a tokenizer that drops white space, with a table of words seen before.
+    """Ids of whole texts from a tokenizer that drops case and white space; each distinct part is encoded once.
 
-    Such a tokenizer cuts at white space first, so a text's ids are those of its words.
-    Words are split further into runs of letters and runs of marks, where the
-    tokenizer cuts as well. Texts with strings of special tokens, and words outside the
-    simple cases, go through the library whole.
+    Texts that hold strings of special tokens go through the library whole.
     """
 
     def __init__(self, model: bytes):
         self.library = Tokenizer.from_buffer(model)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.words = Memo(self._word)
-        self.runs = Memo(self._run)
+        self.table = PartTable(_cuts(), self._part, ("<u4",))
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _run(self, text: str) -> bytes:
+    def _part(self, part: bytes) -> tuple[bytes]:
         # Letters of ASCII pass the tokenizer's earlier steps unchanged, so its model can take them directly.
-        if text.isascii() and text.isalpha():
-            return array("I", [token.id for token in self.library.model.tokenize(text)]).tobytes()
-        return self._whole(text)
-
-    def _word(self, word: str) -> bytes:
-        if "'" in word or not LATIN.fullmatch(word):
-            return self._whole(word)
-        return b"".join(map(self.runs.__getitem__, RUNS.findall(word.lower())))
+        if part.isalpha():
+            return array("I", [token.id for token in self.library.model.tokenize(part.decode())]).tobytes(),
+        return self._whole(part.decode()) if part.strip() else b"",
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if any(s in text for s in self.special) or re.search("[\x1c-\x1f]", text):
-            return self._whole(text)
-        return b"".join(map(self.words.__getitem__, text.split()))
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of every text as little-endian unsigned 32-bit integers."""
+        special = {i: t for i, t in enumerate(texts) if any(s in t for s in self.special)}
+        plain = [b"" if i in special else t.encode().lower() for i, t in enumerate(texts)]
+        out = [ids.tobytes() for some in in_slices(plain) for ids in self.table(some)[0]]
+        for i, text in special.items():
+            out[i] = self._whole(text)
+        return out
 
 
 _ENCODERS: dict[bytes, WordEncoder] = {}
@@ -137,7 +139,7 @@ def write_records(docs: DataFrame, model: bytes, path: str, *, id_col: str = "do
                 numbers, texts = whole.slice(start, 1000).to_pydict().values()
                 # The writer adds the end mark.
                 yield pa.RecordBatch.from_arrays([pa.array(
-                    [frame(n, coder.encode(t) + end)[:-1] for n, t in zip(numbers, texts)], pa.binary())], ["record"])
+                    [frame(n, ids + end)[:-1] for n, ids in zip(numbers, coder.encode_all(texts))], pa.binary())], ["record"])
 
     ordered = rows.repartitionByRange(max(1, -(-size // part_bytes)), "id", F.xxhash64("text")) \
         .sortWithinPartitions("id", F.xxhash64("text"))
