@@ -240,12 +240,11 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                        "similar-pairs")
 
     tried = lists.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = verified(tried)
-    groups = connected_components(links)
-    return _finish(sets, classes, lists, links, groups, verified, percent, id_col)
+    groups = connected_components(verified(tried))
+    return _finish(sets, classes, lists, groups, verified, percent, id_col)
 
 
-def _finish(sets, classes, lists, links, groups, verified, percent, id_col):
+def _finish(sets, classes, lists, groups, verified, percent, id_col):
     """Compare what the first answers left open, and name every document's component."""
     spark = sets.sparkSession
     path = scratch_path(spark, "open-lists")
@@ -264,7 +263,9 @@ def _finish(sets, classes, lists, links, groups, verified, percent, id_col):
         (F.col("component") != F.col("component_b")) & ((F.col("band_b") > F.col("band")) | (F.col("node") < F.col("node_b")))
         & (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (ahead * (100 + percent) >= (n + m) * percent)) \
         .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
-    everything = connected_components(links.unionByName(verified(pairs)))
+    # Each group found so far is one star, which keeps its links few and shallow.
+    stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    everything = connected_components(stars.unionByName(verified(pairs)))
     named = classes.join(everything, "node", "left").select(
         "n", "f1", "f2", F.coalesce("component", "node").alias("component_id"))
     return sets.join(named, ["n", "f1", "f2"], "left").select(
