@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revline.llm.components import connected_components
@@ -28,6 +28,9 @@ from revline.session import scratch_path, ship_package
 #: Counters of the frequency table: a fixed size, whatever the size of the corpus.
 SLOT_BITS = 20
 CHUNK = 1 << 14
+#: Columns of a set's parities: for each of 256 classes of n-grams, whether it holds an odd number of them.
+PARITIES = ["p0", "p1", "p2", "p3"]
+DESCRIPTION = ", ".join(f"{c} long" for c in ["id", "n", "f1", "f2", *PARITIES]) + ", chunk int, counts binary"
 
 
 class Shingler:
@@ -57,8 +60,15 @@ def _signed(h: np.ndarray) -> np.ndarray:
     return h.view("int64")
 
 
+def _parities(s: np.ndarray) -> np.ndarray:
+    odd = np.bincount((s >> np.uint64(56)).astype("int64"), minlength=256) & 1
+    return np.packbits(odd.astype("uint8")).view("int64")
+
+
 def _describe(words: int):
-    """Per document the size and fingerprint of its set; per task the counters of all its n-grams."""
+    """Per document the size, fingerprint and parities of its set; per task the counters of all its n-grams."""
+    names = ["id", "n", "f1", "f2", *PARITIES, "chunk", "counts"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, counts = Shingler(words), np.zeros(1 << SLOT_BITS, "uint32")
         for whole in batches:
@@ -72,14 +82,14 @@ def _describe(words: int):
                     pa.array([int(_signed(s.sum(keepdims=True, dtype="uint64"))[0]) for s in sets], "int64"),
                     pa.array([int(_signed(np.bitwise_xor.reduce(mix(s), keepdims=True))[0]) if len(s) else 0
                               for s in sets], "int64"),
-                    pa.nulls(n, "int32"), pa.nulls(n, "binary")], ["id", "n", "f1", "f2", "chunk", "counts"])
+                    *[pa.array(c) for c in np.stack([_parities(s) for s in sets], 1)],
+                    pa.nulls(n, "int32"), pa.nulls(n, "binary")], names)
         chunks = [k for k in range(len(counts) // CHUNK) if counts[k * CHUNK:(k + 1) * CHUNK].any()]
         if chunks:
             n = len(chunks)
             yield pa.RecordBatch.from_arrays([
-                *[pa.nulls(n, "int64")] * 4, pa.array(chunks, "int32"),
-                pa.array([counts[k * CHUNK:(k + 1) * CHUNK].tobytes() for k in chunks], "binary")],
-                ["id", "n", "f1", "f2", "chunk", "counts"])
+                *[pa.nulls(n, "int64")] * (len(names) - 2), pa.array(chunks, "int32"),
+                pa.array([counts[k * CHUNK:(k + 1) * CHUNK].tobytes() for k in chunks], "binary")], names)
     return run
 
 
@@ -179,6 +189,12 @@ def _reach(one: str, other: str) -> Column:
         .otherwise(F.greatest(f"reach{one}", f"reach{other}"))
 
 
+def _parity_reach(one: str, other: str) -> Column:
+    """The same bound from parities: common n-grams cancel out, so each that differs is an n-gram one set lacks."""
+    lacking = sum(F.bit_count(F.col(f"{p}{one}").bitwiseXOR(F.col(f"{p}{other}"))) for p in PARITIES)
+    return (F.col(f"n{one}") + F.col(f"n{other}") - lacking) / 2
+
+
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
                    words: int = 5, percent: int = 80) -> DataFrame:
     """Set size and component of every document: the id, ``n_shingles``, ``component_id``.
@@ -194,10 +210,11 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     path = scratch_path(spark, "shingle-sets")
-    texts.mapInArrow(_describe(words), "id long, n long, f1 long, f2 long, chunk int, counts binary").write.parquet(path)
+    texts.mapInArrow(_describe(words), DESCRIPTION).write.parquet(path)
     described = spark.read.parquet(path)
-    sets = described.where("chunk is null").select("id", "n", "f1", "f2")
-    classes = sets.where("n > 0 and id is not null").groupBy("n", "f1", "f2").agg(F.min("id").alias("node"))
+    sets = described.where("chunk is null").drop("chunk", "counts")
+    classes = sets.where("n > 0 and id is not null").groupBy("n", "f1", "f2").agg(
+        F.min("id").alias("node"), *[F.min(p).alias(p) for p in PARITIES])
 
     rank = spark.sparkContext.broadcast(frequency_classes(described))
     grams = texts.where("id is not null").mapInArrow(_prefixes(words, percent, rank), "id long, f1 long, grams array<long>, stop long")
@@ -210,12 +227,6 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     entries.repartition("gram").sortWithinPartitions("gram", "band", "node") \
         .mapInArrow(_lists, "gram long, band long, node long, n long, at long, stop long, first long").write.parquet(lists_path)
     lists = spark.read.parquet(lists_path)
-    # Of two sets, the one whose start stops first in the common order shares only n-grams of the lists from its
-    # start with the other. So its n-grams that no list holds bound the overlap; _reach() applies that.
-    started = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    lists = lists.join(lists.groupBy("node").agg(F.count("*").alias("shared")), "node") \
-        .withColumn("reach", F.col("n") - started + F.col("shared")).drop("shared")
-    bounds = lists.select("node", "n", "stop", "reach").distinct()
 
     def written(frame: DataFrame, name: str) -> DataFrame:
         # A table of known size lets the planner choose the join that suits it.
@@ -223,13 +234,21 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
+    # Of two sets, the one whose start stops first in the common order shares only n-grams of the lists from its
+    # start with the other. So its n-grams that no list holds bound the overlap; _reach() applies that.
+    started = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    bounds = written(
+        lists.groupBy("node", "n", "stop").agg(F.count("*").alias("shared"))
+        .join(classes.select("node", "n", *PARITIES), ["node", "n"])
+        .select("node", "n", "stop", (F.col("n") - started + F.col("shared")).alias("reach"), *PARITIES), "set-bounds")
+
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar. Texts are fetched for those only that the bounds leave possible."""
         for side in ("a", "b"):
             pairs = pairs.join(bounds.select(*[F.col(c).alias(f"{c}_{side}") for c in bounds.columns])
                                .withColumnRenamed(f"node_{side}", side), side)
         possible = written(pairs.where(
-            _reach("_a", "_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+            F.least(_reach("_a", "_b"), _parity_reach("_a", "_b")) * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
             .select("a", "b"), "possible-pairs")
         wanted = written(possible.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted-ids")
         known = written(texts.join(wanted, "id", "left_semi"), "wanted-texts")
@@ -241,10 +260,10 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     tried = lists.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     groups = connected_components(verified(tried))
-    return _finish(sets, classes, lists, groups, verified, percent, id_col)
+    return _finish(sets, classes, lists, bounds, groups, verified, percent, id_col)
 
 
-def _finish(sets, classes, lists, groups, verified, percent, id_col):
+def _finish(sets, classes, lists, bounds, groups, verified, percent, id_col):
     """Compare what the first answers left open, and name every document's component."""
     spark = sets.sparkSession
     path = scratch_path(spark, "open-lists")
@@ -253,14 +272,18 @@ def _finish(sets, classes, lists, groups, verified, percent, id_col):
     grouped.write.parquet(path)
     grouped = spark.read.parquet(path)
     several = grouped.groupBy("gram").agg((F.min("component") < F.max("component")).alias("open")).where("open")
-    left = grouped.join(several.select("gram"), "gram", "left_semi")
+    left = grouped.join(several.select("gram"), "gram", "left_semi") \
+        .join(bounds.drop(*PARITIES), ["node", "n", "stop"]) \
+        .withColumn("before", F.lag("gram").over(Window.partitionBy("node", "n", "stop").orderBy("at", "gram")))
     near = left.select("gram", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"), *[
-        F.col(c).alias(f"{c}_b") for c in ("node", "n", "at", "stop", "reach", "component", "band")])
+        F.col(c).alias(f"{c}_b") for c in ("node", "n", "at", "stop", "reach", "component", "band", "before")])
     n, m = F.col("n"), F.col("n_b")
     # Both sets' n-grams from this one on, and those that others have, must be enough for the overlap asked for.
     ahead = F.least(n - F.col("at"), m - F.col("at_b"), _reach("", "_b"))
     pairs = left.join(near, ["gram", "band"]).where(
         (F.col("component") != F.col("component_b")) & ((F.col("band_b") > F.col("band")) | (F.col("node") < F.col("node_b")))
+        # Sets that share the n-gram before this one too have met in its list.
+        & F.coalesce(F.col("before") != F.col("before_b"), F.lit(True))
         & (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (ahead * (100 + percent) >= (n + m) * percent)) \
         .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
     # Each group found so far is one star, which keeps its links few and shallow.
