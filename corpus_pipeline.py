@@ -31,8 +31,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents drawn for a mixture with evened-out sources, languages and topics."""
-    return mix_documents(docs).where("copies > 0").select(*docs.columns)
+    """Draw a mixture with evened-out sources, languages and topics.
+
+    A document stands in it as often as it was drawn: rare kinds several times, common ones once or not at all.
+    """
+    times = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    return mix_documents(docs).select(*docs.columns, times.alias("_drawn")).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
