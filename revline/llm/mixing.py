@@ -10,7 +10,7 @@ DIMENSIONS = ("source", "lang", "topic")
 
 
 def topic_of(text: Column) -> Column:
-    """A coarse topic by form: legal (licence terms), tabular, promotional (exclamations), brief or prose."""
+    """A coarse topic by form: empty, tabular, promotional (exclamations), brief, long or prose."""
     size = F.greatest(F.length(text), F.lit(1))
     marks = lambda mark: (size - F.length(F.replace(text, F.lit(mark), F.lit("")))) / size
     return F.when(F.coalesce(F.length(text), F.lit(0)) == 0, "empty") \
