@@ -87,15 +87,15 @@ class PartTable:
         edges = np.flatnonzero(new)
         starts, ends = edges[:-1], edges[1:]
         parts, first, which = np.unique(self.hash(data, starts, ends), return_index=True, return_inverse=True)
-        missing = ~np.isin(parts, self.known, assume_unique=True)
+        at = np.searchsorted(self.known, parts)
+        missing = np.append(self.known, np.uint64(0))[at] != parts
+        missing |= at == len(self.known)
         if missing.any():
             rows = [self.describe(whole[a:b]) for a, b in zip(starts[first[missing]].tolist(), ends[first[missing]].tolist())]
             for column, values in zip(self.columns, zip(*rows)):
                 column.add(values)
-            known = np.concatenate([self.known, parts[missing]])
-            row = np.concatenate([self.row, len(self.row) + np.arange(len(rows))])
-            order = known.argsort()
-            self.known, self.row = known[order], row[order]
+            self.row = np.insert(self.row, at[missing], len(self.row) + np.arange(len(rows)))
+            self.known = np.insert(self.known, at[missing], parts[missing])
         rows = self.row[np.searchsorted(self.known, parts)][which]
         at = np.searchsorted(starts, borders)
         out = []
@@ -105,8 +105,8 @@ class PartTable:
         return out
 
 
-def in_slices(texts: list[bytes], size: int = 4 << 20):
-    """Consecutive texts, about ``size`` bytes at a time."""
+def in_slices(texts: list[bytes], size: int = 1 << 20):
+    """Consecutive texts, about ``size`` bytes at a time: the tables need about 50 bytes for each byte of a slice."""
     held, total = [], 0
     for text in texts:
         held.append(text)
