@@ -46,8 +46,9 @@ def build_directory(sizes: DataFrame, limit: int) -> tuple[DataFrame, int]:
     fits = steps.groupBy("depth", "node").agg(F.sum("bytes").alias("held")).where(F.col("held") <= limit)
     chosen = steps.join(fits, ["depth", "node"]).groupBy("entry").agg(F.min("depth").alias("depth"))
     depth = F.coalesce(F.col("depth"), F.lit(bits))
-    code = F.when(depth == 0, "all").otherwise(
-        F.expr(f"lpad(bin(shiftright(entry, {bits} - coalesce(depth, {bits}))), coalesce(depth, {bits}), '0')"))
+    # The letter keeps names apart when folders are read back: as numbers, 010 and 0010 would be one shard.
+    code = F.when(depth == 0, "all").otherwise(F.concat(F.lit("b"), F.expr(
+        f"lpad(bin(shiftright(entry, {bits} - coalesce(depth, {bits}))), coalesce(depth, {bits}), '0')")))
     return counted.join(chosen, "entry", "left").select("entry", code.alias("shard"), F.isnull("depth").alias("full")), bits
 
 

@@ -179,6 +179,14 @@ def test_shards_fit_their_limit(spark, docs, rows, tmp_path):
     assert sum(r[1] for r in held) == 905 and max(r[1] for r in held) <= 50
 
 
+def test_shards_of_different_depths_stay_apart(spark, tmp_path):
+    made = spark.createDataFrame([(i, "x" * (i % 97)) for i in range(500)], "doc_id long, text string")
+    got = sharding.write_shards(made, f"{tmp_path}/shards", limit=1000).toPandas()
+    folders = {p.name.removeprefix("shard=") for p in tmp_path.glob("shards/shard=*")}
+    assert len({len(name) for name in folders}) > 1 and set(got.shard) == folders
+    assert got.groupby("shard").shard_bytes.sum().max() <= 1000 and len(got) == 500
+
+
 def test_mixture_meets_its_targets(spark, docs, rows):
     got = mixing.mix_documents(docs).collect()
     assert len(got) == len(rows) and all(abs(r.copies - r.expected) < 1 for r in got)
