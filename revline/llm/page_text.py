@@ -85,36 +85,45 @@ def _purpose(attributes: str) -> tuple[str, bool]:
 
 
 def main_text(html: str | None, template: frozenset[str] | set[str] = frozenset()) -> str:
-    """Text of the page's article, or of its body without one; ``template`` lists the site's branches to leave out."""
-    found = [(inside, text) for branch, inside, text in blocks(html or "")
-             if not any(branch == t or branch.startswith(t + "/") for t in template)]
-    chosen = [text for inside, text in found if inside] or [text for _, text in found]
+    """Text of the page's article, or of its body without one; ``template`` lists the site's branches to leave out.
+
+    An article that would lose more than half of its text is kept whole: that much is not template but its body.
+    """
+    found = list(blocks(html or ""))
+    article = [text for _, inside, text in found if inside]
+    chosen = [text for branch, inside, text in found if inside == bool(article)
+              and not any(branch == t or branch.startswith(t + "/") for t in template)]
+    if 2 * sum(map(len, chosen)) < sum(map(len, article)):
+        chosen = article
     return "\n".join(chosen)
 
 
 def site_templates(pages: DataFrame, *, least_pages: int = 20, importance: float = 0.2) -> DataFrame:
     """Branches of low importance for each host: columns ``host`` and ``template`` (array of branches).
 
-    ``pages`` has ``host`` and ``html``. Copies of one page count once, so a page that is
-    repeated does not make its article a template. A branch needs ``least_pages`` different
+    ``pages`` has ``host`` and ``html``. Pages with the same text count once, and within the
+    article those with the same article, whatever stands around it. So an article that is
+    repeated does not make its own parts a template. A branch needs ``least_pages`` different
     pages before its entropy, on a scale where 1 means that all pages differ, is judged. The
     article itself and the page's body are never template. Hosts are summed up in parts before
     they are brought together, so a very large site is no burden for one task.
     """
     ship_package(pages.sparkSession)
 
-    @F.pandas_udf("array<struct<branch: string, text: string>>")
+    @F.pandas_udf("array<struct<branch: string, page: long, text: long>>")
     def branches(html: pd.Series) -> pd.Series:
         def of(page):
-            texts: dict[str, list[str]] = {}
-            for branch, _, text in blocks(page or ""):
+            found = list(blocks(page or ""))
+            # What tells pages apart: all text for branches outside the article, the article's for those inside.
+            pages = [hash_text("\n".join(t for _, i, t in found if i or not inside)) for inside in (False, True)]
+            texts: dict[tuple[str, bool], list[str]] = {}
+            for branch, inside, text in found:
                 if branch.rpartition("/")[2].split(".")[0] not in ("", "body", "article", "main"):
-                    texts.setdefault(branch, []).append(text)
-            return [{"branch": b, "text": str(hash_text("\n".join(t)))} for b, t in texts.items()]
+                    texts.setdefault((branch, inside), []).append(text)
+            return [{"branch": b, "page": pages[i], "text": hash_text("\n".join(t))} for (b, i), t in texts.items()]
         return html.map(of, na_action=None)
 
-    rows = pages.select("host", F.xxhash64("html").alias("page"), F.explode(branches("html")).alias("b")) \
-        .select("host", "page", "b.branch", "b.text").distinct()
+    rows = pages.select("host", F.explode(branches("html")).alias("b")).select("host", "b.*").distinct()
     same = rows.groupBy("host", "branch", "text").agg(F.count("*").alias("n"))
     judged = same.groupBy("host", "branch").agg(
         F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("repeats"))
@@ -126,7 +135,7 @@ def site_templates(pages: DataFrame, *, least_pages: int = 20, importance: float
 def hash_text(text: str) -> int:
     """A stable 64-bit number for a text; the same on every worker."""
     from hashlib import blake2b
-    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little")
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -224,6 +224,19 @@ def test_repeated_page_keeps_its_article(spark):
     assert {r.text for r in got} == {"One\nTold again and again"}
 
 
+def test_copies_under_other_menus_leave_articles_whole(spark):
+    article = "<article><h1>%s, a long headline</h1><section>Body of %s</section><div>By our staff</div></article>"
+    counted = "<article><p>Read %s times</p><section>The same long body on every page</section></article>"
+    made = [("u://copies", f"<ul><li>Offer {i}</li></ul>" + article % ("One", "one")) for i in range(60)]
+    made += [("u://copies", article % ("Two", "two"))]
+    made += [("u://many", article % (i, i)) for i in range(30)] + [("u://counted", counted % i) for i in range(30)]
+    got = page_text.extract_text(spark.createDataFrame(made, "url string, html string")).collect()
+    texts = {url: {r.text for r in got if r.url == url} for url, _ in made}
+    assert texts["u://copies"] == {f"{a}, a long headline\nBody of {b}\nBy our staff" for a, b in (("One", "one"), ("Two", "two"))}
+    assert texts["u://many"] == {f"{i}, a long headline\nBody of {i}" for i in range(30)}
+    assert texts["u://counted"] == {f"Read {i} times\nThe same long body on every page" for i in range(30)}
+
+
 @pytest.mark.parametrize("job", [
     jaccard_join.link_documents, license_scan.scan_licenses, sharding.assign_shards, mixing.mix_documents,
     lambda d: piece_codec.encode_pieces(d, piece_codec.read_model()),
