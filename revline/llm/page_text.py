@@ -1,8 +1,9 @@
 """Extract the main text of web pages with one style tree per site.
 
 The pages of a host are merged into one tree of page branches. A branch's importance is
-the entropy of what different pages hold there: branches that say the same on every page
-are template, branches that differ are content. Each page then loses its branches of
+the entropy of what different pages hold there, of its text or of its layout, whichever is
+higher: branches that say the same in the same layout on every page are template, branches
+that differ are content. Each page then loses its branches of
 low importance, besides those whose element or class names their purpose (menus,
 adverts, comments and the like).
 """
@@ -84,33 +85,54 @@ def _purpose(attributes: str) -> tuple[str, bool]:
     return "".join(f".{v}" for k, v in found if k == "class"), any(PURPOSE.search(v) for _, v in found)
 
 
-def main_text(html: str | None, template: frozenset[str] | set[str] = frozenset()) -> str:
-    """Text of the page's article, or of its body without one; ``template`` lists the site's branches to leave out.
-
-    An article that would lose more than half of its text is kept whole: that much is not template but its body.
+def layouts(found: list[tuple[str, bool, str]]) -> dict[str, list[str]]:
+    """For every branch of a page's blocks, its texts (as empty names) and inner branches in their order."""
+    held: dict[str, list[str]] = {}
+    last = ""
+    for branch, _, _ in found:
+        held.setdefault(branch, []).append("")
+        inner = branch
+        while inner and not f"{last}/".startswith(f"{inner}/"):
+            outer, _, name = inner.rpartition("/")
+            held.setdefault(outer, []).append(name)
+            inner = outer
+        last = branch
+    return held
+
+
+def main_text(html: str | None, template: frozenset[str] | set[str] = frozenset(),
+              likely: frozenset[str] | set[str] = frozenset()) -> str:
+    """Text of the page's article, or of its body without one, without the site's ``template`` branches.
+
+    ``likely`` lists branches that few pages show to be template; an article never loses these.
+    They, and any template within an article, stay if more than half of the text would go with
+    them: that much is not template but what near copies of a page have in common.
     """
     found = list(blocks(html or ""))
-    article = [text for _, inside, text in found if inside]
-    chosen = [text for branch, inside, text in found if inside == bool(article)
-              and not any(branch == t or branch.startswith(t + "/") for t in template)]
-    if 2 * sum(map(len, chosen)) < sum(map(len, article)):
-        chosen = article
-    return "\n".join(chosen)
+    article = any(inside for _, inside, _ in found)
+    chosen = [(branch, text) for branch, inside, text in found if inside == article]
+    for branches, sure in ((template, not article), (() if article else likely, False)):
+        rest = [(branch, text) for branch, text in chosen if branch not in branches]
+        if sure or 2 * sum(len(t) for _, t in rest) >= sum(len(t) for _, t in chosen):
+            chosen = rest
+    return "\n".join(text for _, text in chosen)
 
 
 def site_templates(pages: DataFrame, *, least_pages: int = 20, importance: float = 0.2) -> DataFrame:
-    """Branches of low importance for each host: columns ``host`` and ``template`` (array of branches).
+    """Branches of low importance for each host: columns ``host``, ``template`` and ``likely`` (arrays of branches).
 
     ``pages`` has ``host`` and ``html``. Pages with the same text count once, and within the
     article those with the same article, whatever stands around it. So an article that is
-    repeated does not make its own parts a template. A branch needs ``least_pages`` different
-    pages before its entropy, on a scale where 1 means that all pages differ, is judged. The
-    article itself and the page's body are never template. Hosts are summed up in parts before
-    they are brought together, so a very large site is no burden for one task.
+    repeated does not make its own parts a template. Importance is on a scale where 1 means
+    that all pages differ. Branches on fewer than ``least_pages`` different pages, but on two at
+    least, are only ``likely`` template. A branch is judged without those inside it, which have
+    their own importance. The article itself and the page's body are never template. Hosts are
+    summed up in parts before they are brought together, so a very large site is no burden for
+    one task.
     """
     ship_package(pages.sparkSession)
 
-    @F.pandas_udf("array<struct<branch: string, page: long, text: long>>")
+    @F.pandas_udf("array<struct<branch: string, kind: string, page: long, value: long>>")
     def branches(html: pd.Series) -> pd.Series:
         def of(page):
             found = list(blocks(page or ""))
@@ -120,16 +142,21 @@ def site_templates(pages: DataFrame, *, least_pages: int = 20, importance: float
             for branch, inside, text in found:
                 if branch.rpartition("/")[2].split(".")[0] not in ("", "body", "article", "main"):
                     texts.setdefault((branch, inside), []).append(text)
-            return [{"branch": b, "page": pages[i], "text": hash_text("\n".join(t))} for (b, i), t in texts.items()]
+            order = layouts(found) if texts else {}
+            return [{"branch": b, "kind": kind, "page": pages[i], "value": hash_text("\n".join(value))}
+                    for (b, i), t in texts.items() for kind, value in (("text", t), ("layout", order[b]))]
         return html.map(of, na_action=None)
 
     rows = pages.select("host", F.explode(branches("html")).alias("b")).select("host", "b.*").distinct()
-    same = rows.groupBy("host", "branch", "text").agg(F.count("*").alias("n"))
-    judged = same.groupBy("host", "branch").agg(
-        F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("repeats"))
-    spread = 1 - F.col("repeats") / (F.col("all") * F.log("all"))
-    return judged.where((F.col("all") >= least_pages) & (spread < importance)) \
-        .groupBy("host").agg(F.collect_set("branch").alias("template"))
+    same = rows.groupBy("host", "branch", "kind", "value").agg(F.count("*").alias("n"))
+    spread = same.groupBy("host", "branch", "kind").agg(
+        F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("repeats")) \
+        .withColumn("spread", 1 - F.coalesce(F.try_divide("repeats", F.col("all") * F.log("all")), F.lit(0.0)))
+    judged = spread.groupBy("host", "branch").agg(F.max("all").alias("all"), F.max("spread").alias("spread"))
+    many = F.col("all") >= least_pages
+    return judged.where(F.col("spread") < importance).groupBy("host").agg(
+        F.collect_set(F.when(many, F.col("branch"))).alias("template"),
+        F.collect_set(F.when(~many, F.col("branch"))).alias("likely"))
 
 
 def hash_text(text: str) -> int:
@@ -149,14 +176,15 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     path = scratch_path(spark, "site-templates")
     # Written first, so that its size is known when the join with the pages is planned.
     site_templates(pages.select(host.alias("host"), F.col(html_col).alias("html"))).write.parquet(path)
-    known = spark.read.parquet(path).withColumnsRenamed({"host": "_host", "template": "_template"})
+    known = spark.read.parquet(path).withColumnsRenamed({"host": "_host", "template": "_template", "likely": "_likely"})
 
     @F.pandas_udf("string")
-    def text(html: pd.Series, template: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, set(() if t is None else t)) for h, t in zip(html, template)], dtype=object)
+    def text(html: pd.Series, template: pd.Series, likely: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, *(set(() if b is None else b) for b in known))
+                          for h, *known in zip(html, template, likely)], dtype=object)
 
     return pages.withColumn("_host", host).join(known, "_host", "left") \
-        .withColumn("text", text(html_col, "_template")).drop("_host", "_template")
+        .withColumn("text", text(html_col, "_template", "_likely")).drop("_host", "_template", "_likely")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -237,6 +237,20 @@ def test_copies_under_other_menus_leave_articles_whole(spark):
     assert texts["u://counted"] == {f"Read {i} times\nThe same long body on every page" for i in range(30)}
 
 
+def test_template_by_layout_and_on_small_sites(spark):
+    box = "<div class=box>Same on all pages</div><div class=text>Page %s tells its own story</div>"
+    copied = "<ul><li>Offer %s</li></ul><div class=text>What two copies have in common</div>"
+    recipe = "<div class=recipe>Ingredients%s</div><div class=box>Same</div>"
+    parts = ["<ul><li>Salt {0}</ul>", "<table><tr><td>Salt {0}</table>", "<ol><li>Salt {0}</ol>", "<dl><dt>Salt {0}</dl>"]
+    made = [("u://small", box % i) for i in range(3)] + [("u://copied", copied % i) for i in range(2)]
+    made += [("u://recipes", recipe % parts[i % 4].format(i)) for i in range(40)]
+    got = page_text.extract_text(spark.createDataFrame(made, "url string, html string")).collect()
+    texts = {url: {r.text for r in got if r.url == url} for url, _ in made}
+    assert texts["u://small"] == {f"Page {i} tells its own story" for i in range(3)}
+    assert texts["u://copied"] == {f"Offer {i}\nWhat two copies have in common" for i in range(2)}
+    assert texts["u://recipes"] == {f"Ingredients\nSalt {i}" for i in range(40)}
+
+
 @pytest.mark.parametrize("job", [
     jaccard_join.link_documents, license_scan.scan_licenses, sharding.assign_shards, mixing.mix_documents,
     lambda d: piece_codec.encode_pieces(d, piece_codec.read_model()),
