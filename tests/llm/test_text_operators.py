@@ -201,6 +201,22 @@ def test_mixture_meets_its_targets(spark, docs, rows):
         assert np.allclose(sums.mass / sums.mass.sum(), target / target.sum(), atol=1e-4)
 
 
+def test_mixture_takes_given_shares(spark):
+    made = [(i, "a few words", "en" if i % 4 else None, "abc"[i % 3]) for i in range(240)] + [(240, "", "en", "c")]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string, source string")
+    got = mixing.mix_documents(docs, targets={"source": {"a": 0.7, "c": 0}, "lang": {None: 0.4}}).toPandas()
+    mass = got.weight * (got.text != "") / 240
+    assert np.allclose(mass.groupby(got.source).sum(), [0.7, 0.3, 0], atol=0.01)
+    assert abs(mass[got.lang.isna()].sum() - 0.4) < 0.01 and got[got.source == "c"].copies.sum() == 0
+    for wrong in ({"source": {"d": 0.1}}, {"lang": {"en": 0.5, None: 0.4}}, {"lang": {"en": 1.1}}, {"size": {}}):
+        with pytest.raises(ValueError):
+            mixing.mix_documents(docs, targets=wrong)
+    cells = spark.createDataFrame([("a", "en", "p", 10.0), ("b", "fr", "p", 10.0)],
+                                  "source string, lang string, topic string, tokens double")
+    with pytest.warns(UserWarning, match="not met"):
+        mixing.fit_weights(cells, max_passes=3, targets={"source": {"a": 0.9}, "lang": {"en": 0.2}})
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href="/">Home</a></nav><header>Site</header>
 <div class="box">Same on all pages</div>%s<script>var a = "</p>";</script><div id="comments"><p>A reader's view</p></div>
 <footer>&copy; Site</footer></body></html>"""
