@@ -1,11 +1,11 @@
 """Find phrases whose words stand together far more often than chance would have it.
 
-Words are counted first. A phrase can't be more frequent than its rarest word, so texts are then cut at
-rare words, and what remains gives one suffix of up to ``most_words`` words for each place
-where a phrase can begin. Equal suffixes of one block of text are counted together and then routed by their leading
-words: each task gets one range of the sorted suffixes. There a multikey quicksort parts them three ways, word
-by word; the part that equals the pivot holds all places of one phrase, so its size is the phrase's
-count, and parts below the least count are given up at once.
+A phrase is never more frequent than the words and pairs of words in it. So words are counted first, then pairs
+of frequent words, and texts are cut wherever a pair is rare. What remains gives one suffix of up to ``most_words``
+words for each place where a phrase can begin. Equal suffixes of one block of text are counted together and then
+routed by their leading words: each task gets one range of the sorted suffixes. There a multikey quicksort
+parts them three ways, word by word; the part that equals the pivot holds all places of one phrase, so its size
+is the phrase's count, and parts below the least count are given up at once.
 
 Ranges hold about equally many suffixes whatever their words, so a very frequent word spreads over several.
 Phrases at a range's borders may go on in the next one; their shares are added up in the end.
@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revline.llm.rolling import mix
 from revline.session import scratch_path, ship_package
 
 BREAK = b"."  # stands for every mark that ends a piece of text
@@ -70,17 +71,10 @@ def words_of(group: str, text: bytes) -> pa.RecordBatch:
                                       ["grp", "phrase", "f"])
 
 
-def _mark(group: str, word: bytes) -> int:
-    return zlib.crc32(word, zlib.crc32(group.encode() + b"\t")) % FILTER_BITS
-
-
-def frequent_filter(words: DataFrame) -> bytes:
-    """A bitmap of fixed size (8 MB) in which every word of the table has its bit set.
-
-    Other words may share a bit; they only cost time.
-    """
-    bit = F.crc32(F.concat_ws(JOINT, "grp", "phrase").cast("binary")) % FILTER_BITS
-    parts = words.select(bit.alias("bit")).groupBy(F.expr("bit div 32768").alias("part")).agg(
+def bitmap(bits: DataFrame) -> bytes:
+    """A bitmap of fixed size (8 MB) in which every number of the column ``bit``, taken modulo its length, is set."""
+    bit = F.expr(f"pmod(bit, {FILTER_BITS})")
+    parts = bits.select(bit.alias("bit")).groupBy(F.expr("bit div 32768").alias("part")).agg(
         F.bitmap_construct_agg(F.expr("bit % 32768")).alias("bits")).collect()
     whole = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in parts:
@@ -88,28 +82,51 @@ def frequent_filter(words: DataFrame) -> bytes:
     return whole.tobytes()
 
 
-def suffixes_of(group: str, text: bytes, known: np.ndarray, most_words: int) -> pa.RecordBatch | None:
-    """Different suffixes of two and more frequent words with their counts in this text."""
-    words, numbers = numbered_words(text)
-    if not len(words):
-        return None
-    marks = np.array([_mark(group, w) for w in words.to_pylist()])
-    frequent = np.append(known[marks >> 3] >> (marks & 7).astype(np.uint8) & 1 == 1, False)
-    numbers = np.where(frequent[numbers], numbers, -1)
-    places = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0))
+def _is_set(known: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    bits = bits.astype("int64") % FILTER_BITS
+    return known[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
+
+
+def frequent_pairs(group: str, text: bytes, words: np.ndarray, pairs: np.ndarray | None = None) -> tuple:
+    """(different words, word numbers, places, codes): places where two frequent words follow each other.
+
+    ``words`` and ``pairs`` are bitmaps of the frequent ones. Others can share a bit; they only cost time.
+    """
+    names, numbers = numbered_words(text)
+    start = zlib.crc32(f"{group}{JOINT}".encode())
+    marks = np.array([zlib.crc32(w, start) for w in names.to_pylist()] + [0], "uint64")
+    frequent = _is_set(words, marks)
+    frequent[-1] = False
+    places = np.flatnonzero(frequent[numbers[:-1]] & frequent[numbers[1:]])
+    codes = mix(marks[numbers[places]] << np.uint64(32) | marks[numbers[places + 1]]) >> np.uint64(32)
+    if pairs is not None:
+        kept = _is_set(pairs, codes)
+        places, codes = places[kept], codes[kept]
+    return names, numbers, places, codes
+
+
+def pairs_of(group: str, text: bytes, words: np.ndarray) -> pa.RecordBatch:
+    """Codes of the pairs of frequent words with their counts in this text."""
+    codes, counts = np.unique(frequent_pairs(group, text, words)[3], return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(codes.astype("uint32").view("int32")), pa.array(counts.astype("int32"))], ["bit", "f"])
+
+
+def suffixes_of(group: str, text: bytes, words: np.ndarray, pairs: np.ndarray, most_words: int) -> pa.RecordBatch:
+    """Different suffixes made of frequent pairs with their counts in this text."""
+    names, numbers, places, _ = frequent_pairs(group, text, words, pairs)
+    follows = np.zeros(len(numbers) + most_words, bool)
+    follows[places] = True
     numbers = np.concatenate([numbers, np.full(most_words, -1)])
-    columns, open_ = [], np.ones(len(places), bool)
-    for k in range(most_words):
-        here = numbers[places + k]
-        open_ = open_ & (here >= 0)
-        columns.append(pa.array(np.where(open_, here, -1).astype("int32")))
-    names = [f"w{k}" for k in range(most_words)]
-    found = pa.table(columns, names).group_by(names, use_threads=False).aggregate([([], "count_all")])
-    parts = [words.take(pc.if_else(pc.less(found[name], 0), None, found[name])) for name in names]
+    columns, open_ = [numbers[places]], np.ones(len(places), bool)
+    for k in range(1, most_words):
+        open_ = open_ & follows[places + k - 1]
+        columns.append(np.where(open_, numbers[places + k], -1))
+    keys = [f"w{k}" for k in range(most_words)]
+    found = pa.table([pa.array(c.astype("int32")) for c in columns], keys).group_by(keys, use_threads=False) \
+        .aggregate([([], "count_all")]).combine_chunks()
+    parts = [names.take(pc.if_else(pc.less(found[key], 0), None, found[key]).combine_chunks()) for key in keys]
     joined = pc.binary_join_element_wise(*parts, JOINT.encode(), null_handling="skip")
-    if isinstance(joined, pa.ChunkedArray):
-        joined = joined.combine_chunks()
-    return pa.RecordBatch.from_arrays([pa.array([group] * len(joined)), joined, found["count_all"].combine_chunks()],
+    return pa.RecordBatch.from_arrays([pa.array([group] * len(joined), pa.string()), joined, found["count_all"].combine_chunks()],
                                       ["grp", "suffix", "f"])
 
 
@@ -190,13 +207,19 @@ def phrase_counts(texts: DataFrame, *, most_words: int = 5, least: int = 100, ra
     words = spark.read.parquet(f"{store}/words")
     totals = words.groupBy("grp").agg(F.sum("f").alias("n"))
     words = words.where("phrase is not null")
-    known = spark.sparkContext.broadcast(frequent_filter(words))
+    word_bits = spark.sparkContext.broadcast(bitmap(
+        words.select(F.crc32(F.concat_ws(JOINT, "grp", "phrase").cast("binary")).alias("bit"))))
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.frombuffer(word_bits.value, np.uint8)
+        return (pairs_of(*block, known) for block in text_blocks(batches, block_bytes))
+
+    pairs = texts.mapInArrow(count_pairs, "bit int, f int").groupBy("bit").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+    pair_bits = spark.sparkContext.broadcast(bitmap(pairs))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(known.value, np.uint8)
-        for group, text in text_blocks(batches, block_bytes):
-            if (found := suffixes_of(group, text, bits, most_words)) is not None:
-                yield found
+        known = [np.frombuffer(bits.value, np.uint8) for bits in (word_bits, pair_bits)]
+        return (suffixes_of(*block, *known, most_words) for block in text_blocks(batches, block_bytes))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
