@@ -2,9 +2,11 @@
 
     python -m revline kpi_summary /data/revenue /out/kpi_summary \\
         --checkpoint-dir /shared/revline-work [--format parquet|csv] [--master local[8]]
+    python -m revline publish_dashboard /data/revenue /out/panels \\
+        --set target=/dashboards/revenue --set months=12 --set yearly=off --set pct=5
 
-Jobs are the functions of ``revline.plans.folder_jobs``, ``forecast_jobs``,
-``dashboards`` and ``stream_jobs`` that take (spark, folder).
+Jobs are the functions of the modules below that take (spark, folder); ``--set`` gives any other
+parameter of theirs.
 """
 
 from __future__ import annotations
@@ -13,12 +15,13 @@ import argparse
 import inspect
 import sys
 
-from revline.plans import dashboards, folder_jobs, forecast_jobs, stream_jobs
+from revline.plans import (company, dashboards, folder_jobs, forecast_jobs, model_upkeep, plan_tracking, publish,
+                           stream_jobs)
 from revline.session import build_session
 
-_MODULES = (folder_jobs, forecast_jobs, dashboards, stream_jobs)
+_MODULES = (folder_jobs, forecast_jobs, dashboards, plan_tracking, company, model_upkeep, publish, stream_jobs)
 _HELPERS = {"raw_daily", "clean_series", "plan", "txns", "fitted_models", "rescore",
-            "holdout_scores", "model_scenario", "forecast_requests"}
+            "holdout_scores", "model_scenario", "forecast_requests", "all_actuals"}
 
 
 def available_jobs() -> dict:
@@ -35,6 +38,18 @@ def available_jobs() -> dict:
     return jobs
 
 
+def job_settings(job, given: list[str]) -> dict:
+    """``name=value`` texts as keyword arguments of ``job``, each of the type of its default."""
+    known = {p.name: p.default for p in list(inspect.signature(job).parameters.values())[2:]}
+    settings = {}
+    for text in given:
+        name, _, value = text.partition("=")
+        if name not in known:
+            raise ValueError(f"{job.__name__} has no setting {name!r}; it has {', '.join(known) or 'none'}")
+        settings[name] = type(known[name])(value) if isinstance(known[name], (int, float)) else value
+    return settings
+
+
 def main(argv: list[str] | None = None) -> int:
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="python -m revline", description=__doc__.splitlines()[0])
@@ -46,11 +61,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None)
     parser.add_argument("--checkpoint-dir", default=None,
                         help="shared folder for intermediate tables, if the session has none")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="settings",
+                        help="a parameter of the job, such as months=12; may be repeated")
     args = parser.parse_args(argv)
+    try:
+        settings = job_settings(jobs[args.job], args.settings)
+    except ValueError as wrong:
+        parser.error(str(wrong))
     spark = build_session(args.master)
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    result = jobs[args.job](spark, args.folder)
+    result = jobs[args.job](spark, args.folder, **settings)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", True).csv(args.output)

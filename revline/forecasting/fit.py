@@ -140,16 +140,20 @@ def fit_models(series: DataFrame, config: ModelConfig = DASHBOARD, keys=("accoun
 
 def _valueless(series: DataFrame, valued: DataFrame, keys, schema: T.StructType) -> DataFrame:
     """``too_short`` rows for series that have days but no value at all."""
-    empty = F.array().cast(T.ArrayType(T.DoubleType()))
     present = valued.select(*keys).distinct()
     missing = join_keys(series.select(*keys).distinct(), present.withColumn("_has", F.lit(True)),
                         keys, "left").where(F.col("_has").isNull()).drop("_has")
-    return missing.select(
-        *keys, F.lit("too_short").alias("status"), F.lit(0).cast("bigint").alias("n"),
+    return short_models(missing.withColumn("n", F.lit(0)), keys).select(*schema.fieldNames())
+
+
+def short_models(series: DataFrame, keys=("account_id",)) -> DataFrame:
+    """``too_short`` model rows for ``series`` (``keys..., n``, one row each), which need no fit."""
+    empty = F.array().cast(T.ArrayType(T.DoubleType()))
+    return series.select(
+        *keys, F.lit("too_short").alias("status"), F.col("n").cast("bigint").alias("n"),
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in MODEL_FIELDS
           if f.name in ("first_ds", "last_ds", "y_scale", "k", "m", "sigma")],
-        *[empty.alias(f.name) for f in MODEL_FIELDS if isinstance(f.dataType, T.ArrayType)]
-    ).select(*schema.fieldNames())
+        *[empty.alias(f.name) for f in MODEL_FIELDS if isinstance(f.dataType, T.ArrayType)])
 
 
 def save_models(models: DataFrame, path: str) -> None:

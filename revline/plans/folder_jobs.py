@@ -44,11 +44,13 @@ def _scenario(spark, folder, pct=0.0, latest_only=False):
 
 # Sources and cleaning -------------------------------------------------------
 
-def clean_daily_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the clean series and the quarantined rows as tables; return the clean table."""
-    return daily.write_clean_series(spark, raw_daily(spark, folder),
-                                    scratch_path(spark, "clean_daily_series"),
-                                    scratch_path(spark, "quarantine_bad_dates"))
+def clean_daily_series(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the folder's loads into the clean series kept at ``table`` and return it; bad dates go to ``{table}-quarantine``.
+
+    Without ``table`` a new one is started under the checkpoint folder.
+    """
+    table = table or scratch_path(spark, "clean_daily_series")
+    return daily.update_clean_series(spark, raw_daily(spark, folder), table, f"{table}-quarantine")
 
 
 def quarantine_bad_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,11 +75,12 @@ def has_rows_gate(spark: SparkSession, folder: str) -> DataFrame:
     return tables.has_rows_frame(daily.valid_loads(raw_daily(spark, folder)))
 
 
-def current_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge deliveries into a current-transactions table keyed by txn_id; return it."""
-    path = scratch_path(spark, "current_transactions")
-    current_transactions_frame(spark, folder).write.parquet(path)
-    return spark.read.parquet(path)
+def current_transactions(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the folder's deliveries into the current transactions kept at ``table`` (one row per txn_id); return them.
+
+    Without ``table`` a new one is started under the checkpoint folder.
+    """
+    return transactions.update_transactions(spark, table or scratch_path(spark, "current_transactions"), txns(spark, folder))
 
 
 def current_transactions_frame(spark: SparkSession, folder: str) -> DataFrame:

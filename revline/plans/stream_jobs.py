@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revline.session import scratch_path
-from revline.streaming import daily_loads, transactions
+from revline.sources import daily, tables
+from revline.streaming import daily_loads, plan_alerts, transactions
 
 
 def stream_of(spark: SparkSession, folder: str, table: str, max_files: int = 1000) -> DataFrame:
@@ -60,3 +61,24 @@ def stream_unit_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def stream_clean_daily_series(spark: SparkSession, folder: str) -> DataFrame:
     """The clean daily series kept current from a stream of loads, bad dates quarantined."""
     return clean_series_from_stream(spark, folder, scratch_path(spark, "stream_clean"))
+
+
+def plan_alerts_from_stream(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Run the alert stream over ``folder``'s later loads to the end and return the alerts that stand."""
+    plan = tables.read_table(spark, folder, "plan_forecasts")
+    plan_alerts.run_alert_stream(spark, stream_of(spark, folder, "daily_revenue_updates"), plan, root).awaitTermination()
+    return plan_alerts.read_alerts(spark, root)
+
+
+def stream_plan_alerts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Days whose revenue lies outside the supplied forecast band, kept current from a stream of loads, corrections included."""
+    return plan_alerts_from_stream(spark, folder, state or scratch_path(spark, "stream_plan_alerts"))
+
+
+PLAN_ALERTS_SQL = "WITH " + daily.CLEAN_DAILY_SERIES_CTE.replace("FROM daily_revenue\n", "FROM daily_revenue_updates\n") + """,
+runs AS (
+  SELECT *, dense_rank() OVER (PARTITION BY account_id ORDER BY created_at DESC, run_id DESC) AS place
+  FROM (SELECT DISTINCT * FROM plan_forecasts))
+SELECT account_id, ds, y, yhat_lower, yhat_upper, CASE WHEN y < yhat_lower THEN 'below' ELSE 'above' END AS side
+FROM clean_daily_series JOIN runs USING (account_id, ds)
+WHERE place = 1 AND yhat_lower IS NOT NULL AND yhat_upper IS NOT NULL AND (y < yhat_lower OR y > yhat_upper)"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revline.functions import day_from_text, nan_to_null
+from revline.sources import lasting
 
 SERIES_KEY = "account_id"
 
@@ -22,6 +23,23 @@ def _with_day(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_day", day_from_text("ds"))
 
 
+def readable_loads(raw: DataFrame, keys: tuple[str, ...] = (SERIES_KEY,)) -> DataFrame:
+    """``keys..., ds date, loaded_at, y``: every row with a real day; NaN counts as null."""
+    return (_with_day(raw)
+            .where(F.col("_day").isNotNull())
+            .select(*keys, F.col("_day").alias("ds"), "loaded_at",
+                    nan_to_null("y").alias("y")))
+
+
+def latest_loads(loads: DataFrame, keys: tuple[str, ...] = (SERIES_KEY,)) -> DataFrame:
+    """One row per key and day: its latest load and that load's largest non-null value."""
+    # The struct orders by load time first, then by value with null lowest, so
+    # its maximum is the latest load's largest non-null value.
+    latest = F.max(F.struct("loaded_at", "y"))
+    return (loads.groupBy(*keys, "ds").agg(latest.alias("_latest"))
+            .select(*keys, "ds", "_latest.loaded_at", "_latest.y"))
+
+
 def clean_daily_series(raw: DataFrame, keys: tuple[str, ...] = (SERIES_KEY,)) -> DataFrame:
     """``keys..., ds date, y double``: one row per key and valid day.
 
@@ -30,23 +48,25 @@ def clean_daily_series(raw: DataFrame, keys: tuple[str, ...] = (SERIES_KEY,)) ->
     latest ``loaded_at`` win, and ``y`` is their largest non-null value (NaN
     counts as null); the day stays, with a null ``y``, when none has a value.
     """
-    valid = (_with_day(raw)
-             .where(F.col("_day").isNotNull())
-             .select(*keys, F.col("_day").alias("ds"), "loaded_at",
-                     nan_to_null("y").alias("y")))
-    # The struct orders by load time first, then by value with null lowest, so
-    # its maximum is the latest load's largest non-null value.
-    latest = F.max(F.struct("loaded_at", "y"))
     # The reduction runs with a map-side partial step, so repeated loads of one
     # day are combined before the shuffle however many there are. Its result has
     # at most one row per key and day; partitioning that by the series key alone
     # lets every later per-series aggregate, window and join reuse it without
     # another shuffle.
-    return (valid.groupBy(*keys, "ds").agg(latest.alias("_latest"))
-            .select(*keys, "ds", F.col("_latest.y").alias("y"))
+    return (latest_loads(readable_loads(raw, keys), keys)
+            .select(*keys, "ds", "y")
             .repartition(*keys))
 
 
+def merge_loads(spark: SparkSession, path: str, raw: DataFrame) -> int:
+    """Add raw loads to the clean series kept at ``path``; returns its new version (see ``sources.lasting``).
+
+    A day's value changes only when the new load is later than the one it came from, so loads may
+    arrive in any order and more than once. Only the months in which the loads have days are written.
+    """
+    return lasting.upsert(spark, path, readable_loads(raw), F.date_format("ds", "yyyy-MM"), latest_loads)
+
+
 def to_series(df: DataFrame, time_col: str, value_col: str, keys: tuple[str, ...] = (),
               sum_per_day: bool = True) -> DataFrame:
     """Project any fact table to a series ``keys..., ds date, y``.
@@ -92,17 +112,14 @@ def series_since(clean: DataFrame, since: str | None = "2020-01-01",
     return rows.withColumn("seq", F.row_number().over(order))
 
 
-def write_clean_series(spark: SparkSession, raw: DataFrame, clean_path: str,
-                       quarantine_path: str) -> DataFrame:
-    """Write the clean series and the quarantined rows as Parquet tables.
+def update_clean_series(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Merge raw loads into the clean series kept at ``clean_path`` and return it, read from there.
 
-    The clean table is written whole (a later load replaces a day's value
-    because the reduction picks the latest load), and is returned read back so
-    that later steps start from the table rather than from the raw loads.
+    Rows whose date cannot be read are added to the Parquet table at ``quarantine_path``.
     """
-    clean_daily_series(raw).write.mode("overwrite").parquet(clean_path)
-    quarantine_bad_dates(raw).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(clean_path)
+    merge_loads(spark, clean_path, raw)
+    quarantine_bad_dates(raw).write.mode("append").parquet(quarantine_path)
+    return lasting.read(spark, clean_path).drop("loaded_at")
 
 
 # DuckDB statement of the clean series, used as a common table expression by the

@@ -12,6 +12,16 @@ WIDTH_RANGE = (0.80, 0.99)
 WHAT_IF_RANGE = (-100.0, 100.0)
 
 
+def check_settings(months: int, width: float = 0.80, pct: float = 0.0, **modes: str) -> None:
+    """Stop with an error if a forecast setting is out of its range; ``modes`` are switches that must be on or off."""
+    for name, value, (low, high) in (("months", months, MONTHS_RANGE), ("width", width, WIDTH_RANGE), ("pct", pct, WHAT_IF_RANGE)):
+        if not low <= value <= high:
+            raise ValueError(f"{name} must be between {low:g} and {high:g}, not {value}")
+    for name, value in modes.items():
+        if value not in ("on", "off"):
+            raise ValueError(f"{name} must be on or off, not {value!r}")
+
+
 def normalise_mode(c: Column | str) -> Column:
     """``on``, ``off`` or ``auto`` from loosely written text; null for anything else."""
     text = F.lower(F.trim(F.col(c) if isinstance(c, str) else c))

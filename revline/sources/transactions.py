@@ -11,9 +11,11 @@ Spark's map-side partial aggregation absorbs it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revline.sources import lasting
+
 TXN_COLUMNS = ("txn_id", "account_id", "unit_id", "booked_at", "amount", "kind",
                "channel", "ingested_at", "memo")
 
@@ -45,6 +47,17 @@ def merge_deliveries(current: DataFrame, deliveries: DataFrame) -> DataFrame:
     return current_transactions(current.unionByName(deliveries.select(*cols)), tuple(cols))
 
 
+def update_transactions(spark: SparkSession, path: str, deliveries: DataFrame, block: int = 1 << 22) -> DataFrame:
+    """Merge deliveries into the current transactions kept at ``path`` and return them, read from there.
+
+    The table is cut into blocks of ``block`` consecutive ids, which must stay the same for one table. New transactions and the
+    corrections of recent ones lie in few blocks, and only those are written.
+    """
+    part = F.expr(f"cast(txn_id div {block} as string)")
+    lasting.upsert(spark, path, deliveries.select(*TXN_COLUMNS), part, current_transactions)
+    return lasting.read(spark, path)
+
+
 def daily_revenue_by(current: DataFrame, key: str) -> DataFrame:
     """``key, ds date, y decimal(28,2)``: daily sums of non-null amounts per key.
 

@@ -27,18 +27,21 @@ def _upsert(spark: SparkSession, updates: DataFrame, batch_id: int, root: str) -
     versioned.add_changes(spark, rows, root, batch_id, _latest_value)
 
 
+def latest_days(source: DataFrame) -> DataFrame:
+    """``account_id, ds, _latest``: each day's latest load and its largest value, over a stream or a table of loads."""
+    return (source.withColumn("_day", day_from_text("ds")).where(F.col("_day").isNotNull())
+            .select("account_id", F.col("_day").alias("ds"), "loaded_at", nan_to_null("y").alias("y"))
+            .groupBy("account_id", "ds")
+            .agg(F.max(F.struct("loaded_at", "y")).alias("_latest")))
+
+
 def run_clean_stream(spark: SparkSession, source: DataFrame, root: str, available_now: bool = True):
     """Start the clean-series and quarantine queries over ``source``; returns both queries."""
     versioned.use_disk_backed_state(spark)
-    parsed = source.withColumn("_day", day_from_text("ds"))
-    clean = (parsed.where(F.col("_day").isNotNull())
-             .select("account_id", F.col("_day").alias("ds"), "loaded_at", nan_to_null("y").alias("y"))
-             .groupBy("account_id", "ds")
-             .agg(F.max(F.struct("loaded_at", "y")).alias("_latest")))
-    w1 = (clean.writeStream.outputMode("update")
+    w1 = (latest_days(source).writeStream.outputMode("update")
           .foreachBatch(lambda df, bid: _upsert(spark, df, bid, root))
           .option("checkpointLocation", f"{root}/checkpoint"))
-    bad = parsed.where(F.col("_day").isNull()).drop("_day")
+    bad = source.where(day_from_text("ds").isNull())
     w2 = (bad.writeStream.format("parquet").outputMode("append")
           .option("path", f"{root}/quarantine")
           .option("checkpointLocation", f"{root}/quarantine_checkpoint"))

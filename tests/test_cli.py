@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from revline.__main__ import available_jobs, main
 
 
@@ -17,3 +19,23 @@ def test_runs_a_job(spark, data_dir):
     back = spark.read.option("header", True).csv(out)
     assert back.columns == ["account_id", "total_revenue"]
     assert back.count() > 0
+
+
+def test_settings_reach_the_job(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="cli-", dir="/tmp")
+    assert main(["publish_dashboard", f"{data_dir}/sf0.001", f"{out}/list", "--set", f"target={out}/board", "--set", "months=2",
+                 "--set", "yearly=off", "--set", "pct=10"]) == 0
+    panels = {r.panel: r.path for r in spark.read.parquet(f"{out}/list").collect()}
+    assert panels["forecast_csv"].startswith(f"{out}/board/") and panels["forecast_csv"].endswith("/forecast_2_months")
+    parts = spark.read.parquet(panels["time_series_components"])
+    assert parts.where("yearly != 0").count() == 0 and parts.where("weekly != 0").count() > 0
+    shown = spark.read.option("header", True).csv(panels["forecast_csv"])
+    both = shown.join(parts.where("is_future"), ["account_id", "ds"])
+    assert both.count() == shown.count() > 0
+    assert both.where("abs(yhat_what_if - 1.1 * yhat) > 1e-6 * abs(yhat)").count() == 0
+
+
+def test_unknown_settings_are_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["total_revenue", "/nowhere", "/nowhere", "--set", "colour=red"])
+    assert "no setting 'colour'" in capsys.readouterr().err
