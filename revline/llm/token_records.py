@@ -4,12 +4,12 @@ A data file is a series of records:
 
     length of the payload        8 bytes, little-endian
     masked checksum of these 8   4 bytes
-    payload                      document number (8 bytes), then the ids (4 bytes each)
+    payload                      document number (8 bytes), bytes per id (1 byte: 2 or 4), then the ids
     masked checksum of payload   4 bytes
     end mark                     1 byte, a line feed
 
 Spark's own writer commits the files, so a lost executor or a repeated task leaves
-no half-written record. The index is a table of its own with the file, offset, length
+no half-written record. Ids take two bytes each in records where all of them are below 65,536. The index is a table of its own with the file, offset, length
 and number of ids of every record, for readers that visit records in shuffled order.
 """
 
@@ -41,13 +41,16 @@ def masked(data: bytes) -> int:
 
 
 def frame(number: int, ids: bytes) -> bytes:
-    payload = struct.pack("<q", number) + ids
+    """One record; ``ids`` are little-endian unsigned 32-bit integers."""
+    numbers = np.frombuffer(ids, "<u4")
+    width = 2 if not len(numbers) or numbers.max() < 1 << 16 else 4
+    payload = struct.pack("<qB", number, width) + numbers.astype(f"<u{width}").tobytes()
     size = struct.pack("<Q", len(payload))
     return b"".join((size, struct.pack("<I", masked(size)), payload, struct.pack("<I", masked(payload)), b"\n"))
 
 
-def frames(data: bytes) -> Iterator[tuple[int, int, memoryview]]:
-    """(offset, document number, ids) of each record; stops with an error at a damaged one."""
+def frames(data: bytes) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(offset, document number, ids as 32-bit integers) of each record; stops with an error at a damaged one."""
     at, view = 0, memoryview(data)
     while at < len(data):
         size, check = HEAD.unpack_from(data, at)
@@ -57,7 +60,8 @@ def frames(data: bytes) -> Iterator[tuple[int, int, memoryview]]:
         payload = view[at + HEAD.size:end]
         if struct.unpack_from("<I", data, end)[0] != masked(payload):
             raise ValueError(f"damaged record at byte {at}")
-        yield at, struct.unpack_from("<q", payload)[0], payload[8:]
+        number, width = struct.unpack_from("<qB", payload)
+        yield at, number, np.frombuffer(payload, f"<u{width}", offset=9).astype("<u4")
         at = end + 5
 
 
@@ -114,9 +118,10 @@ def encoder_for(model: bytes) -> WordEncoder:
 
 
 def index_rows(name: str, data: bytes) -> list[tuple]:
-    """(document, file, offset, length, ids, checksum of the ids) of every record of a file."""
-    return [(number, name.rpartition("/")[2], at, len(ids) + HEAD.size + 13, len(ids) // 4, zlib.crc32(ids))
-            for at, number, ids in frames(data)]
+    """(document, file, offset, length, ids, checksum of the ids as 32-bit integers) of every record of a file."""
+    found = [(at, number, len(ids), zlib.crc32(ids)) for at, number, ids in frames(data)]
+    ends = [at for at, *_ in found[1:]] + [len(data)]
+    return [(number, name.rpartition("/")[2], at, end - at, n, crc) for (at, number, n, crc), end in zip(found, ends)]
 
 
 def write_records(docs: DataFrame, model: bytes, path: str, *, id_col: str = "doc_id", text_col: str = "text",
@@ -164,10 +169,10 @@ def build_index(spark: SparkSession, path: str, index_path: str) -> DataFrame:
 
 
 def record_positions(index: DataFrame) -> DataFrame:
-    """The index with ``start``: how many ids stand before each record, counted over all files in order."""
+    """The index with ``start``: how many ids stand before each record, counted over all files by their part number."""
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("held"))
     before = files.select("file", F.coalesce(F.sum("held").over(
-        Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+        Window.orderBy(F.regexp_extract("file", r"part-(\d+)", 1).cast("long")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
     inside = Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     return index.join(before, "file").withColumn(
         "start", F.col("before") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).drop("before")
