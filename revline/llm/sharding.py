@@ -88,10 +88,18 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return dealt.withColumnRenamed("_bytes", "shard_bytes").select(*docs.columns, "shard", "shard_bytes")
 
 
-def write_shards(docs: DataFrame, path: str, **options) -> DataFrame:
-    """Write ``docs`` to one folder ``shard=<name>`` for each shard under ``path``; return what stands there."""
-    assign_shards(docs, **options).repartition("shard").write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.option("recursiveFileLookup", "false").parquet(path)
+def write_shards(docs: DataFrame, path: str, *, text_col: str = "text", task_bytes: int = 64 << 20, **options) -> DataFrame:
+    """Write ``docs`` to one folder ``shard=<name>`` for each shard under ``path``; return what stands there.
+
+    Each task writes whole shards, about ``task_bytes`` of text in all. Null texts are written as they are; an empty
+    table gives no folders and no rows. For the other options see :func:`assign_shards`.
+    """
+    spark = docs.sparkSession
+    dealt = assign_shards(docs, text_col=text_col, **options)
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-size // task_bytes))
+    dealt.repartition(tasks, "shard").write.partitionBy("shard").parquet(path)
+    return spark.read.schema(dealt.schema).parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
