@@ -23,11 +23,15 @@ from revline.session import scratch_path, ship_package
 #: Elements without running text, or whose text is not the page's own.
 SKIPPED = frozenset("head nav footer aside form script style noscript template iframe object svg button select "
                     "textarea dialog menu canvas audio video".split())
-#: Words in class, id and role that name a branch's purpose.
+#: Words in the class, id or role of a container that name its purpose on a page.
 PURPOSE = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|login|menu|"
     r"modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|recommended|related|replies|search|"
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Names that belong to the text itself, such as the header of a post.
+OWN = re.compile(r"(?:^|\s)(?:article|content|entry|post|story)[_-]\S+", re.I)
+#: Whole names of containers within an article that are not part of it.
+FOREIGN = re.compile(r"(?:^|\s)(?:ad|ads|advert|advertisement|comments?|disqus_thread|newsletter|sharing|sidebar|sponsored)(?:$|\s)", re.I)
 BLOCKS = frozenset("address article blockquote body br caption center dd details div dl dt fieldset figcaption figure "
                    "h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody tfoot thead tr ul".split())
 BRANCHES = frozenset("article blockquote body center details div dl figure header main ol section table ul".split())
@@ -35,8 +39,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|noscript|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<close>/?)(?P<name>[a-z][\w:-]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""", re.I | re.S)
-NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s/=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+TEXT_PARTS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption tr br hr".split())
 
 
 def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
@@ -50,8 +54,9 @@ def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
         at = token.end()
         name = (token["name"] or "").lower()
         if name not in BLOCKS and name not in SKIPPED and name not in ("td", "th"):
-            if name and not token["close"] and name not in EMPTY and token["rest"] and (
-                    HIDDEN.search(token["rest"]) or _purpose(token["rest"])[1]):
+            # Within a dropped element those of the same name are counted, so that its own end is found.
+            if name and not token["close"] and name not in EMPTY and (
+                    stack[-1][2] and stack[-1][0] == name or _judged(name, token["rest"], stack[-1][3])[1]):
                 stack.append((name, stack[-1][1], True, stack[-1][3]))
             elif token["close"] and name == stack[-1][0]:
                 stack.pop()
@@ -70,19 +75,32 @@ def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
         elif name not in EMPTY and not token["rest"].endswith("/"):
             while stack[-1][0] in ("p", "li") and name in (stack[-1][0], "article", "footer", "nav", "aside"):
                 stack.pop()
-            label, named = _purpose(token["rest"])
             inside = stack[-1][3] or name in ("article", "main")
-            drop = stack[-1][2] or name in SKIPPED or named and name not in ("body", "html", "article", "main") \
-                or name == "header" and not inside or bool(HIDDEN.search(token["rest"]))
+            label, foreign = _judged(name, token["rest"], inside)
+            drop = stack[-1][2] or name in SKIPPED or foreign or name == "header" and not inside
             branch = f"{stack[-1][1]}/{name}{label}" if name in BRANCHES else stack[-1][1]
             if name in BRANCHES or name in SKIPPED or drop or name in ("p", "li"):
                 stack.append((name, branch, drop, inside))
 
 
-def _purpose(attributes: str) -> tuple[str, bool]:
-    """The classes as part of a branch name, and whether a class, id or role names a purpose beside the article."""
-    found = [(kind.lower(), a or b or c) for kind, a, b, c in NAMED.findall(attributes)] if attributes else []
-    return "".join(f".{v}" for k, v in found if k == "class"), any(PURPOSE.search(v) for _, v in found)
+def _judged(name: str, attributes: str, inside: bool) -> tuple[str, bool]:
+    """The classes as part of a branch name, and whether the element is hidden or named as something beside the text.
+
+    Only containers are judged by name, never headings, paragraphs and the like. Within an article a name counts only if it
+    is one of the few that can't be a subject of the text.
+    """
+    if not attributes:
+        return "", False
+    held = {key.lower(): a or b or c for key, a, b, c in ATTRIBUTE.findall(attributes)}
+    label = f".{held['class']}" if "class" in held else ""
+    if "hidden" in held or held.get("aria-hidden", "").lower() == "true" or re.search(r"display\s*:\s*none", held.get("style", ""), re.I):
+        return label, True
+    if name in TEXT_PARTS or name in ("body", "html", "article", "main"):
+        return label, False
+    names = [held[key] for key in ("class", "id", "role") if held.get(key)]
+    if inside:
+        return label, any(FOREIGN.search(n) for n in names)
+    return label, any(PURPOSE.search(OWN.sub(" ", n)) for n in names)
 
 
 def layouts(found: list[tuple[str, bool, str]]) -> dict[str, list[str]]:

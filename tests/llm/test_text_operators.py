@@ -282,3 +282,37 @@ def test_jobs_read_whole_tables(spark, data_dir):
                 mixing.document_mixture, piece_codec.document_pieces, token_records.document_records):
         assert job(spark, folder).count() == docs
     assert page_text.page_texts(spark, folder).count() == spark.read.parquet(f"{folder}/pages.parquet").count()
+
+
+@pytest.mark.parametrize("part", [
+    '<h2 id="related-work">Kept</h2>', '<section id="search"><p>Kept</p></section>', '<p id="social-contract">Kept</p>',
+    '<div class="post-header"><h1>Kept</h1></div>', '<p title="the hidden truth">Kept</p>', '<a title="hidden" href="/x">Kept</a>',
+    '<span class="ad">AD <span>x</span> lost</span>Kept', '<div class="ad"><div>AD</div> lost</div><p>Kept</p>', "Kept<p hidden>lost</p>",
+    '<i aria-hidden="true">lost</i>Kept', "<b style='Display : none'>lost <b>x</b> lost</b>Kept", '<ul class="comments"><li>lost</ul>Kept'])
+def test_names_and_attributes_within_articles(part):
+    assert page_text.main_text(f"<nav>Menu</nav><article>{part}</article><footer>End</footer>") == "Kept"
+
+
+def test_names_beside_articles():
+    page = '<div class="site-header">lost</div><div class="post-header"><h1>Title</h1></div><h2 id="search">Search</h2><div id="main-menu">lost</div>'
+    assert page_text.main_text(page) == "Title\nSearch"
+
+
+def test_records_with_wide_ids_and_many_files(spark):
+    for ids in ([], [1, 65535], [1, 65536, 2**32 - 1]):
+        data = np.array(ids, "<u4").tobytes()
+        framed = token_records.frame(3, data)
+        assert [bytes(again) for _, _, again in token_records.frames(framed)] == [data]
+        assert len(framed) == 26 + len(ids) * (4 if max(ids, default=0) > 65535 else 2)
+    # Spark pads part numbers to five digits, so names alone would put the last file first.
+    index = spark.createDataFrame([(1, "part-99999-x.txt", 0, 5), (2, "part-100000-x.txt", 0, 7), (3, "part-100001-x.txt", 0, 1)],
+                                  "doc_id long, file string, offset long, n_tokens long")
+    assert {r.doc_id: r.start for r in token_records.record_positions(index).collect()} == {1: 0, 2: 5, 3: 12}
+
+
+def test_tables_without_rows_are_written(spark, tmp_path):
+    none = spark.createDataFrame([], SCHEMA)
+    written = sharding.write_shards(none, f"{tmp_path}/shards")
+    assert written.collect() == [] and written.columns == [*none.columns, "shard", "shard_bytes"]
+    token_records.write_records(none, token_records.read_model(name="word_bpe_49k.json"), f"{tmp_path}/data")
+    assert token_records.build_index(spark, f"{tmp_path}/data", f"{tmp_path}/index").collect() == []
