@@ -9,6 +9,7 @@ thousand daily rows here. Series are spread over executors by key.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 import numpy as np
 import pandas as pd
@@ -42,32 +43,50 @@ def model_schema(key_fields: list[T.StructField]) -> T.StructType:
     return T.StructType([*key_fields, *MODEL_FIELDS])
 
 
-def _fit_rows(pdf: pd.DataFrame, keys: list[str], n_changepoints: int, priors: bool) -> pd.DataFrame:
-    """Fit every series in a frame whose rows are contiguous per series (column ``_g``)."""
+def _model_row(m: dict) -> dict:
+    """A solver's result as a model row without its keys."""
+    day = lambda number: None if number is None else _EPOCH + _dt.timedelta(days=number)
+    return {"first_ds": day(m["first_d"]), "last_ds": day(m["last_d"]),
+            **{f.name: m[f.name] for f in MODEL_FIELDS if f.name not in ("first_ds", "last_ds")}}
+
+
+def _series_bounds(pdf: pd.DataFrame):
+    """First and past-the-last row of each series in a frame whose rows are contiguous per series (column ``_g``)."""
     g = pdf["_g"].to_numpy()
     starts = np.flatnonzero(np.r_[True, g[1:] != g[:-1]])
-    ends = np.r_[starts[1:], len(g)]
-    days_all = pdf["_d"].to_numpy(dtype=np.int64)
-    y_all = pdf["y"].to_numpy(dtype=float)
-    flags_all = pdf[["weekly", "yearly", "daily"]].to_numpy(dtype=bool)
-    out = []
-    for a, b in zip(starts, ends):
-        m = solver.fit_series(days_all[a:b], y_all[a:b], *flags_all[a],
-                              n_changepoints=n_changepoints, priors=priors)
-        row = {k: pdf[k].iloc[a] for k in keys}
-        row.update({
-            "status": m["status"], "n": m["n"],
-            "first_ds": None if m["first_d"] is None else _EPOCH + _dt.timedelta(days=m["first_d"]),
-            "last_ds": None if m["last_d"] is None else _EPOCH + _dt.timedelta(days=m["last_d"]),
-            "y_scale": m["y_scale"], "k": m["k"], "m": m["m"], "sigma": m["sigma"],
-            "changepoints": m["changepoints"], "delta": m["delta"],
-            "beta_weekly": m["beta_weekly"], "beta_yearly": m["beta_yearly"],
-            "beta_daily": m["beta_daily"]})
-        out.append(row)
-    return pd.DataFrame(out)
-
-
-def _fit_stream(keys: list[str], n_changepoints: int, priors: bool):
+    return zip(starts, np.r_[starts[1:], len(g)])
+
+
+def _fit_rows(keys: list[str], n_changepoints: int, priors: bool):
+    """Fit every series of a frame with the seasonal terms in its rows."""
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        days_all = pdf["_d"].to_numpy(dtype=np.int64)
+        y_all = pdf["y"].to_numpy(dtype=float)
+        flags_all = pdf[["weekly", "yearly", "daily"]].to_numpy(dtype=bool)
+        return pd.DataFrame([{**{k: pdf[k].iloc[a] for k in keys}, **_model_row(solver.fit_series(
+            days_all[a:b], y_all[a:b], *flags_all[a], n_changepoints=n_changepoints, priors=priors))}
+            for a, b in _series_bounds(pdf)])
+    return fit
+
+
+def _fit_variant_rows(keys: list[str], n_changepoints: int, priors: bool):
+    """Fit every series of a frame once per variant; the variants stand in the series' first row."""
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for a, b in _series_bounds(pdf):
+            if not isinstance(pdf["_variants"].iloc[a], str):
+                continue
+            asked = json.loads(pdf["_variants"].iloc[a])
+            names = [v.pop("variant") for v in asked]
+            models = solver.fit_variants(pdf["_d"].iloc[a + 1:b].to_numpy(dtype=np.int64), pdf["y"].iloc[a + 1:b].to_numpy(dtype=float),
+                                         [solver.Variant(**v) for v in asked], n_changepoints, priors)
+            own = {k: pdf[k].iloc[a] for k in keys}
+            out += [{**own, "variant": name, **_model_row(m)} for name, m in zip(names, models)]
+        return pd.DataFrame(out, columns=[*keys, "variant", *(f.name for f in MODEL_FIELDS)])
+    return fit
+
+
+def _fit_stream(fit):
     """Fit series as their rows stream past, sorted by series within the partition.
 
     Every series complete in a batch is fitted at once; the rows of the last
@@ -85,9 +104,9 @@ def _fit_stream(keys: list[str], n_changepoints: int, priors: bool):
             cut = int(np.argmax(g == g[-1]))
             carry = pdf.iloc[cut:]
             if cut > 0:
-                yield _fit_rows(pdf.iloc[:cut].reset_index(drop=True), keys, n_changepoints, priors)
+                yield fit(pdf.iloc[:cut].reset_index(drop=True))
         if carry is not None and len(carry):
-            yield _fit_rows(carry.reset_index(drop=True), keys, n_changepoints, priors)
+            yield fit(carry.reset_index(drop=True))
     return run
 
 
@@ -134,10 +153,29 @@ def fit_models(series: DataFrame, config: ModelConfig = DASHBOARD, keys=("accoun
             .repartition(*keys)
             .sortWithinPartitions("_g", "_d"))
     schema = model_schema([series.schema[k] for k in keys])
-    fitted = rows.mapInPandas(_fit_stream(list(keys), config.n_changepoints, config.priors), schema)
+    fitted = rows.mapInPandas(_fit_stream(_fit_rows(list(keys), config.n_changepoints, config.priors)), schema)
     return fitted.unionByName(_valueless(series, valued, keys, schema))
 
 
+def fit_variants(series: DataFrame, variants: DataFrame, config: ModelConfig = DASHBOARD, keys=("account_id",)) -> DataFrame:
+    """Several models per series in one pass: ``keys..., variant`` and the model fields.
+
+    ``variants`` has ``keys..., variant`` (a name) and the columns of ``solver.Variant``, with dates for
+    ``since`` and ``until``; a column that is missing or null takes its default. Each daily row is sent to the solver once,
+    whatever the number of variants. Series without variants are left out; a variant that sees under two valued
+    days is ``too_short``.
+    """
+    named = [F.unix_date(c).alias(c) if c in ("since", "until") else F.col(c)
+             for c in ("variant", *solver.Variant._fields) if c in variants.columns]
+    asked = variants.groupBy(*keys).agg(F.to_json(F.collect_list(F.struct(*named))).alias("_variants"))
+    days = series.where(F.col("y").isNotNull()).select(*keys, F.unix_date("ds").alias("_d"), F.col("y").cast("double").alias("y"))
+    # A series' variants travel in one row ahead of its days.
+    rows = (asked.unionByName(days, allowMissingColumns=True).withColumn("_g", series_tag(keys))
+            .repartition(*keys).sortWithinPartitions("_g", F.asc_nulls_first("_d")))
+    schema = model_schema([*(series.schema[k] for k in keys), T.StructField("variant", T.StringType())])
+    return rows.mapInPandas(_fit_stream(_fit_variant_rows(list(keys), config.n_changepoints, config.priors)), schema)
+
+
 def _valueless(series: DataFrame, valued: DataFrame, keys, schema: T.StructType) -> DataFrame:
     """``too_short`` rows for series that have days but no value at all."""
     present = valued.select(*keys).distinct()

@@ -8,6 +8,7 @@ at most ~60 columns; the solve works on the small Gram matrix ``X'X``.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
@@ -127,7 +128,7 @@ def _penalised_solve(g: np.ndarray, h: np.ndarray, precision: np.ndarray, delta_
 
 
 def fit_map(x: np.ndarray, y: np.ndarray, n_delta: int, priors: bool = True,
-            max_rounds: int = 100) -> tuple[np.ndarray, float]:
+            max_rounds: int = 100, products: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, float]:
     """Coefficients and noise scale of one series (``y`` already scaled).
 
     Columns of ``x`` are ``[m, k, delta_1..delta_S, seasonal...]``. With priors
@@ -138,15 +139,15 @@ def fit_map(x: np.ndarray, y: np.ndarray, n_delta: int, priors: bool = True,
 
     minimised by alternating an L1-penalised solve for the coefficients with the
     closed-form noise update ``sigma^2 = (sqrt(n^2 + 16 RSS) - n) / 8``.
-    Without priors it is least squares with ``sigma^2 = RSS / n``.
+    Without priors it is least squares with ``sigma^2 = RSS / n``. ``products`` are ``X'X`` and
+    ``X'y`` if the caller has them.
     """
     n, p = x.shape
     if not priors:
         w, *_ = np.linalg.lstsq(x, y, rcond=None)
         r = y - x @ w
         return w, max(math.sqrt(float(r @ r) / n), cfg.SIGMA_FLOOR)
-    g = x.T @ x
-    h = x.T @ y
+    g, h = products or (x.T @ x, x.T @ y)
     precision = np.full(p, 1.0 / cfg.SEASONALITY_PRIOR_SCALE ** 2)
     precision[:2] = 1.0 / cfg.TREND_PRIOR_SCALE ** 2
     delta_idx = np.arange(2, 2 + n_delta)
@@ -172,38 +173,94 @@ def fit_map(x: np.ndarray, y: np.ndarray, n_delta: int, priors: bool = True,
     return w, math.sqrt(sigma2)
 
 
-def fit_series(days: np.ndarray, y: np.ndarray, weekly: bool, yearly: bool, daily: bool,
-               n_changepoints: int, priors: bool) -> dict:
-    """Fit one series given its day numbers (days since 1970-01-01) and values.
+class Variant(NamedTuple):
+    """One model of a series: the days it may see (numbers since 1970-01-01, both included) and its seasonal modes.
+
+    With under ``least_span`` days between the first and the last of them there is no model.
+    """
+
+    since: int | None = None
+    until: int | None = None
+    weekly: str = "on"
+    yearly: str = "on"
+    daily: str = "auto"
+    least_span: int = 0
+
+    def terms(self, days: np.ndarray) -> list[bool]:
+        """Which of the seasonal terms the model has, given its days in order."""
+        span, steps = days[-1] - days[0], np.diff(days)
+        gap = steps[steps > 0].min()
+        automatic = (span >= cfg.WEEKLY_MIN_SPAN and gap < cfg.WEEKLY_MAX_GAP, span >= cfg.YEARLY_MIN_SPAN,
+                     span >= cfg.DAILY_MIN_SPAN and gap < cfg.DAILY_MAX_GAP)
+        return [mode == "on" or mode == "auto" and bool(auto)
+                for mode, auto in zip((self.weekly, self.yearly, self.daily), automatic)]
+
 
-    Returns the model fields; ``status`` is ``too_short`` with fewer than two
-    distinct days.
+def fit_variants(days: np.ndarray, y: np.ndarray, variants: list[Variant], n_changepoints: int = cfg.MAX_CHANGEPOINTS,
+                 priors: bool = True) -> list[dict]:
+    """The model fields of every variant, in their order; ``status`` is ``too_short`` with fewer than two distinct days.
+
+    Variants that see the same days share one design matrix and its products, and each is solved on its own columns.
     """
     order = np.argsort(days, kind="stable")
-    days = days[order].astype(float)
-    y = y[order].astype(float)
+    days, y = days[order].astype(float), y[order].astype(float)
+    found: dict[int, dict] = {}
+    windows: dict[tuple[int, int], list[int]] = {}
+    for i, v in enumerate(variants):
+        start = 0 if v.since is None else int(np.searchsorted(days, v.since))
+        end = len(days) if v.until is None else int(np.searchsorted(days, v.until, "right"))
+        windows.setdefault((start, max(start, end)), []).append(i)
+    for (start, end), members in windows.items():
+        for i, model in zip(members, _fit_window(days[start:end], y[start:end], [variants[i] for i in members], n_changepoints, priors)):
+            found[i] = model
+    return [found[i] for i in range(len(variants))]
+
+
+def _fit_window(days: np.ndarray, y: np.ndarray, variants: list[Variant], n_changepoints: int, priors: bool) -> list[dict]:
     n = len(y)
-    out = {"n": n, "first_d": int(days[0]) if n else None, "last_d": int(days[-1]) if n else None,
-           "status": "too_short", "y_scale": None, "k": None, "m": None, "sigma": None,
-           "changepoints": [], "delta": [], "beta_weekly": [], "beta_yearly": [], "beta_daily": []}
-    if n == 0 or days[-1] == days[0]:
-        return out
+    short = {"n": n, "first_d": int(days[0]) if n else None, "last_d": int(days[-1]) if n else None,
+             "status": "too_short", "y_scale": None, "k": None, "m": None, "sigma": None,
+             "changepoints": [], "delta": [], "beta_weekly": [], "beta_yearly": [], "beta_daily": []}
+    span = days[-1] - days[0] if n else 0
+    if span == 0 or all(span < v.least_span for v in variants):
+        return [dict(short) for _ in variants]
     y_scale = float(np.max(np.abs(y)))
     y_scale = y_scale if y_scale > 0 else 1.0
-    t = (days - days[0]) / (days[-1] - days[0])
+    y = y / y_scale
+    t = (days - days[0]) / span
     cps = changepoint_positions(t, n_changepoints)
-    seasonal, names = [], []
-    for (name, period, fourier_order), on in zip(cfg.SEASONALITIES, (weekly, yearly, daily)):
-        if on:
-            seasonal.append((period, fourier_order))
-            names.append(name)
-    x = design_matrix(t, days, cps, seasonal)
-    w, sigma = fit_map(x, y / y_scale, len(cps), priors)
-    out.update(status="ok", y_scale=y_scale, m=float(w[0]), k=float(w[1]), sigma=float(sigma),
-               changepoints=[float(v) for v in cps],
-               delta=[float(v) for v in w[2:2 + len(cps)]])
-    pos = 2 + len(cps)
-    for name, (period, fourier_order) in zip(names, seasonal):
-        out[f"beta_{name}"] = [float(v) for v in w[pos:pos + 2 * fourier_order]]
-        pos += 2 * fourier_order
+    wanted = [v.terms(days) for v in variants]
+    # Columns of every seasonal term that some variant has, and where each term's columns lie.
+    used = [(name, period, terms) for k, (name, period, terms) in enumerate(cfg.SEASONALITIES) if any(w[k] for w in wanted)]
+    whole = design_matrix(t, days, cps, [(period, terms) for _, period, terms in used])
+    trend = 2 + len(cps)
+    ends = trend + np.cumsum([0] + [2 * terms for *_, terms in used])
+    place = {name: np.arange(a, b) for (name, *_), a, b in zip(used, ends, ends[1:])}
+    products = (whole.T @ whole, whole.T @ y) if priors else None
+    out = []
+    for v, on in zip(variants, wanted):
+        if span < v.least_span:
+            out.append(dict(short))
+            continue
+        names = [name for (name, *_), has in zip(cfg.SEASONALITIES, on) if has]
+        cols = np.concatenate([np.arange(trend), *(place[name] for name in names)])
+        x, own = whole, products
+        if len(cols) < whole.shape[1]:
+            x = whole[:, cols]
+            own = (products[0][np.ix_(cols, cols)], products[1][cols]) if priors else None
+        w, sigma = fit_map(x, y, len(cps), priors, products=own)
+        model = short | {"status": "ok", "y_scale": y_scale, "m": float(w[0]), "k": float(w[1]), "sigma": float(sigma),
+                         "changepoints": [float(c) for c in cps], "delta": [float(c) for c in w[2:trend]]}
+        at = trend
+        for name in names:
+            model[f"beta_{name}"] = [float(c) for c in w[at:at + len(place[name])]]
+            at += len(place[name])
+        out.append(model)
     return out
+
+
+def fit_series(days: np.ndarray, y: np.ndarray, weekly: bool, yearly: bool, daily: bool,
+               n_changepoints: int, priors: bool) -> dict:
+    """Fit one series given its day numbers (days since 1970-01-01) and values; see :func:`fit_variants`."""
+    modes = ["on" if term else "off" for term in (weekly, yearly, daily)]
+    return fit_variants(days, y, [Variant(None, None, *modes)], n_changepoints, priors)[0]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revline.forecasting import calendar, fit, predict, seasonality
+from revline.forecasting import calendar, fit, predict
 from revline.forecasting.config import AUTOMATIC, DASHBOARD, ModelConfig
 from revline.operators import forecasts, periods, timeline
 from revline.plans import reports
@@ -160,23 +160,21 @@ def forecast_requests(spark: SparkSession, history: DataFrame, valid: DataFrame)
     weekly_mode, yearly_mode``. A model depends only on its series, start day
     and seasonality modes, so requests that differ only in horizon, width or
     what-if share one fit; each request then scores its own horizon, width and
-    change from the saved models. Returns the future rows.
+    change from the saved models. A series' daily rows go to the solver once for
+    all its settings. Returns the future rows.
     """
     keys = ("account_id", *FIT_SETTINGS)
-    settings = _scoped(_setting_scopes(valid), history.select("account_id").distinct()).select(*keys)
-    scoped = (history.join(settings, "account_id")
-              .where(F.col("since").isNull() | (F.col("ds") >= F.col("since")))
-              .select(*keys, "ds", "y"))
-    scoped = _materialise(spark, scoped, "setting_series")
-    modes = scoped.select(*keys).distinct()
-    flags = (fit.join_keys(seasonality.span_and_gap(scoped, keys), modes, keys)
-             .select(*keys, *seasonality.seasonality_flags(F.col("weekly_mode"),
-                                                           F.col("yearly_mode"), "auto")))
+    ends = history.groupBy("account_id").agg(F.max("ds").alias("_end"))
+    ends = (_scoped(_setting_scopes(valid), ends).select(*keys, "_end")
+            .where(F.col("since").isNull() | (F.col("_end") >= F.col("since"))))
+    ends = _materialise(spark, ends.withColumn("variant", F.concat_ws(" ", *[
+        F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in FIT_SETTINGS])), "request_settings")
+    variants = ends.select("account_id", "variant", "since", F.col("weekly_mode").alias("weekly"), F.col("yearly_mode").alias("yearly"))
     ship_package(spark)
     model_path = scratch_path(spark, "setting_models")
-    fit.save_models(fit.fit_models(scoped, DASHBOARD, keys, flags), model_path)
-    models = fit.load_models(spark, model_path)
-    ends = scoped.groupBy(*keys).agg(F.max("ds").alias("_end"))
+    fit.save_models(fit.fit_variants(history, variants), model_path)
+    models = (fit.load_models(spark, model_path).join(ends.drop("_end"), ["account_id", "variant"]).drop("variant"))
+    ends = ends.drop("variant")
     pairs = _scoped(valid, ends, {c: f"r_{c}" for c in FIT_SETTINGS})
     horizon = pairs.select("request_id", *keys, "width", "what_if_pct",
                            F.explode(F.sequence(F.date_add("_end", 1),
