@@ -6,6 +6,8 @@ result is written as Parquet and read again, so a lost executor costs one stage
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,24 @@ from revline.llm.quality import fit_quality, score_quality
 from revline.session import scratch_path
 
 
+def beside_own(docs: DataFrame, added: tuple[str, ...], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work(docs)``, where columns of ``docs`` with names that the work adds itself come out as they went in.
+
+    They are put aside under other names meanwhile. The added columns are named ``new_...`` afterwards.
+    """
+    aside = {name: f"own_{name}" for name in added if name in docs.columns}
+    done = work(docs.withColumnsRenamed(aside)).withColumnsRenamed({name: f"new_{name}" for name in added})
+    return done.withColumnsRenamed({own: name for name, own in aside.items()})
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality model scores below one half."""
+    """Drop the documents that the quality model scores below one half.
+
+    Null texts are scored as empty ones. Without labels every document scores one half and stays.
+    """
     model = fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_quality(docs, model).where("score >= 0.5").select(*docs.columns)
+    scored = beside_own(docs, ("score",), lambda d: score_quality(d, model))
+    return scored.where("new_score >= 0.5").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,13 +51,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A document stands in it as often as it was drawn: rare kinds several times, common ones once or not at all.
     """
-    times = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return mix_documents(docs).select(*docs.columns, times.alias("_drawn")).select(*docs.columns)
+    times = F.explode(F.array_repeat(F.lit(True), F.col("new_copies").cast("int")))
+    mixed = beside_own(docs, ("topic", "weight", "expected", "copies"), mix_documents)
+    return mixed.select(*docs.columns, times.alias("_drawn")).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace each text by its piece ids."""
-    return encode_pieces(docs, read_model()).drop("decoded")
+    """Replace each text by its piece ids, ``piece_ids`` (a column of that name is lost); null and empty texts have none."""
+    encoded = beside_own(docs.drop("piece_ids"), ("decoded",), lambda d: encode_pieces(d, read_model()))
+    return encoded.drop("new_decoded")
 
 
 STAGES = [

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from revline.forecasting import seasonality, solver
 from revline.forecasting.config import DASHBOARD, ModelConfig
+from revline.functions.columns import day_axis
 
 _EPOCH = _dt.date(1970, 1, 1)
 
@@ -39,13 +40,14 @@ MODEL_FIELDS = [
 ]
 
 
-def model_schema(key_fields: list[T.StructField]) -> T.StructType:
-    return T.StructType([*key_fields, *MODEL_FIELDS])
+def model_schema(key_fields: list[T.StructField], time: T.DataType = T.DateType()) -> T.StructType:
+    """Keys and model fields; ``first_ds`` and ``last_ds`` have the type of the series' ``ds``."""
+    return T.StructType([*key_fields, *(T.StructField(f.name, time) if f.name in ("first_ds", "last_ds") else f for f in MODEL_FIELDS)])
 
 
-def _model_row(m: dict) -> dict:
-    """A solver's result as a model row without its keys."""
-    day = lambda number: None if number is None else _EPOCH + _dt.timedelta(days=number)
+def _model_row(m: dict, epoch: _dt.date = _EPOCH) -> dict:
+    """A solver's result as a model row without its keys; ``epoch`` is a datetime for series finer than a day."""
+    day = lambda number: None if number is None else epoch + _dt.timedelta(seconds=round(number * 86400))
     return {"first_ds": day(m["first_d"]), "last_ds": day(m["last_d"]),
             **{f.name: m[f.name] for f in MODEL_FIELDS if f.name not in ("first_ds", "last_ds")}}
 
@@ -69,7 +71,7 @@ def _fit_rows(keys: list[str], n_changepoints: int, priors: bool):
     return fit
 
 
-def _fit_variant_rows(keys: list[str], n_changepoints: int, priors: bool):
+def _fit_variant_rows(keys: list[str], n_changepoints: int, priors: bool, epoch: _dt.date):
     """Fit every series of a frame once per variant; the variants stand in the series' first row."""
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -78,10 +80,10 @@ def _fit_variant_rows(keys: list[str], n_changepoints: int, priors: bool):
                 continue
             asked = json.loads(pdf["_variants"].iloc[a])
             names = [v.pop("variant") for v in asked]
-            models = solver.fit_variants(pdf["_d"].iloc[a + 1:b].to_numpy(dtype=np.int64), pdf["y"].iloc[a + 1:b].to_numpy(dtype=float),
+            models = solver.fit_variants(pdf["_d"].iloc[a + 1:b].to_numpy(dtype=float), pdf["y"].iloc[a + 1:b].to_numpy(dtype=float),
                                          [solver.Variant(**v) for v in asked], n_changepoints, priors)
             own = {k: pdf[k].iloc[a] for k in keys}
-            out += [{**own, "variant": name, **_model_row(m)} for name, m in zip(names, models)]
+            out += [{**own, "variant": name, **_model_row(m, epoch)} for name, m in zip(names, models)]
         return pd.DataFrame(out, columns=[*keys, "variant", *(f.name for f in MODEL_FIELDS)])
     return fit
 
@@ -162,18 +164,20 @@ def fit_variants(series: DataFrame, variants: DataFrame, config: ModelConfig = D
 
     ``variants`` has ``keys..., variant`` (a name) and the columns of ``solver.Variant``, with dates for
     ``since`` and ``until``; a column that is missing or null takes its default. Each daily row is sent to the solver once,
-    whatever the number of variants. Series without variants are left out; a variant that sees under two valued
+    whatever the number of variants. ``ds`` may be a timestamp without a zone. Series without variants are left out; a variant that sees under two valued
     days is ``too_short``.
     """
     named = [F.unix_date(c).alias(c) if c in ("since", "until") else F.col(c)
              for c in ("variant", *solver.Variant._fields) if c in variants.columns]
     asked = variants.groupBy(*keys).agg(F.to_json(F.collect_list(F.struct(*named))).alias("_variants"))
-    days = series.where(F.col("y").isNotNull()).select(*keys, F.unix_date("ds").alias("_d"), F.col("y").cast("double").alias("y"))
+    time = series.schema["ds"].dataType
+    days = series.where(F.col("y").isNotNull()).select(*keys, day_axis(time, "ds").alias("_d"), F.col("y").cast("double").alias("y"))
     # A series' variants travel in one row ahead of its days.
     rows = (asked.unionByName(days, allowMissingColumns=True).withColumn("_g", series_tag(keys))
             .repartition(*keys).sortWithinPartitions("_g", F.asc_nulls_first("_d")))
-    schema = model_schema([*(series.schema[k] for k in keys), T.StructField("variant", T.StringType())])
-    return rows.mapInPandas(_fit_stream(_fit_variant_rows(list(keys), config.n_changepoints, config.priors)), schema)
+    schema = model_schema([*(series.schema[k] for k in keys), T.StructField("variant", T.StringType())], time)
+    epoch = _EPOCH if isinstance(time, T.DateType) else _dt.datetime(1970, 1, 1)
+    return rows.mapInPandas(_fit_stream(_fit_variant_rows(list(keys), config.n_changepoints, config.priors, epoch)), schema)
 
 
 def _valueless(series: DataFrame, valued: DataFrame, keys, schema: T.StructType) -> DataFrame:

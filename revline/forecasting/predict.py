@@ -15,13 +15,16 @@ from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revline.forecasting import config as cfg
 from revline.forecasting.fit import join_keys
+from revline.functions.columns import day_axis
 
-def _time_fraction() -> Column:
-    span = F.unix_date("last_ds") - F.unix_date("first_ds")
-    return (F.unix_date("ds") - F.unix_date("first_ds")) / span
+
+def _time_fraction(time: T.DataType) -> Column:
+    first = day_axis(time, "first_ds")
+    return (day_axis(time, "ds") - first) / (day_axis(time, "last_ds") - first)
 
 
 def expand_models(models: DataFrame, max_changepoints: int = cfg.MAX_CHANGEPOINTS) -> DataFrame:
@@ -57,13 +60,13 @@ def trend_expr(t: Column, max_changepoints: int = cfg.MAX_CHANGEPOINTS) -> Colum
     return out
 
 
-def seasonal_expr(name: str, period: float, order: int) -> Column:
+def seasonal_expr(name: str, period: float, order: int, time: T.DataType = T.DateType()) -> Column:
     """Fourier sum of the seasonal term ``name`` (expanded model columns; 0 when it is off).
 
     The phase is reduced to one cycle before ``sin`` and ``cos`` are taken,
     which keeps the angles small (cheap and accurate) without changing values.
     """
-    d = F.unix_date("ds").cast("double")
+    d = day_axis(time, "ds").cast("double")
     phase = F.pmod(d, F.lit(float(period))) / F.lit(float(period))
     out = F.lit(0.0)
     for i in range(1, order + 1):
@@ -84,13 +87,14 @@ def decompose(models: DataFrame, calendar: DataFrame, keys=("account_id",),
     The components add up to ``yhat``. ``t`` and the model's noise terms stay
     available for :func:`with_intervals`.
     """
-    joined = _with_model(models, calendar, keys, max_changepoints).withColumn("t", _time_fraction())
+    time = calendar.schema["ds"].dataType
+    joined = _with_model(models, calendar, keys, max_changepoints).withColumn("t", _time_fraction(time))
     scale = F.col("y_scale")
     comps = {
         "trend": trend_expr(F.col("t"), max_changepoints) * scale,
-        "weekly": seasonal_expr("weekly", cfg.WEEKLY[1], cfg.WEEKLY[2]) * scale,
-        "yearly": seasonal_expr("yearly", cfg.YEARLY[1], cfg.YEARLY[2]) * scale,
-        "daily": seasonal_expr("daily", cfg.DAILY[1], cfg.DAILY[2]) * scale,
+        "weekly": seasonal_expr("weekly", cfg.WEEKLY[1], cfg.WEEKLY[2], time) * scale,
+        "yearly": seasonal_expr("yearly", cfg.YEARLY[1], cfg.YEARLY[2], time) * scale,
+        "daily": seasonal_expr("daily", cfg.DAILY[1], cfg.DAILY[2], time) * scale,
     }
     extra = [c for c in calendar.columns if c not in (*keys, "ds")]
     scored = joined.select(*keys, "ds", *extra, "t", "y_scale", "sigma", "_s", "_b",

@@ -176,6 +176,8 @@ def fit_map(x: np.ndarray, y: np.ndarray, n_delta: int, priors: bool = True,
 class Variant(NamedTuple):
     """One model of a series: the days it may see (numbers since 1970-01-01, both included) and its seasonal modes.
 
+    Days may have fractions, as in hourly series.
+
     With under ``least_span`` days between the first and the last of them there is no model.
     """
 
@@ -218,7 +220,7 @@ def fit_variants(days: np.ndarray, y: np.ndarray, variants: list[Variant], n_cha
 
 def _fit_window(days: np.ndarray, y: np.ndarray, variants: list[Variant], n_changepoints: int, priors: bool) -> list[dict]:
     n = len(y)
-    short = {"n": n, "first_d": int(days[0]) if n else None, "last_d": int(days[-1]) if n else None,
+    short = {"n": n, "first_d": float(days[0]) if n else None, "last_d": float(days[-1]) if n else None,
              "status": "too_short", "y_scale": None, "k": None, "m": None, "sigma": None,
              "changepoints": [], "delta": [], "beta_weekly": [], "beta_yearly": [], "beta_daily": []}
     span = days[-1] - days[0] if n else 0

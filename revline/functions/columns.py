@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A loaded day is written YYYY-MM-DD, optionally followed by a space and midnight.
 DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
@@ -101,3 +102,10 @@ def format_kpi(c: Column | str, kind: str) -> Column:
     if kind == "percent":
         return format_percent(c)
     raise ValueError("kind must be 'money' or 'percent'")
+
+
+def day_axis(kind: T.DataType, c: Column | str) -> Column:
+    """Days since 1970-01-01 of a column of type ``kind``: whole for dates, with fractions for timestamps without a zone."""
+    if isinstance(kind, T.DateType):
+        return F.unix_date(_col(c))
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), _col(c)) / F.lit(86400.0)
