@@ -16,11 +16,11 @@ import inspect
 import sys
 
 from revline.plans import (backtests, company, dashboards, folder_jobs, forecast_jobs, hourly, model_upkeep,
-                           plan_tracking, publish, stream_jobs, unit_changes)
+                           plan_tracking, publish, stream_jobs, tuning, unit_changes)
 from revline.session import build_session
 
 _MODULES = (folder_jobs, forecast_jobs, dashboards, plan_tracking, company, model_upkeep, backtests,
-            hourly, unit_changes, publish, stream_jobs)
+            hourly, unit_changes, publish, stream_jobs, tuning)
 _HELPERS = {"raw_daily", "clean_series", "plan", "txns", "fitted_models", "rescore",
             "holdout_scores", "model_scenario", "forecast_requests", "all_actuals"}
 
