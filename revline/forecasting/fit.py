@@ -124,6 +124,15 @@ def join_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> Da
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def deal_series(rows: DataFrame, keys) -> DataFrame:
+    """Rows partitioned by series, in as many tasks as the session has shuffle partitions.
+
+    The number is given so that adaptive execution keeps it: days are a few bytes each, and it would merge thousands of
+    series into one task by their size, though it is their fits that take the time.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def series_tag(keys) -> Column:
     """One exact text value per key tuple (nulls included), to find series boundaries."""
     return F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys])
@@ -149,11 +158,9 @@ def fit_models(series: DataFrame, config: ModelConfig = DASHBOARD, keys=("accoun
         flags = seasonality.select_seasonality(valued, config.weekly, config.yearly,
                                                config.daily, keys)
     flags = flags.select(*keys, "weekly", "yearly", "daily")
-    rows = (join_keys(valued.select(*keys, F.unix_date("ds").alias("_d"),
-                                    F.col("y").cast("double").alias("y")), flags, keys)
-            .withColumn("_g", series_tag(keys))
-            .repartition(*keys)
-            .sortWithinPartitions("_g", "_d"))
+    days = join_keys(valued.select(*keys, F.unix_date("ds").alias("_d"),
+                                   F.col("y").cast("double").alias("y")), flags, keys)
+    rows = deal_series(days.withColumn("_g", series_tag(keys)), keys).sortWithinPartitions("_g", "_d")
     schema = model_schema([series.schema[k] for k in keys])
     fitted = rows.mapInPandas(_fit_stream(_fit_rows(list(keys), config.n_changepoints, config.priors)), schema)
     return fitted.unionByName(_valueless(series, valued, keys, schema))
@@ -173,8 +180,8 @@ def fit_variants(series: DataFrame, variants: DataFrame, config: ModelConfig = D
     time = series.schema["ds"].dataType
     days = series.where(F.col("y").isNotNull()).select(*keys, day_axis(time, "ds").alias("_d"), F.col("y").cast("double").alias("y"))
     # A series' variants travel in one row ahead of its days.
-    rows = (asked.unionByName(days, allowMissingColumns=True).withColumn("_g", series_tag(keys))
-            .repartition(*keys).sortWithinPartitions("_g", F.asc_nulls_first("_d")))
+    rows = (deal_series(asked.unionByName(days, allowMissingColumns=True).withColumn("_g", series_tag(keys)), keys)
+            .sortWithinPartitions("_g", F.asc_nulls_first("_d")))
     schema = model_schema([*(series.schema[k] for k in keys), T.StructField("variant", T.StringType())], time)
     epoch = _EPOCH if isinstance(time, T.DateType) else _dt.datetime(1970, 1, 1)
     return rows.mapInPandas(_fit_stream(_fit_variant_rows(list(keys), config.n_changepoints, config.priors, epoch)), schema)
