@@ -8,7 +8,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revline.session import scratch_path
+
 SHARE_POWER = 0.5
+#: Fitting gives up when this many passes have not made the largest change of a weight smaller by a fifth.
+PATIENCE = 10
 DIMENSIONS = ("source", "lang", "topic")
 
 
@@ -21,6 +25,11 @@ def topic_of(text: Column) -> Column:
         .when(size < 500, "brief").when(size > 5000, "long").otherwise("prose")
 
 
+def count_tokens(text: Column) -> Column:
+    """Words and single marks in a text; null has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]")), F.lit(0))
+
+
 def _check_targets(targets: Mapping[str, Mapping[str, float]]) -> None:
     """Raise ValueError for shares that no corpus can have."""
     for name, shares in targets.items():
@@ -30,7 +39,7 @@ def _check_targets(targets: Mapping[str, Mapping[str, float]]) -> None:
             raise ValueError(f"target shares of {name} must not be negative or add up to more than 1")
 
 
-def fit_weights(cells: DataFrame, power: float = SHARE_POWER, tolerance: float = 0.01, max_passes: int = 30,
+def fit_weights(cells: DataFrame, power: float = SHARE_POWER, tolerance: float = 0.01,
                 targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
     """Weight per cell of (source, lang, topic) with ``tokens``, so that weighted tokens meet every target share.
 
@@ -39,8 +48,10 @@ def fit_weights(cells: DataFrame, power: float = SHARE_POWER, tolerance: float =
     the corpus as it is and 0 gives every value the same share. ValueError is raised for shares
     of values without tokens, and for a rest that no value is left to take.
     Each pass scales the weights to one dimension after the other, until a pass changes none by
-    more than ``tolerance``. A warning tells when the last pass still does, as with targets that
-    contradict each other. Cells without tokens keep weight 1, or 0 if a share of 0 is asked for.
+    more than ``tolerance``. Targets that contradict each other can't be reached, or only by weights without
+    bound: further passes then hardly help. ValueError is raised if shares were given; without any, a warning tells how far off the
+    evened shares are, as where every source has a language of its own. Cells without tokens keep weight 1, or 0 if a
+    share of 0 is asked for.
     """
     targets = targets or {}
     _check_targets(targets)
@@ -65,7 +76,14 @@ def fit_weights(cells: DataFrame, power: float = SHARE_POWER, tolerance: float =
             f"to_{name}": F.when(held > 0, F.coalesce(
                 asked * total, F.pow(held, F.lit(power)) * (rest * total / (parts or 1.0)))).otherwise(F.lit(0.0)),
             "barred": F.col("barred") | F.coalesce(asked == 0, F.lit(False))})
-    for _ in range(max_passes):
+    changes: list[float] = []
+    while not changes or changes[-1] > tolerance:
+        if len(changes) > PATIENCE and changes[-1] > 0.8 * changes[-1 - PATIENCE]:
+            problem = f"target shares contradict each other: after {len(changes)} passes one still changes weights by {changes[-1]:.1%}"
+            if any(targets.values()):
+                raise ValueError(problem)
+            warnings.warn(problem, stacklevel=2)
+            break
         fitted = fitted.withColumn("off", F.lit(0.0))
         for name in DIMENSIONS:
             fitted = fitted.withColumn("got", F.sum("mass").over(Window.partitionBy(name)))
@@ -75,12 +93,7 @@ def fit_weights(cells: DataFrame, power: float = SHARE_POWER, tolerance: float =
             fitted = fitted.withColumns({"mass": F.col("mass") * scale, "off": F.greatest(
                 "off", F.when(lost, F.lit(1.0)).otherwise(F.abs(scale - 1)))})
         fitted = fitted.checkpoint()
-        off = fitted.agg(F.max("off")).first()[0] or 0.0
-        if off <= tolerance:
-            break
-    else:
-        warnings.warn(f"target shares are not met after {max_passes} passes: the last one still changed weights by "
-                      f"up to {off:.1%}; the targets may contradict each other", stacklevel=2)
+        changes.append(fitted.agg(F.max("off")).first()[0] or 0.0)
     return fitted.select(*DIMENSIONS, "tokens", F.when(F.col("tokens") > 0, F.col("mass") / F.col("tokens"))
                          .when(F.col("barred"), F.lit(0.0)).otherwise(F.lit(1.0)).alias("weight"))
 
@@ -101,14 +114,15 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "topic": topic_of(F.col(text_col)),
         "_source": F.coalesce(F.col(source_col).cast("string"), F.lit("\x00")),
         "_lang": F.coalesce(F.col(lang_col).cast("string"), F.lit("\x00"))})
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    tokens = F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1)
     cells = named.groupBy(F.col("_source").alias("source"), F.col("_lang").alias("lang"), "topic") \
-        .agg(F.sum(tokens).alias("tokens")).checkpoint()
+        .agg(F.sum(count_tokens(F.col(text_col))).alias("tokens")).checkpoint()
     named_targets = {name: {"\x00" if value is None else value: share for value, share in shares.items()}
                      for name, shares in (targets or {}).items()}
-    weights = fit_weights(cells, power, targets=named_targets).select(
-        F.col("source").alias("_source"), F.col("lang").alias("_lang"), "topic", "weight")
+    # Read back from a table, weights have a known size: few are broadcast, so that no text is shuffled to meet them.
+    path = scratch_path(docs.sparkSession, "mixture-weights")
+    fit_weights(cells, power, targets=named_targets).select(
+        F.col("source").alias("_source"), F.col("lang").alias("_lang"), "topic", "weight").write.parquet(path)
+    weights = docs.sparkSession.read.parquet(path)
     draw = F.pmod(F.xxhash64(F.lit(seed), id_col, text_col), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return named.join(weights, ["_source", "_lang", "topic"]) \
         .withColumn("expected", F.col("weight") * rate) \

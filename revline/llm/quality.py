@@ -143,8 +143,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                 sample_rows: int = SAMPLE_ROWS) -> AdditiveModel:
     """Fit the model on labelled documents that are not held out.
 
-    ``labels`` has ``id_col`` and ``quality`` (0 or 1; null is no label). Texts are
-    reduced to their features before the join; at most ``sample_rows`` rows reach the fit.
+    ``labels`` has ``id_col`` and ``quality`` (0 or 1; null is no label). With more than ``sample_rows`` of them, ids are
+    drawn by their hash, by one limit for labels and documents, so that only texts that may be drawn are reduced to
+    features; at most ``sample_rows`` rows reach the fit.
     """
     ship_package(docs.sparkSession)
 
@@ -154,8 +155,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     known = labels.where(F.col("quality").isNotNull() & ~held_out(id_col)).select(
         F.col(id_col).alias("id"), F.col("quality").cast("double").alias("y"))
-    rows = docs.where(~held_out(id_col)).select(F.col(id_col).alias("id"), features(text_col).alias("x")) \
-        .join(known, "id").orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("x", "y").toPandas()
+    count = known.count()
+    place = F.xxhash64(F.col("id").cast("string"))
+    # A twentieth below the bound, as the number of ids under a limit varies.
+    drawn = F.lit(True) if count <= sample_rows else F.pmod(place, F.lit(1 << 30)) < int(0.95 * sample_rows / count * (1 << 30))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(~held_out("id") & drawn) \
+        .select("id", features("text").alias("x")).join(known.where(drawn), "id") \
+        .orderBy(place, "id").limit(sample_rows).select("x", "y").toPandas()
     x = np.array(rows.x.tolist(), float).reshape(-1, len(FEATURES))
     return fit_additive(x, rows.y.to_numpy(float))
 

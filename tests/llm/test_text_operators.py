@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from revline.llm import jaccard_join, license_scan, mixing, page_text, piece_codec, quality, sharding, token_records
@@ -213,8 +214,33 @@ def test_mixture_takes_given_shares(spark):
             mixing.mix_documents(docs, targets=wrong)
     cells = spark.createDataFrame([("a", "en", "p", 10.0), ("b", "fr", "p", 10.0)],
                                   "source string, lang string, topic string, tokens double")
-    with pytest.warns(UserWarning, match="not met"):
-        mixing.fit_weights(cells, max_passes=3, targets={"source": {"a": 0.9}, "lang": {"en": 0.2}})
+    with pytest.raises(ValueError, match="contradict"):
+        mixing.fit_weights(cells, targets={"source": {"a": 0.9}, "lang": {"en": 0.2}})
+    with pytest.warns(UserWarning, match="contradict"):
+        odd = cells.unionByName(spark.createDataFrame([("c", "fr", "p", 90.0)], cells.schema))
+        assert mixing.fit_weights(odd).where("weight > 0").count() == 3
+
+
+def test_small_weight_tables_move_no_text(spark):
+    docs = spark.createDataFrame([(i, "Well, well: 3 words", "en", "ab"[i % 2]) for i in range(40)],
+                                 "doc_id long, text string, lang string, source string")
+    assert docs.select(mixing.count_tokens(F.col("text"))).first()[0] == 6
+    assert docs.select(mixing.count_tokens(F.lit(" \n")), mixing.count_tokens(F.lit(None).cast("string"))).first()[:] == (0, 0)
+    plan = mixing.mix_documents(docs)._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_large_label_tables_are_sampled_by_id(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, ("good words, calmly put. " if i % 2 else "BUY!!! $$$ NOW ") * (i % 7 + 1)) for i in range(3000)],
+                                 "doc_id long, text string")
+    labels = docs.selectExpr("cast(doc_id as int) as doc_id", "cast(doc_id % 2 as int) as quality")
+    seen = []
+    real = quality.fit_additive
+    monkeypatch.setattr(quality, "fit_additive", lambda x, y: seen.append(len(y)) or real(x, y))
+    for bound in (500, 5000):
+        scored = quality.score_quality(docs, quality.fit_quality(docs, labels, sample_rows=bound))
+        assert scored.where("(score >= 0.5) = (doc_id % 2 = 1)").count() == 3000
+    assert 400 < seen[0] <= 500 and seen[1] == docs.where(~quality.held_out("doc_id")).count()
 
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href="/">Home</a></nav><header>Site</header>
