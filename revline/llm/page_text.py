@@ -118,39 +118,35 @@ def layouts(found: list[tuple[str, bool, str]]) -> dict[str, list[str]]:
     return held
 
 
-def main_text(html: str | None, template: frozenset[str] | set[str] = frozenset(),
-              likely: frozenset[str] | set[str] = frozenset()) -> str:
-    """Text of the page's article, or of its body without one, without the site's ``template`` branches.
-
-    ``likely`` lists branches that few pages show to be template; an article never loses these.
-    They, and any template within an article, stay if more than half of the text would go with
-    them: that much is not template but what near copies of a page have in common.
-    """
+def main_text(html: str | None, template: frozenset[str] | set[str] = frozenset()) -> str:
+    """Text of the page's article, or of its body without one, without the site's ``template`` branches."""
     found = list(blocks(html or ""))
     article = any(inside for _, inside, _ in found)
-    chosen = [(branch, text) for branch, inside, text in found if inside == article]
-    for branches, sure in ((template, not article), (() if article else likely, False)):
-        rest = [(branch, text) for branch, text in chosen if branch not in branches]
-        if sure or 2 * sum(len(t) for _, t in rest) >= sum(len(t) for _, t in chosen):
-            chosen = rest
-    return "\n".join(text for _, text in chosen)
+    return "\n".join(text for branch, inside, text in found if inside == article and branch not in template)
 
 
-def site_templates(pages: DataFrame, *, least_pages: int = 20, importance: float = 0.2) -> DataFrame:
-    """Branches of low importance for each host: columns ``host``, ``template`` and ``likely`` (arrays of branches).
+def site_templates(pages: DataFrame, *, importance: float = 0.2, article_doubt: float = 5.0) -> DataFrame:
+    """Branches of low importance for each host: columns ``host`` and ``template`` (an array of branches).
 
     ``pages`` has ``host`` and ``html``. Pages with the same text count once, and within the
     article those with the same article, whatever stands around it. So an article that is
     repeated does not make its own parts a template. Importance is on a scale where 1 means
-    that all pages differ. Branches on fewer than ``least_pages`` different pages, but on two at
-    least, are only ``likely`` template. A branch is judged without those inside it, which have
+    that all pages differ.
+
+    Few pages may agree by chance or as copies, so a branch's importance is that of its n pages
+    and of some imagined ones that all differ. Their number is the ratio of text that the site's
+    repeated branches hold to the text that would be left without them: two pages are enough to tell a short
+    menu, and no number of pages makes all of their text a template. Within an article it is
+    ``article_doubt`` times that ratio plus one.
+
+    A branch is judged without those inside it, which have
     their own importance. The article itself and the page's body are never template. Hosts are
     summed up in parts before they are brought together, so a very large site is no burden for
     one task.
     """
     ship_package(pages.sparkSession)
 
-    @F.pandas_udf("array<struct<branch: string, kind: string, page: long, value: long>>")
+    @F.pandas_udf("array<struct<branch: string, inside: boolean, kind: string, page: long, value: long, size: long>>")
     def branches(html: pd.Series) -> pd.Series:
         def of(page):
             found = list(blocks(page or ""))
@@ -158,23 +154,30 @@ def site_templates(pages: DataFrame, *, least_pages: int = 20, importance: float
             pages = [hash_text("\n".join(t for _, i, t in found if i or not inside)) for inside in (False, True)]
             texts: dict[tuple[str, bool], list[str]] = {}
             for branch, inside, text in found:
-                if branch.rpartition("/")[2].split(".")[0] not in ("", "body", "article", "main"):
-                    texts.setdefault((branch, inside), []).append(text)
-            order = layouts(found) if texts else {}
-            return [{"branch": b, "kind": kind, "page": pages[i], "value": hash_text("\n".join(value))}
-                    for (b, i), t in texts.items() for kind, value in (("text", t), ("layout", order[b]))]
+                fixed = branch.rpartition("/")[2].split(".")[0] in ("", "body", "article", "main")
+                texts.setdefault(("" if fixed else branch, inside), []).append(text)
+            order = layouts(found) if any(b for b, _ in texts) else {}
+            return [{"branch": b, "inside": i, "kind": kind, "page": pages[i], "value": hash_text("\n".join(value)), "size": size}
+                    for (b, i), t in texts.items()
+                    for kind, value, size in (("text", t, sum(map(len, t))), ("layout", order[b] if b else [], 0))]
         return html.map(of, na_action=None)
 
     rows = pages.select("host", F.explode(branches("html")).alias("b")).select("host", "b.*").distinct()
-    same = rows.groupBy("host", "branch", "kind", "value").agg(F.count("*").alias("n"))
-    spread = same.groupBy("host", "branch", "kind").agg(
-        F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("repeats")) \
-        .withColumn("spread", 1 - F.coalesce(F.try_divide("repeats", F.col("all") * F.log("all")), F.lit(0.0)))
-    judged = spread.groupBy("host", "branch").agg(F.max("all").alias("all"), F.max("spread").alias("spread"))
-    many = F.col("all") >= least_pages
-    return judged.where(F.col("spread") < importance).groupBy("host").agg(
-        F.collect_set(F.when(many, F.col("branch"))).alias("template"),
-        F.collect_set(F.when(~many, F.col("branch"))).alias("likely"))
+    same = rows.groupBy("host", "branch", "inside", "kind", "value", "size").agg(F.count("*").alias("n"))
+    spread = same.groupBy("host", "branch", "inside", "kind").agg(
+        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeats"), F.sum(F.col("n") * F.col("size")).alias("size")) \
+        .withColumn("spread", 1 - F.coalesce(F.try_divide("repeats", F.col("pages") * F.log("pages")), F.lit(0.0)))
+    judged = spread.groupBy("host", "branch", "inside").agg(
+        F.max("pages").alias("pages"), F.max("spread").alias("spread"), F.sum("size").alias("size"))
+    repeated = (F.col("branch") != "") & (F.col("spread") < importance)
+    sites = judged.groupBy("host", "inside").agg(
+        F.coalesce(F.sum(F.when(repeated, F.col("size"))), F.lit(0)).alias("gone"), F.sum("size").alias("all"),
+        F.collect_list(F.when(repeated, F.struct("branch", "pages", "spread"))).alias("found"))
+    ratio = F.coalesce(F.try_divide("gone", F.col("all") - F.col("gone")), F.lit(float("inf")))
+    sites = sites.withColumn("doubt", F.when(F.col("inside"), (ratio + 1) * article_doubt).otherwise(ratio))
+    # (pages * spread + doubt) / (pages + doubt) < importance, without the division.
+    low = F.filter("found", lambda b: b["pages"] * (importance - b["spread"]) > F.col("doubt") * (1 - importance))
+    return sites.groupBy("host").agg(F.flatten(F.collect_list(low["branch"])).alias("template")).where(F.size("template") > 0)
 
 
 def hash_text(text: str) -> int:
@@ -194,15 +197,14 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     path = scratch_path(spark, "site-templates")
     # Written first, so that its size is known when the join with the pages is planned.
     site_templates(pages.select(host.alias("host"), F.col(html_col).alias("html"))).write.parquet(path)
-    known = spark.read.parquet(path).withColumnsRenamed({"host": "_host", "template": "_template", "likely": "_likely"})
+    known = spark.read.parquet(path).withColumnsRenamed({"host": "_host", "template": "_template"})
 
     @F.pandas_udf("string")
-    def text(html: pd.Series, template: pd.Series, likely: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, *(set(() if b is None else b) for b in known))
-                          for h, *known in zip(html, template, likely)], dtype=object)
+    def text(html: pd.Series, template: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, set(() if b is None else b)) for h, b in zip(html, template)], dtype=object)
 
     return pages.withColumn("_host", host).join(known, "_host", "left") \
-        .withColumn("text", text(html_col, "_template", "_likely")).drop("_host", "_template", "_likely")
+        .withColumn("text", text(html_col, "_template")).drop("_host", "_template")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
