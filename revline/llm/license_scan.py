@@ -27,20 +27,40 @@ PHRASES = {
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software "
     "and associated documentation files": "mit",
+    "the above copyright notice and this permission notice shall be included in all copies or "
+    "substantial portions of the software": "mit",
     "licensed under the apache license version 2 0": "apache",
+    "you may not use this file except in compliance with the license": "apache",
     "this program is free software you can redistribute it and or modify it under the terms of the "
     "gnu general public license as published by the free software foundation": "gpl",
+    "gnu affero general public license": "agpl",
+    "gnu lesser general public license": "lgpl",
+    "gnu library general public license": "lgpl",
     "redistribution and use in source and binary forms with or without modification are permitted "
     "provided that the following conditions are met": "bsd",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl",
+    "the contents of this file are subject to the mozilla public license": "mpl",
+    "this program and the accompanying materials are made available under the terms of the eclipse "
+    "public license": "epl",
     "permission to use copy modify and or distribute this software for any purpose with or without "
     "fee is hereby granted": "isc",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under cc by sa 4 0": "cc-by-sa",
-    "licensed under cc by 4 0": "cc-by",
-    "licensed under a creative commons attribution 4 0 international license": "cc-by",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the "
+    "software and accompanying documentation covered by this license": "boost",
+    "permission is granted to anyone to use this software for any purpose including commercial "
+    "applications and to alter it and redistribute it freely": "zlib",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "has waived all copyright and related or neighboring rights": "cc0",
 }
 
+#: Terms that Creative Commons licences add to attribution: in short, in full, and as part of a label.
+CC_TERMS = (("", "", ""), ("sa", "sharealike", "-sa"), ("nd", "noderivatives", "-nd"), ("nc", "noncommercial", "-nc"),
+            ("nc sa", "noncommercial sharealike", "-nc-sa"), ("nc nd", "noncommercial noderivatives", "-nc-nd"))
+for short, full, ending in CC_TERMS:
+    NOTICES[" ".join(f"licensed under cc by {short} 4 0".split())] = f"cc-by{ending}"
+    NOTICES[" ".join(f"licensed under a creative commons attribution {full} 4 0 international license".split())] = f"cc-by{ending}"
+for name in ("mit", "apache", "gpl", "agpl", "lgpl", "bsd", "mpl", "epl", "isc", "zlib", "unlicense", "cc0"):
+    NOTICES[f"spdx license identifier {name}"] = name
+
 NOTICE_WORDS = 4
 MAX_TEMPLATE_WORDS = 10_000
 

@@ -188,6 +188,24 @@ def test_shards_of_different_depths_stay_apart(spark, tmp_path):
     assert got.groupby("shard").shard_bytes.sum().max() <= 1000 and len(got) == 500
 
 
+def test_licences_are_told_apart(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU %sGeneral Public License"
+    creative = "This work is licensed under a Creative Commons Attribution%s 4.0 International License."
+    made = {
+        gnu % "Affero " + " as published by the Free Software Foundation": "agpl,gpl", gnu % "Lesser ": "gpl,lgpl", gnu % "": "gpl",
+        creative % "": "cc-by", creative % "-ShareAlike": "cc-by-sa", creative % "-NonCommercial": "cc-by-nc",
+        creative % "-NonCommercial-ShareAlike": "cc-by-nc-sa", creative % "-NonCommercial-NoDerivatives": "cc-by-nc-nd",
+        "Text licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa", "Text licensed under CC BY-NC 4.0": "cc-by-nc",
+        "Text licensed under CC BY 4.0, more text": "cc-by", "# SPDX-License-Identifier: Apache-2.0": "apache",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license (the Software)": "boost",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files": "mit",
+        "The terms of this public license identifier are free of charge": "", "You may use this file": ""}
+    got = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == dict(enumerate(made.values()))
+
+
 def test_mixture_meets_its_targets(spark, docs, rows):
     got = mixing.mix_documents(docs).collect()
     assert len(got) == len(rows) and all(abs(r.copies - r.expected) < 1 for r in got)
