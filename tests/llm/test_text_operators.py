@@ -206,6 +206,19 @@ def test_licences_are_told_apart(spark):
     assert {r.doc_id: r.labels for r in got} == dict(enumerate(made.values()))
 
 
+@pytest.mark.parametrize("limit", [120, 700, 4000, 10**6])
+def test_shards_match_splitting_by_hand(spark, limit):
+    docs = spark.createDataFrame([(i, "x" * (i * 37 % 90)) for i in range(300)], "doc_id long, text string")
+    rows = [(f"{r.h % 2**64:064b}", r.doc_id, len(r.text)) for r in docs.withColumn("h", F.xxhash64("doc_id", "text")).collect()]
+
+    def split(held, depth=0):
+        if sum(size for *_, size in held) <= limit:
+            return {i: f"b{bits[:depth]}" if depth else "all" for bits, i, _ in held}
+        return split([r for r in held if r[0][depth] == "0"], depth + 1) | split([r for r in held if r[0][depth] == "1"], depth + 1)
+
+    assert {r.doc_id: r.shard for r in sharding.assign_shards(docs, limit=limit).collect()} == split(rows)
+
+
 def test_mixture_meets_its_targets(spark, docs, rows):
     got = mixing.mix_documents(docs).collect()
     assert len(got) == len(rows) and all(abs(r.copies - r.expected) < 1 for r in got)
