@@ -3,8 +3,7 @@
 Every operator takes a series ``keys..., ds, <value>`` and returns one row per
 series. They are plain grouped aggregates, so Spark computes partial results
 before the shuffle and only one small row per series and partition crosses the
-network. Compute several of them in one ``agg`` with :func:`history_kpi_columns`
-when they share an input.
+network.
 """
 
 from __future__ import annotations
