@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revline.forecasting.fit import deal_series
 from revline.functions.columns import DAYS_PER_HORIZON_MONTH
 
 
@@ -12,13 +13,14 @@ def future_calendar(history: DataFrame, months: int | Column = 36, keys=("accoun
     """``keys..., ds, is_future``: distinct history days (gaps stay gaps), then ``months * 30`` days.
 
     The horizon is generated per series from its last day with ``sequence``, so
-    it is produced where that series' rows live.
+    it is produced where that series' rows live. Series are dealt to all tasks first: one row each is
+    so little that adaptive execution would put them into one task, which then made all the days.
     """
     if isinstance(months, int) and not 1 <= months <= 60:
         raise ValueError("months must be between 1 and 60")
     days = months * DAYS_PER_HORIZON_MONTH if isinstance(months, int) else months * F.lit(DAYS_PER_HORIZON_MONTH)
     past = history.select(*keys, "ds").distinct().withColumn("is_future", F.lit(False))
-    ends = history.groupBy(*keys).agg(F.max("ds").alias("_end"))
+    ends = deal_series(history.groupBy(*keys).agg(F.max("ds").alias("_end")), (*keys, "_end"))
     future = ends.select(*keys, F.explode(F.sequence(F.date_add("_end", 1),
                                                      F.date_add("_end", days))).alias("ds"),
                          F.lit(True).alias("is_future"))

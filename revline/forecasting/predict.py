@@ -1,106 +1,120 @@
-"""Scoring saved models: trend, seasonal components, prediction and bounds, all as Spark columns.
-
-Scoring is a join of the calendar with the model table on the series key and
-then plain arithmetic: the coefficient arrays are first spread into scalar
-columns once per series (:func:`expand_models`), so each calendar row is scored
-by unrolled multiply-adds on columns, with no Python and no array access. The model table
-grows with the number of series, so no broadcast is forced; adaptive execution
-broadcasts it only when its measured size is small.
+"""Scoring saved models: trend, seasonal components, prediction and bounds.
+
+A series' days and its model meet in one row, and NumPy works out every term for all of these days at once. Written
+as Spark columns, the formula's some fifty terms make a generated method that is too long for the JVM to compile, and each
+day then takes many times as long. A row is bounded by the days that are asked for of one series.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revline.forecasting import config as cfg
-from revline.forecasting.fit import join_keys
+from revline.forecasting.fit import deal_series, join_keys
 from revline.functions.columns import day_axis
+from revline.session import ship_package
 
-
-def _time_fraction(time: T.DataType) -> Column:
-    first = day_axis(time, "first_ds")
-    return (day_axis(time, "ds") - first) / (day_axis(time, "last_ds") - first)
+SCORES = ("t", "y_scale", "sigma", "_s", "_b", "trend", "weekly", "yearly", "daily", "yhat")
 
 
-def expand_models(models: DataFrame, max_changepoints: int = cfg.MAX_CHANGEPOINTS) -> DataFrame:
-    """Usable model rows with every coefficient as its own scalar column.
+def _seasonal(days: np.ndarray, beta: list[float], period: float) -> np.ndarray:
+    """Fourier sum of a seasonal term (0 when it is off).
 
-    Array elements are read once per series here, so scoring a calendar row is
-    plain arithmetic on columns. Also adds ``_s`` (number of changepoints) and
-    ``_b`` (mean absolute trend change) for the intervals.
-    """
-    usable = models.where(F.col("status") == "ok")
-    cols = [F.col(c) for c in usable.columns]
-    for j in range(max_changepoints):
-        cols.append(F.get("changepoints", j).alias(f"_cp{j}"))
-        cols.append(F.coalesce(F.get("delta", j), F.lit(0.0)).alias(f"_dl{j}"))
-    for name, _, order in cfg.SEASONALITIES:
-        for k in range(2 * order):
-            cols.append(F.coalesce(F.get(f"beta_{name}", k), F.lit(0.0)).alias(f"_{name}{k}"))
-    size = F.size("changepoints")
-    mean_abs = F.aggregate("delta", F.lit(0.0), lambda acc, x: acc + F.abs(x)) / size
-    cols.append(size.alias("_s"))
-    cols.append(F.when(size > 0, mean_abs).otherwise(F.lit(0.0)).alias("_b"))
-    return usable.select(*cols)
-
-
-def trend_expr(t: Column, max_changepoints: int = cfg.MAX_CHANGEPOINTS) -> Column:
-    """``m + k t + sum_j delta_j max(t - s_j, 0)`` in units of ``y_scale`` (expanded model columns).
-
-    A missing changepoint is null, and ``greatest`` skips nulls, so its term is 0.
+    The phase is reduced to one cycle before ``sin`` and ``cos`` are taken, which keeps the angles small and accurate.
     """
-    out = F.col("m") + F.col("k") * t
-    for j in range(max_changepoints):
-        out = out + F.col(f"_dl{j}") * F.greatest(t - F.col(f"_cp{j}"), F.lit(0.0))
+    out, phase = np.zeros(len(days)), days % period / period
+    for i, (a, b) in enumerate(zip(beta[::2], beta[1::2]), 1):
+        angle = phase * i % 1.0 * (2.0 * np.pi)
+        out += a * np.sin(angle) + b * np.cos(angle)
     return out
 
 
-def seasonal_expr(name: str, period: float, order: int, time: T.DataType = T.DateType()) -> Column:
-    """Fourier sum of the seasonal term ``name`` (expanded model columns; 0 when it is off).
+def score_days(days: np.ndarray, model: dict) -> np.ndarray:
+    """One series' columns of ``SCORES`` for some days (numbers since 1970-01-01).
 
-    The phase is reduced to one cycle before ``sin`` and ``cos`` are taken,
-    which keeps the angles small (cheap and accurate) without changing values.
+    The trend is ``m + k t + sum_j delta_j max(t - s_j, 0)``, with ``t`` from 0 to 1 over the history that was fitted.
     """
-    d = day_axis(time, "ds").cast("double")
-    phase = F.pmod(d, F.lit(float(period))) / F.lit(float(period))
-    out = F.lit(0.0)
-    for i in range(1, order + 1):
-        angle = F.pmod(phase * F.lit(float(i)), F.lit(1.0)) * F.lit(2.0 * math.pi)
-        out = (out + F.col(f"_{name}{2 * i - 2}") * F.sin(angle)
-               + F.col(f"_{name}{2 * i - 1}") * F.cos(angle))
-    return out
+    t = (days - model["first"]) / (model["last"] - model["first"])
+    trend = model["m"] + model["k"] * t
+    for change, at in zip(model["delta"], model["changepoints"]):
+        trend += change * np.maximum(t - at, 0.0)
+    parts = [part * model["y_scale"] for part in (
+        trend, *(_seasonal(days, model[f"beta_{name}"], period) for name, period, _ in cfg.SEASONALITIES))]
+    changes = np.abs(model["delta"])
+    noise = (model["y_scale"], model["sigma"], len(changes), changes.mean() if len(changes) else 0.0)
+    return np.stack([t, *(np.full(len(days), float(x)) for x in noise), *parts, sum(parts)])
+
+
+def _scored_row(batch: pa.RecordBatch, row: int, days: np.ndarray, own: dict[str, pa.Array]) -> pa.RecordBatch:
+    """A row for each of ``days``: the row's other columns, ``own`` and the scores."""
+    kept = [c for c in batch.schema.names if not c.startswith("_")]
+    series, repeated = batch.slice(row, 1), pa.array(np.zeros(len(days), "int32"))
+    scores = score_days(days, batch["_model"][row].as_py())
+    return pa.RecordBatch.from_arrays([*(series[c].take(repeated) for c in kept), *own.values(), *map(pa.array, scores)], [*kept, *own, *SCORES])
+
+
+def _score_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            asked = batch["_days"][row].values
+            own = {f.name: column for f, column in zip(asked.type, asked.flatten())}
+            yield _scored_row(batch, row, own.pop("_day").to_numpy(), own)
+
 
+def _score_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, (end, length) in enumerate(zip(batch["_end"].to_pylist(), batch["_length"].to_pylist())):
+            days = np.arange(end + 1, end + 1 + length, dtype="int32")
+            yield _scored_row(batch, row, days.astype(float), {"ds": pa.array(days, pa.date32())})
 
-def _with_model(models: DataFrame, calendar: DataFrame, keys, max_changepoints: int) -> DataFrame:
-    return join_keys(calendar, expand_models(models, max_changepoints), keys, "inner")
 
+def _usable(models: DataFrame, keys, time: T.DataType) -> DataFrame:
+    """``keys..., _model`` of the series that have a model."""
+    ends = [day_axis(time, f"{end}_ds").cast("double").alias(end) for end in ("first", "last")]
+    model = F.struct(*ends, "y_scale", "sigma", "k", "m", "changepoints", "delta", *[f"beta_{name}" for name, *_ in cfg.SEASONALITIES])
+    return models.where(F.col("status") == "ok").select(*keys, model.alias("_model"))
 
-def decompose(models: DataFrame, calendar: DataFrame, keys=("account_id",),
-              max_changepoints: int = cfg.MAX_CHANGEPOINTS) -> DataFrame:
+
+def _scored_schema(fields: list[T.StructField]) -> T.StructType:
+    return T.StructType([*fields, *(T.StructField(c, T.DoubleType()) for c in SCORES)])
+
+
+def decompose(models: DataFrame, calendar: DataFrame, keys=("account_id",)) -> DataFrame:
     """``keys..., ds, is_future, t, trend, weekly, yearly, daily, yhat`` in revenue units.
 
-    The components add up to ``yhat``. ``t`` and the model's noise terms stay
-    available for :func:`with_intervals`.
+    The components add up to ``yhat``. ``t`` and the model's noise terms (``_s``, the number of
+    changepoints, and ``_b``, the mean absolute trend change) stay available for :func:`with_intervals`.
     """
+    ship_package(calendar.sparkSession)
     time = calendar.schema["ds"].dataType
-    joined = _with_model(models, calendar, keys, max_changepoints).withColumn("t", _time_fraction(time))
-    scale = F.col("y_scale")
-    comps = {
-        "trend": trend_expr(F.col("t"), max_changepoints) * scale,
-        "weekly": seasonal_expr("weekly", cfg.WEEKLY[1], cfg.WEEKLY[2], time) * scale,
-        "yearly": seasonal_expr("yearly", cfg.YEARLY[1], cfg.YEARLY[2], time) * scale,
-        "daily": seasonal_expr("daily", cfg.DAILY[1], cfg.DAILY[2], time) * scale,
-    }
-    extra = [c for c in calendar.columns if c not in (*keys, "ds")]
-    scored = joined.select(*keys, "ds", *extra, "t", "y_scale", "sigma", "_s", "_b",
-                           *[v.alias(k) for k, v in comps.items()])
-    return scored.withColumn("yhat", F.col("trend") + F.col("weekly") + F.col("yearly")
-                             + F.col("daily"))
+    own = ["ds", *[c for c in calendar.columns if c not in (*keys, "ds")]]
+    days = calendar.select(*keys, F.struct(*own, day_axis(time, "ds").cast("double").alias("_day")).alias("_days"))
+    # Grouping takes null keys for equal, so a null key is a series of its own.
+    series = (deal_series(days.unionByName(_usable(models, keys, time), allowMissingColumns=True), keys).groupBy(*keys)
+              .agg(F.first("_model", ignorenulls=True).alias("_model"), F.collect_list("_days").alias("_days"))
+              .where(F.col("_model").isNotNull() & (F.size("_days") > 0)))
+    return series.mapInArrow(_score_lists, _scored_schema([calendar.schema[c] for c in (*keys, *own)]))
+
+
+def decompose_horizons(models: DataFrame, horizons: DataFrame, end: str, length: Column, keys=("account_id",)) -> DataFrame:
+    """Score the ``length`` days after the date ``end`` for every row of ``horizons``; other columns stay beside each day.
+
+    A series may have any number of rows. Days are made where they are scored, so none is sent between tasks.
+    """
+    ship_package(horizons.sparkSession)
+    own = [c for c in horizons.columns if c != end]
+    # One row per horizon is so little that adaptive execution would leave all days to a few tasks.
+    rows = deal_series(join_keys(horizons, _usable(models, keys, T.DateType()), keys)
+                       .select(*own, F.unix_date(end).alias("_end"), length.cast("int").alias("_length"), "_model"), own)
+    return rows.mapInArrow(_score_spans, _scored_schema([*(horizons.schema[c] for c in own), T.StructField("ds", T.DateType())]))
 
 
 def normal_quantile(p: Column) -> Column:
@@ -179,23 +193,13 @@ def seasonal_profiles(models: DataFrame, keys=("account_id",)) -> DataFrame:
     """``keys..., component, day_of_cycle, ds, value``: one cycle of each fitted seasonal term.
 
     Seven weekdays and 365 days of a fixed year, in revenue units; terms
-    that are off are absent. Generated per model row with ``sequence``.
+    that are off are absent. A daily cycle has no day-level shape to show for date series.
     """
-    usable = expand_models(models, 0)
-    parts = []
-    for name, period, order in (cfg.WEEKLY, cfg.YEARLY, cfg.DAILY):
-        if name == "daily":
-            continue  # a daily cycle has no day-level shape to show for date series
-        length = int(math.floor(period))
-        coef = [f"_{name}{k}" for k in range(2 * order)]
-        rows = (usable.where(F.size(f"beta_{name}") > 0)
-                .select(*keys, "y_scale", *coef,
-                        F.explode(F.sequence(F.lit(0), F.lit(length - 1))).alias("day_of_cycle"))
-                .withColumn("ds", F.date_add(F.to_date(F.lit(PROFILE_START)), F.col("day_of_cycle"))))
-        parts.append(rows.select(*keys, F.lit(name).alias("component"), "day_of_cycle", "ds",
-                                 (seasonal_expr(name, period, order)
-                                  * F.col("y_scale")).alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    terms = F.array(*[F.struct(F.lit(name).alias("component"), F.lit(math.floor(period)).alias("length"), (F.size(f"beta_{name}") > 0).alias("has"))
+                      for name, period, _ in (cfg.WEEKLY, cfg.YEARLY)])
+    days = (deal_series(models.where(F.col("status") == "ok").select(*keys, terms.alias("_terms")), keys)
+            .select(*keys, F.inline("_terms")).where("has")
+            .select(*keys, "component", F.explode(F.sequence(F.lit(0), F.col("length") - 1)).alias("day_of_cycle"))
+            .withColumn("ds", F.date_add(F.to_date(F.lit(PROFILE_START)), F.col("day_of_cycle"))))
+    value = F.when(F.col("component") == "weekly", F.col("weekly")).otherwise(F.col("yearly"))
+    return decompose(models, days, keys).select(*keys, "component", "day_of_cycle", "ds", value.alias("value"))

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revline.forecasting import calendar, fit, predict
+from revline.forecasting import fit, predict
 from revline.forecasting.config import AUTOMATIC, DASHBOARD, ModelConfig
 from revline.operators import forecasts, periods, timeline
 from revline.plans import reports
-from revline.plans.forecast_jobs import fitted_models, rescore
+from revline.plans.forecast_jobs import fitted_models, rescore, score_components
 from revline.session import scratch_path, ship_package
 from revline.sources import daily, requests, sinks, tables
 
@@ -66,12 +66,11 @@ def kpi_dashboard_run(spark: SparkSession, folder: str, months: int = 36, pct: f
     history = _clean_table(spark, folder)
     if not tables.has_rows(history):
         return spark.createDataFrame([], "account_id bigint, status string")
-    models, scen = model_scenario(spark, history, DASHBOARD, months, width, pct)
+    models = fitted_models(spark, history, DASHBOARD)
+    scen = _materialise(spark, score_components(models, history, months, width, pct), "forecast")
     kpis = reports.kpi_summary(history, scen)
     acc = reports.accuracy_report(history, scen)
-    predict.decompose(models, calendar.future_calendar(history, months)).select(
-        *KEYS, "ds", "is_future", "trend", "weekly", "yearly", "daily", "yhat"
-    ).write.parquet(f"{out}/components")
+    scen.select(*KEYS, "ds", "is_future", "trend", "weekly", "yearly", "daily", "yhat").write.parquet(f"{out}/components")
     predict.seasonal_profiles(models).write.parquet(f"{out}/seasonal_profiles")
     reports.forecast_view(scen).write.parquet(f"{out}/forecast_view")
     sinks.export_forecast_csv(scen.where("is_future"), f"{out}/exports", "yhat_what_if", KEYS, months)

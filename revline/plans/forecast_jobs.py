@@ -35,6 +35,13 @@ def rescore(models: DataFrame, history: DataFrame, months: int = 36, width: floa
     return forecasts.what_if(predict.predict(models, cal, width, keys), pct)
 
 
+def score_components(models: DataFrame, history: DataFrame, months: int = 36, width: float = 0.80, pct: float = 0.0) -> DataFrame:
+    """Every modelled account's history and horizon days with components, prediction, bounds and scenario."""
+    scored = predict.with_intervals(predict.decompose(models, calendar.future_calendar(history, months)), width)
+    return forecasts.what_if(scored, pct).select(
+        "account_id", "ds", "is_future", "trend", "weekly", "yearly", "daily", "yhat", "yhat_what_if", "yhat_lower", "yhat_upper")
+
+
 def select_seasonality(spark, folder, weekly: str = "auto", yearly: str = "auto"):
     """Per-account seasonal terms from span and spacing."""
     return seasonality.select_seasonality(clean_series(spark, folder), weekly, yearly)
