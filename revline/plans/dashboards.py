@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revline.forecasting import fit, predict
 from revline.forecasting.config import AUTOMATIC, DASHBOARD, ModelConfig
+from revline.functions.columns import DAYS_PER_HORIZON_MONTH
 from revline.operators import forecasts, periods, timeline
 from revline.plans import reports
 from revline.plans.forecast_jobs import fitted_models, rescore, score_components
@@ -175,10 +176,9 @@ def forecast_requests(spark: SparkSession, history: DataFrame, valid: DataFrame)
     models = (fit.load_models(spark, model_path).join(ends.drop("_end"), ["account_id", "variant"]).drop("variant"))
     ends = ends.drop("variant")
     pairs = _scoped(valid, ends, {c: f"r_{c}" for c in FIT_SETTINGS})
-    horizon = pairs.select("request_id", *keys, "width", "what_if_pct",
-                           F.explode(F.sequence(F.date_add("_end", 1),
-                                                F.date_add("_end", F.col("months") * 30))).alias("ds"))
-    scored = predict.predict(models, horizon, F.col("width"), keys)
+    asked = pairs.select("request_id", *keys, "width", "what_if_pct", "months", "_end")
+    days = predict.decompose_horizons(models, asked, "_end", F.col("months") * DAYS_PER_HORIZON_MONTH, keys)
+    scored = predict.with_intervals(days, F.col("width"))
     return (forecasts.what_if(scored, F.col("what_if_pct"))
             .select("request_id", "account_id", "ds", "yhat", "yhat_what_if", "yhat_lower",
                     "yhat_upper"))
