@@ -96,7 +96,10 @@ def _write(spark: SparkSession, path: str, rows: DataFrame, part: Column, kept:
 
 def replace(spark: SparkSession, path: str, rows: DataFrame, **note) -> int:
     """Write ``rows`` as the whole table; returns the new version. ``note`` is kept with it, see :func:`latest`."""
-    return _write(spark, path, rows, F.lit(WHOLE), {}, note)
+    run = uuid.uuid4().hex
+    # There is one part only, so rows need no sorting by part, and are dealt to tasks by all of their values.
+    rows.hint("rebalance", *rows.columns).write.parquet(f"{path}/data/{run}/part={WHOLE}")
+    return commit(spark, path, {**note, "schema": rows.schema.jsonValue(), "parts": {WHOLE: run}})
 
 
 def upsert(spark: SparkSession, path: str, changes: DataFrame, part: Column, merge: Callable[[DataFrame], DataFrame]) -> int:

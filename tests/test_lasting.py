@@ -64,3 +64,17 @@ def test_deliveries_in_any_order_give_one_table(spark, data_dir):
         for part in order:
             found = transactions.update_transactions(spark, path, part, block=64)
         assert sorted(map(str, found.collect())) == want
+
+
+def test_a_replaced_table_is_written_by_several_tasks(spark):
+    path = tempfile.mkdtemp(prefix="lasting-", dir="/tmp")
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for size in sizes:
+        spark.conf.set(size, "64k")
+    try:
+        lasting.replace(spark, path, spark.range(0, 100_000, 1, 1).select("id", F.rand(1).alias("y")))
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    per_file = [r["count"] for r in lasting.read(spark, path).groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 100_000 and len(per_file) > 1 and max(per_file) < 50_000
