@@ -39,10 +39,10 @@ def _start(step: Column) -> Column:
     return F.date_sub("end", step * STEP_DAYS)
 
 
-def _scored(models: DataFrame, days: DataFrame, width: float) -> DataFrame:
-    """``days`` with the model's prediction, its own bounds and ``sd``, the noise it was fitted with."""
-    found = predict.with_intervals(predict.decompose(models, days, START), width)
-    return found.select(*days.columns, "yhat", "yhat_lower", "yhat_upper", (F.col("y_scale") * F.col("sigma")).alias("sd"))
+def _with_noise(scored: DataFrame, width: float, columns) -> DataFrame:
+    """Scored days with the model's own bounds and ``sd``, the noise it was fitted with, beside ``columns``."""
+    return predict.with_intervals(scored, width).select(
+        *dict.fromkeys([*columns, "ds"]), "yhat", "yhat_lower", "yhat_upper", (F.col("y_scale") * F.col("sigma")).alias("sd"))
 
 
 def _band(errors: DataFrame, by: list[str], width: float) -> DataFrame:
@@ -84,13 +84,14 @@ def backtest(spark: SparkSession, history: DataFrame, target: str, months: int =
     days = (history.where("y is not null").join(starts, "account_id").where(farthest >= nearest)
             .select("account_id", "ds", F.col("y").cast("double").alias("y"), "end", F.explode(F.sequence(nearest, farthest)).alias("step"))
             .select("account_id", _start(F.col("step").cast("int")).alias("until"), "ds", "y"))
-    judged = _scored(models, days, width).withColumns({
+    judged = _with_noise(predict.decompose(models, days, START), width, days.columns).withColumns({
         "lead_month": lead, "error": (F.col("y") - F.col("yhat")) / F.col("sd"), "half": F.pmod(F.xxhash64("account_id", "ds"), F.lit(2))})
     judged = _written(spark, judged, "past-errors")
 
+    # Bands are a few rows; dealing all days out by month instead would put each month into one task.
     others = _band(judged, ["lead_month", "half"], width).withColumn("half", 1 - F.col("half"))
     inside = F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper"))
-    report = _bounds(judged.join(others, ["lead_month", "half"], "left")).groupBy("lead_month").agg(
+    report = _bounds(judged.join(F.broadcast(others), ["lead_month", "half"], "left")).groupBy("lead_month").agg(
         F.count_distinct("account_id").alias("n_accounts"), F.count("*").alias("n_pairs"),
         (F.try_divide(F.sum(F.abs(F.col("y") - F.col("yhat"))), F.sum(F.abs("y"))) * 100).alias("wape_pct"),
         (F.avg(inside.cast("double")) * 100).alias("coverage_pct"))
@@ -99,9 +100,9 @@ def backtest(spark: SparkSession, history: DataFrame, target: str, months: int =
     known = F.last("band", ignorenulls=True).over(Window.orderBy("lead_month"))
     bands = (spark.range(1, months + 1).select(F.col("id").cast("int").alias("lead_month"))
              .join(_band(judged, ["lead_month"], width), "lead_month", "left").select("lead_month", known.alias("band")))
-    ahead = F.explode(F.sequence(F.date_add("end", 1), F.date_add("end", horizon))).alias("ds")
-    future = starts.select("account_id", F.col("end").alias("until"), ahead)
-    forecast = _bounds(_scored(models, future, width).withColumn("lead_month", lead).join(bands, "lead_month", "left"))
+    latest = starts.select("account_id", F.col("end").alias("until"), "end")
+    future = _with_noise(predict.decompose_horizons(models, latest, "end", F.lit(horizon), START), width, START)
+    forecast = _bounds(future.withColumn("lead_month", lead).join(F.broadcast(bands), "lead_month", "left"))
     lasting.replace(spark, f"{target}/forecast", forecast.select("account_id", "ds", "yhat", "yhat_lower", "yhat_upper"))
     return report
 
