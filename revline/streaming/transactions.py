@@ -39,8 +39,10 @@ _EPOCH = _dt.datetime(1970, 1, 1)
 # Transactions are kept in blocks of consecutive ids: one state row per block
 # holds the current version of at most BLOCK transactions, so the state per key
 # is bounded, a micro-batch touches only the blocks of its own transactions, and
-# ids that arrive close together share one call of the stateful function.
-BLOCK_BITS = 6
+# ids that arrive close together share one call of the stateful function. A call
+# takes milliseconds whatever its rows, so blocks of a few ids would spend nearly
+# all time on calls. State kept with another block size can't be resumed.
+BLOCK_BITS = 10
 BLOCK = 1 << BLOCK_BITS
 
 # Whole numbers only: a null among them would turn a column into floats, which can't hold large amounts exactly.
@@ -54,8 +56,9 @@ _CHANGE_COLUMNS = ["key", "day", "cents", "valued", "n"]
 
 def _newest_wins(block, pdfs, state):
     """Per block of transactions: retract stored versions that a newer delivery replaces, add the new ones."""
-    new = pd.concat(list(pdfs), ignore_index=True).sort_values(["txn_id", "at"]) \
-        .drop_duplicates("txn_id", keep="last")[_VERSION].to_numpy("int64")
+    new = np.concatenate([pdf[_VERSION].to_numpy("int64") for pdf in pdfs])
+    new = new[np.lexsort((new[:, 1], new[:, 0]))]
+    new = new[np.append(new[1:, 0] != new[:-1, 0], True)]
     old = np.array(state.get if state.exists else [[]] * len(_VERSION), "int64").T
     at = np.searchsorted(old[:, 0], new[:, 0])
     known = np.isin(new[:, 0], old[:, 0])

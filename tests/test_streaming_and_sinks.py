@@ -115,3 +115,17 @@ def test_rerun_of_a_batch_changes_nothing(spark):
 
 def collect_rows(df):
     return sorted(tuple(r) for r in df.collect())
+
+
+def test_neighbouring_transactions_share_state_rows(spark):
+    """A call of the stateful function costs milliseconds, so thousands of transactions must not need one each or nearly so."""
+    from revline.streaming import transactions as stream_txns
+    folder, root = tempfile.mkdtemp(prefix="in-", dir="/tmp"), tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    # Made-up deliveries: each transaction comes twice, the second time one unit dearer.
+    spark.range(8000).selectExpr(
+        "id % 4000 AS txn_id", "1L AS unit_id", "timestamp_ntz'2024-01-05 10:00:00' AS booked_at", "CAST(1 + id div 4000 AS decimal(18,2)) AS amount",
+        "timestamp_ntz'2024-01-06 00:00:00' + make_dt_interval(0, 0, 0, id) AS ingested_at").write.parquet(f"{folder}/revenue_txns.parquet")
+    query = stream_txns.run_revenue_stream(spark, stream_jobs.stream_of(spark, folder, "revenue_txns"), root)
+    query.awaitTermination()
+    assert sum(p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.stateOperators) <= 8
+    assert [tuple(map(str, r)) for r in stream_txns.read_revenue_table(spark, root).collect()] == [("1", "2024-01-05", "8000.00")]
