@@ -12,11 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revline.forecasting import calendar, predict
 from revline.forecasting.config import ModelConfig
-from revline.operators import forecasts, windows
+from revline.operators import windows
 from revline.plans import reports
-from revline.plans.forecast_jobs import fitted_models
+from revline.plans.forecast_jobs import fitted_models, score_components
 from revline.session import scratch_path
 from revline.sources import daily, lasting, requests, sinks, tables
 
@@ -26,11 +25,8 @@ PUBLISHED = "panel string, path string, n_accounts long, n_rows long"
 
 def score_settings(spark: SparkSession, history: DataFrame, config: ModelConfig, months: int, width: float, pct: float) -> DataFrame:
     """Every modelled account's history and horizon days with components, prediction, bounds and scenario, written once."""
-    models = fitted_models(spark, history, config)
-    scored = predict.with_intervals(predict.decompose(models, calendar.future_calendar(history, months)), width)
     path = scratch_path(spark, "scored")
-    forecasts.what_if(scored, pct).select(
-        *KEYS, "ds", "is_future", "trend", "weekly", "yearly", "daily", "yhat", "yhat_what_if", "yhat_lower", "yhat_upper").write.parquet(path)
+    score_components(fitted_models(spark, history, config), history, months, width, pct).write.parquet(path)
     return spark.read.parquet(path)
 
 
