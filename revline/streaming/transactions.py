@@ -22,9 +22,11 @@ a long), so the totals stay exact.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -45,21 +47,58 @@ _EPOCH = _dt.datetime(1970, 1, 1)
 BLOCK_BITS = 10
 BLOCK = 1 << BLOCK_BITS
 
-# Whole numbers only: a null among them would turn a column into floats, which can't hold large amounts exactly.
-STATE_SCHEMA = ("ids array<long>, ats array<long>, keys array<long>, days array<long>, "
-                "cents array<long>, valued array<long>")
+# Spark hands rows to the stateful function, and takes them back, with a copy of the state's fields beside each row, which costs
+# far more than the row itself. So rows travel packed: whole numbers as bytes, up to PIECE transactions of one block in a row.
+# This also bounds the bytes of a batch of rows.
+PIECE = 128
+PACK_ROWS = 1_000_000
+
+STATE_SCHEMA = "versions binary"
 CHANGE_SCHEMA = "key long, day long, cents long, valued long, n long"
 _VERSION = ["txn_id", "at", "key", "day", "cents", "valued"]
 NO_KEY = -(1 << 63)
 _CHANGE_COLUMNS = ["key", "day", "cents", "valued", "n"]
 
 
+def _unpacked(packed: list[bytes], columns: list[str]) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), "int64").reshape(-1, len(columns))
+
+
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_block, versions``: deliveries of one block packed together."""
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        rows = np.concatenate(held)
+        rows = rows[rows[:, 0].argsort(kind="stable")]
+        blocks = rows[:, 0] >> BLOCK_BITS
+        firsts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
+        starts = [i for a, b in zip(firsts, np.append(firsts[1:], len(rows))) for i in range(a, b, PIECE)]
+        pieces = [piece.tobytes() for piece in np.split(rows, starts[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(blocks[starts]), pa.array(pieces, pa.binary())], ["_block", "versions"])
+
+    held, size = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(np.column_stack([column.to_numpy() for column in batch.columns]))
+            size += batch.num_rows
+        if size >= PACK_ROWS:
+            yield packed(held)
+            held, size = [], 0
+    if held:
+        yield packed(held)
+
+
+def _unpack_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = _unpacked(batch["changes"].to_pylist(), _CHANGE_COLUMNS)
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in rows.T], _CHANGE_COLUMNS)
+
+
 def _newest_wins(block, pdfs, state):
     """Per block of transactions: retract stored versions that a newer delivery replaces, add the new ones."""
-    new = np.concatenate([pdf[_VERSION].to_numpy("int64") for pdf in pdfs])
+    new = _unpacked([piece for pdf in pdfs for piece in pdf["versions"]], _VERSION)
     new = new[np.lexsort((new[:, 1], new[:, 0]))]
     new = new[np.append(new[1:, 0] != new[:-1, 0], True)]
-    old = np.array(state.get if state.exists else [[]] * len(_VERSION), "int64").T
+    old = _unpacked(list(state.get) if state.exists else [], _VERSION)
     at = np.searchsorted(old[:, 0], new[:, 0])
     known = np.isin(new[:, 0], old[:, 0])
     wins = ~known
@@ -68,32 +107,33 @@ def _newest_wins(block, pdfs, state):
         return
     gone, new = at[known & wins], new[wins]
     kept = np.concatenate([np.delete(old, gone, 0), new])
-    state.update(tuple(kept[kept[:, 0].argsort()].T.tolist()))
-    changes = np.concatenate([old[gone, 2:] * [1, 1, -1, -1], new[:, 2:]])
-    rows = pd.DataFrame(changes, columns=_CHANGE_COLUMNS[:-1])
-    rows["n"] = np.repeat([-1, 1], [len(gone), len(new)])
-    yield rows
+    state.update((kept[kept[:, 0].argsort()].tobytes(),))
+    changes = np.concatenate([np.insert(old[gone, 2:] * [1, 1, -1, -1], 4, -1, 1), np.insert(new[:, 2:], 4, 1, 1)])
+    yield pd.DataFrame({"changes": [changes[i:i + PIECE].tobytes() for i in range(0, len(changes), PIECE)]})
 
 
 def transaction_changes(source: DataFrame, key: str = "unit_id") -> DataFrame:
     """Streaming ``key, day, cents, valued, n`` changes from deliveries, newest version per txn winning."""
     slim = source.select(
-        F.shiftright("txn_id", BLOCK_BITS).alias("_block"),
-        "txn_id",
-        F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("ingested_at"))
+        F.coalesce("txn_id", F.lit(NO_KEY)).alias("txn_id"),
+        F.coalesce(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("ingested_at")), F.lit(NO_KEY))
         .alias("at"),
-        F.coalesce(F.col(key), F.lit(NO_KEY)).alias("key"),
+        F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"),
         F.unix_date(F.to_date("booked_at")).cast("long").alias("day"),
-        F.coalesce((F.col("amount") * F.lit(100)).cast("long"), F.lit(0)).alias("cents"),
+        F.coalesce((F.col("amount") * F.lit(100)).cast("long"), F.lit(0).cast("long")).alias("cents"),
         F.col("amount").isNotNull().cast("long").alias("valued"))
-    return slim.groupBy("_block").applyInPandasWithState(
-        _newest_wins, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    # A block's deliveries meet in one task before they are packed, so that few rows hold them however many blocks there are.
+    packed = slim.repartition(F.shiftright("txn_id", BLOCK_BITS)).mapInArrow(_pack_blocks, "_block long, versions binary")
+    changes = packed.groupBy("_block").applyInPandasWithState(
+        _newest_wins, "changes binary", STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return changes.mapInArrow(_unpack_changes, CHANGE_SCHEMA)
 
 
 def _apply_changes(spark: SparkSession, changes: DataFrame, batch_id: int, root: str,
                    key: str, grains: tuple[str, ...]) -> None:
     """Write one batch's changes for every grain, each under its own folder."""
-    changes = changes.persist()
+    # Summed by day first, so that what is kept for all grains grows with keys and days, not with transactions.
+    changes = changes.groupBy("key", "day").agg(*[F.sum(c).alias(c) for c in ("cents", "valued", "n")]).persist()
     try:
         for grain in grains:
             _write_grain(spark, changes, batch_id, f"{root}/{grain}", key, grain)

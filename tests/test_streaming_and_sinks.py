@@ -129,3 +129,17 @@ def test_neighbouring_transactions_share_state_rows(spark):
     query.awaitTermination()
     assert sum(p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.stateOperators) <= 8
     assert [tuple(map(str, r)) for r in stream_txns.read_revenue_table(spark, root).collect()] == [("1", "2024-01-05", "8000.00")]
+
+
+def test_deliveries_reach_the_state_in_few_rows():
+    import numpy as np
+    import pyarrow as pa
+    from revline.streaming import transactions as stream_txns
+    ids = np.random.default_rng(3).permutation(np.repeat(np.arange(-3000, 3000), 2))
+    table = pa.table({name: ids * (k + 1) for k, name in enumerate(stream_txns._VERSION)})
+    packed = pa.Table.from_batches(stream_txns._pack_blocks(iter(table.to_batches(max_chunksize=500))))
+    assert packed.num_rows <= 7 + len(ids) // stream_txns.PIECE
+    for block, versions in zip(*(c.to_pylist() for c in packed.columns)):
+        assert set(stream_txns._unpacked([versions], stream_txns._VERSION)[:, 0] >> stream_txns.BLOCK_BITS) == {block}
+    back = stream_txns._unpacked(packed["versions"].to_pylist(), stream_txns._VERSION)
+    assert np.array_equal(back, np.sort(ids)[:, None] * np.arange(1, 7))
