@@ -29,7 +29,7 @@ def day_from_text(c: Column | str) -> Column:
     """
     text = F.trim(_col(c))
     return F.when(text.rlike(DAY_TEXT_PATTERN),
-                  F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+                  F.substring(text, 1, 10).try_cast("date"))
 
 
 def as_date(c: Column | str) -> Column:

@@ -143,3 +143,13 @@ def test_deliveries_reach_the_state_in_few_rows():
         assert set(stream_txns._unpacked([versions], stream_txns._VERSION)[:, 0] >> stream_txns.BLOCK_BITS) == {block}
     back = stream_txns._unpacked(packed["versions"].to_pylist(), stream_txns._VERSION)
     assert np.array_equal(back, np.sort(ids)[:, None] * np.arange(1, 7))
+
+
+def test_export_spreads_series_over_tasks(spark):
+    rows = spark.range(40).selectExpr("id AS account_id", "date'2024-01-01' AS ds", "id / 3 AS yhat", "0D AS yhat_lower", "1e9 AS yhat_upper")
+    usual = spark.conf.get(sinks.LISTING_TASKS)
+    paths = sinks.export_forecast_csv(rows, tempfile.mkdtemp(prefix="export-", dir="/tmp"), "yhat", months=1)
+    tasks = {f[:10] for _, _, files in os.walk(paths[0]) for f in files if f.startswith("part-")}
+    assert len(tasks) > 1
+    assert sinks.read_forecast_csv(spark, paths, "yhat").count() == 40
+    assert spark.conf.get(sinks.LISTING_TASKS) == usual
