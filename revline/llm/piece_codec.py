@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revline.llm.memory import tidied
 from revline.llm.rolling import PartTable, in_slices
 from revline.session import ship_package
 
@@ -279,9 +280,9 @@ def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text") -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_for(model)
-        for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch = whole.slice(start, 1000)
+        for whole in tidied(batches):
+            for start in range(0, whole.num_rows, 250):
+                batch = whole.slice(start, 250)
                 ids, decoded = codec.code_all(batch.column(text_at).to_pylist())
                 ends = np.cumsum([0, *map(len, ids)], dtype="int32")
                 values = pa.array(np.concatenate(ids), pa.int32())

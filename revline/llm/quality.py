@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revline.llm.memory import give_back
 from revline.session import ship_package
 
 FEATURES = ("bytes", "capitals", "digits", "spaces", "line_ends", "stops", "bars", "marks", "other_letters",
@@ -151,7 +152,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
-        return texts.map(text_features, na_action=None)
+        found = texts.map(text_features, na_action=None)
+        give_back()
+        return found
 
     known = labels.where(F.col("quality").isNotNull() & ~held_out(id_col)).select(
         F.col(id_col).alias("id"), F.col("quality").cast("double").alias("y"))
@@ -173,6 +176,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel, text_col: str = "text")
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         x = np.array([text_features(t) for t in texts], float).reshape(-1, len(FEATURES))
+        give_back()
         return pd.Series(model.score(x))
 
     return docs.withColumn("score", score(text_col))
