@@ -8,7 +8,7 @@ day then takes many times as long. A row is bounded by the days that are asked f
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from statistics import NormalDist
 
 import numpy as np
@@ -22,7 +22,7 @@ from revline.forecasting.fit import deal_series, join_keys
 from revline.functions.columns import day_axis
 from revline.session import ship_package
 
-SCORES = ("t", "y_scale", "sigma", "_s", "_b", "trend", "weekly", "yearly", "daily", "yhat")
+SCORES = ("noise", "spread", "trend", "weekly", "yearly", "daily", "yhat")
 
 
 def _seasonal(days: np.ndarray, beta: list[float], period: float) -> np.ndarray:
@@ -37,10 +37,15 @@ def _seasonal(days: np.ndarray, beta: list[float], period: float) -> np.ndarray:
     return out
 
 
-def score_days(days: np.ndarray, model: dict) -> np.ndarray:
+def score_days(days: np.ndarray, model: dict) -> dict[str, np.ndarray]:
     """One series' columns of ``SCORES`` for some days (numbers since 1970-01-01).
 
     The trend is ``m + k t + sum_j delta_j max(t - s_j, 0)``, with ``t`` from 0 to 1 over the history that was fitted.
+
+    ``noise`` is the standard deviation that the model was fitted with, ``y_scale * sigma``. ``spread`` is that of a
+    prediction, ``y_scale * sqrt(sigma^2 + 2 S b^2 u^3 / 3)`` with ``u = max(t - 1, 0)``: observation noise plus the variance
+    of future trend changes arriving at the historical rate ``S`` per unit of ``t`` with Laplace sizes of scale ``b`` (the
+    mean absolute fitted change).
     """
     t = (days - model["first"]) / (model["last"] - model["first"])
     trend = model["m"] + model["k"] * t
@@ -48,25 +53,30 @@ def score_days(days: np.ndarray, model: dict) -> np.ndarray:
         trend += change * np.maximum(t - at, 0.0)
     parts = [part * model["y_scale"] for part in (
         trend, *(_seasonal(days, model[f"beta_{name}"], period) for name, period, _ in cfg.SEASONALITIES))]
-    changes = np.abs(model["delta"])
-    noise = (model["y_scale"], model["sigma"], len(changes), changes.mean() if len(changes) else 0.0)
-    return np.stack([t, *(np.full(len(days), float(x)) for x in noise), *parts, sum(parts)])
+    changes, ahead = np.abs(model["delta"]), np.maximum(t - 1.0, 0.0)
+    size = changes.mean() if len(changes) else 0.0
+    variance = model["sigma"] * model["sigma"] + 2.0 / 3.0 * len(changes) * size * size * ahead * ahead * ahead
+    noise = np.full(len(days), model["y_scale"] * model["sigma"])
+    return dict(zip(SCORES, (noise, model["y_scale"] * np.sqrt(variance), *parts, sum(parts))))
 
 
-def _scored_row(batch: pa.RecordBatch, row: int, days: np.ndarray, own: dict[str, pa.Array]) -> pa.RecordBatch:
-    """A row for each of ``days``: the row's other columns, ``own`` and the scores."""
+def _scored_row(batch: pa.RecordBatch, row: int, days: np.ndarray, own: dict[str, pa.Array], wanted=SCORES) -> pa.RecordBatch:
+    """A row for each of ``days``: the row's other columns, ``own`` and the ``wanted`` scores."""
     kept = [c for c in batch.schema.names if not c.startswith("_")]
     series, repeated = batch.slice(row, 1), pa.array(np.zeros(len(days), "int32"))
     scores = score_days(days, batch["_model"][row].as_py())
-    return pa.RecordBatch.from_arrays([*(series[c].take(repeated) for c in kept), *own.values(), *map(pa.array, scores)], [*kept, *own, *SCORES])
+    return pa.RecordBatch.from_arrays([*(series[c].take(repeated) for c in kept), *own.values(), *(pa.array(scores[c]) for c in wanted)],
+                                      [*kept, *own, *wanted])
 
 
-def _score_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            asked = batch["_days"][row].values
-            own = {f.name: column for f, column in zip(asked.type, asked.flatten())}
-            yield _scored_row(batch, row, own.pop("_day").to_numpy(), own)
+def _score_lists(wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                asked = batch["_days"][row].values
+                own = {f.name: column for f, column in zip(asked.type, asked.flatten())}
+                yield _scored_row(batch, row, own.pop("_day").to_numpy(), own, wanted)
+    return score
 
 
 def _score_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,15 +93,15 @@ def _usable(models: DataFrame, keys, time: T.DataType) -> DataFrame:
     return models.where(F.col("status") == "ok").select(*keys, model.alias("_model"))
 
 
-def _scored_schema(fields: list[T.StructField]) -> T.StructType:
-    return T.StructType([*fields, *(T.StructField(c, T.DoubleType()) for c in SCORES)])
+def _scored_schema(fields: list[T.StructField], wanted=SCORES) -> T.StructType:
+    return T.StructType([*fields, *(T.StructField(c, T.DoubleType()) for c in wanted)])
 
 
-def decompose(models: DataFrame, calendar: DataFrame, keys=("account_id",)) -> DataFrame:
-    """``keys..., ds, is_future, t, trend, weekly, yearly, daily, yhat`` in revenue units.
+def decompose(models: DataFrame, calendar: DataFrame, keys=("account_id",), wanted=SCORES) -> DataFrame:
+    """``keys..., ds, is_future, noise, spread, trend, weekly, yearly, daily, yhat`` in revenue units.
 
-    The components add up to ``yhat``. ``t`` and the model's noise terms (``_s``, the number of
-    changepoints, and ``_b``, the mean absolute trend change) stay available for :func:`with_intervals`.
+    The components add up to ``yhat``; :func:`with_intervals` needs ``spread``. Scores that are not ``wanted`` are left out, as
+    handing over the columns of every day takes longer than working them out.
     """
     ship_package(calendar.sparkSession)
     time = calendar.schema["ds"].dataType
@@ -101,7 +111,7 @@ def decompose(models: DataFrame, calendar: DataFrame, keys=("account_id",)) -> D
     series = (deal_series(days.unionByName(_usable(models, keys, time), allowMissingColumns=True), keys).groupBy(*keys)
               .agg(F.first("_model", ignorenulls=True).alias("_model"), F.collect_list("_days").alias("_days"))
               .where(F.col("_model").isNotNull() & (F.size("_days") > 0)))
-    return series.mapInArrow(_score_lists, _scored_schema([calendar.schema[c] for c in (*keys, *own)]))
+    return series.mapInArrow(_score_lists(wanted), _scored_schema([calendar.schema[c] for c in (*keys, *own)], wanted))
 
 
 def decompose_horizons(models: DataFrame, horizons: DataFrame, end: str, length: Column, keys=("account_id",)) -> DataFrame:
@@ -160,27 +170,16 @@ def interval_z(width: float | Column) -> Column:
 
 
 def with_intervals(scored: DataFrame, width: float | Column = 0.80) -> DataFrame:
-    """Adds ``yhat_lower`` and ``yhat_upper``: ``yhat -/+ z * sd``.
-
-    ``sd = y_scale * sqrt(sigma^2 + 2 S b^2 u^3 / 3)`` with ``u = max(t - 1, 0)``:
-    observation noise plus the variance of future trend changes arriving at the
-    historical rate ``S`` per unit of ``t`` with Laplace sizes of scale ``b``
-    (the mean absolute fitted change). A deterministic normal approximation of
-    sampled bounds.
-    """
-    u = F.greatest(F.col("t") - F.lit(1.0), F.lit(0.0))
-    var = (F.col("sigma") * F.col("sigma")
-           + F.lit(2.0 / 3.0) * F.col("_s") * F.col("_b") * F.col("_b") * u * u * u)
-    sd = F.col("y_scale") * F.sqrt(var)
+    """Adds ``yhat_lower`` and ``yhat_upper``: ``yhat -/+ z * spread``, a deterministic normal approximation of sampled bounds."""
     z = interval_z(width)
-    return (scored.withColumn("yhat_lower", F.col("yhat") - z * sd)
-            .withColumn("yhat_upper", F.col("yhat") + z * sd))
+    return (scored.withColumn("yhat_lower", F.col("yhat") - z * F.col("spread"))
+            .withColumn("yhat_upper", F.col("yhat") + z * F.col("spread")))
 
 
 def predict(models: DataFrame, calendar: DataFrame, width: float | Column = 0.80,
             keys=("account_id",)) -> DataFrame:
     """``keys..., ds, is_future, yhat, yhat_lower, yhat_upper`` for every calendar row."""
-    scored = with_intervals(decompose(models, calendar, keys), width)
+    scored = with_intervals(decompose(models, calendar, keys, ("spread", "yhat")), width)
     extra = [c for c in calendar.columns if c not in (*keys, "ds")]
     return scored.select(*keys, "ds", *extra, "yhat", "yhat_lower", "yhat_upper")
 

@@ -42,7 +42,7 @@ def _start(step: Column) -> Column:
 def _with_noise(scored: DataFrame, width: float, columns) -> DataFrame:
     """Scored days with the model's own bounds and ``sd``, the noise it was fitted with, beside ``columns``."""
     return predict.with_intervals(scored, width).select(
-        *dict.fromkeys([*columns, "ds"]), "yhat", "yhat_lower", "yhat_upper", (F.col("y_scale") * F.col("sigma")).alias("sd"))
+        *dict.fromkeys([*columns, "ds"]), "yhat", "yhat_lower", "yhat_upper", F.col("noise").alias("sd"))
 
 
 def _band(errors: DataFrame, by: list[str], width: float) -> DataFrame:

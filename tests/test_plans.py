@@ -4,8 +4,9 @@ import contextlib
 import io
 import re
 
+from revline.forecasting import calendar, predict
 from revline.operators import kpis, periods, windows
-from revline.plans import folder_jobs
+from revline.plans import folder_jobs, forecast_jobs
 
 
 def plan_text(df):
@@ -40,3 +41,11 @@ def test_transactions_are_limited_before_the_shuffle(spark, data_dir):
     ops = re.findall(r"^\(\d+\) (\w+)", text, flags=re.M)
     first_exchange = ops.index("Exchange")
     assert "WindowGroupLimit" in ops[:first_exchange]
+
+
+def test_predictions_hand_over_only_what_bounds_need(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    days = calendar.future_calendar(folder_jobs.clean_series(spark, folder), 1)
+    text = plan_text(predict.predict(forecast_jobs.fit_models(spark, folder), days))
+    made = re.search(r"^\(\d+\) MapInArrow.*?^Arguments: (.*?)$", text, flags=re.M | re.S).group(1)
+    assert re.findall(r"(\w+)#\d+", made)[-5:] == ["account_id", "ds", "is_future", "spread", "yhat"]
