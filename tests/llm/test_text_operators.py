@@ -5,6 +5,7 @@ import zlib
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -89,6 +90,38 @@ def test_similarity_near_the_threshold(spark, seed):
     assert {r.doc_id: r.component_id for r in got} == components(sets, linked)
 
 
+def test_parities_tell_large_sets_apart():
+    rng = np.random.default_rng(3)
+    for size, other, shared in [(5000, 5000, 3500), (5000, 4000, 3000), (700, 900, 650), (40, 33, 30), (9, 0, 0), (9, 9, 9)]:
+        every = rng.integers(0, 1 << 63, size + other - shared, "uint64") * np.uint64(2)
+        sets = every[:size], every[size - shared:]
+        found = jaccard_join.least_difference(*map(jaccard_join.parities, sets))
+        assert found <= size + other - 2 * shared
+        if size > 1000:
+            # Sets that share this little can't be similar, and their texts need not be compared.
+            assert 180 * (size + other - found) < 160 * (size + other)
+
+
+def test_repeated_rows_stand_once_in_a_list():
+    names = ["gram", "band", "node", "n", "at", "stop"]
+    made = [(1, 2, 7, 9, 0, 5)] * 3 + [(2, 2, 7, 9, 1, 5)] * 2 + [(2, 2, 8, 9, 0, 6)] * 2 + [(2, 3, 9, 12, 0, 6), (3, 1, 7, 9, 2, 5)]
+    expected = [(2, 2, 7, 9, 1, 5, 7), (2, 2, 8, 9, 0, 6, 7), (2, 3, 9, 12, 0, 6, 9)]
+    for size in range(1, len(made) + 1):
+        batches = [pa.RecordBatch.from_arrays([pa.array(c, "int64") for c in zip(*made[k:k + size])], names)
+                   for k in range(0, len(made), size)]
+        assert [tuple(r.values()) for b in jaccard_join._lists(iter(batches)) for r in b.to_pylist()] == expected
+
+
+def test_repeated_ids_have_the_links_of_all_their_texts(spark):
+    rng = random.Random(6)
+    one, two, other = (words(rng, 60) for _ in range(3))
+    made = [(5, one), (5, two), (5, two), (7, two + " end"), (3, "start " + one), (9, other), (9, None), (None, one), (11, "")]
+    got = jaccard_join.link_documents(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert len(got) == len(made)
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {
+        (5, 56, 3), (7, 57, 3), (3, 57, 3), (9, 56, 9), (9, 0, 9), (None, 56, None), (11, 0, 11)}
+
+
 def test_license_phrases_match_sql(docs, rows):
     con = duckdb.connect()
     con.execute("CREATE TABLE documents (doc_id BIGINT, text VARCHAR)")
