@@ -40,10 +40,12 @@ def tile_links(left: np.ndarray, right: np.ndarray, threshold: float, same: bool
     b, qb, step_b, off_b = (a, qa, step_a, off_a) if same else quantised(right)
     for top in range(0, len(a), STRIP):
         rows = slice(top, top + STRIP)
-        near = (qa[rows] @ qb.T) * step_b.astype(qb.dtype)
+        near = qa[rows] @ qb.T
+        near *= step_b.astype(qb.dtype)
         # |true - near| is at most off_a + (1 + off_a) * off_b; the small constant covers float rounding.
         slack = off_a[rows] + (1 + off_a[rows]) * off_b.max() + 1e-5
-        i, j = np.nonzero(near >= ((threshold - slack) / step_a[rows])[:, None].astype(near.dtype))
+        # Few places hold: NumPy finds them several times faster in a flat array than by row and column.
+        i, j = np.divmod(np.flatnonzero(near >= ((threshold - slack) / step_a[rows])[:, None].astype(near.dtype)), len(b))
         if same:
             i, j = i[j > i + top], j[j > i + top]
         sure = near[i, j] * step_a[i + top] >= threshold + slack[i]
@@ -106,7 +108,9 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         .join(components, "node", "left") \
         .select("v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component", "node").alias("component_id"))
-    return rows.join(named, "v", "left").select(
+    # The join sorts by the hashes and compares vectors only where these are equal.
+    hashed = F.xxhash64("v").alias("hash")
+    return rows.select("*", hashed).join(named.select("*", hashed), ["hash", "v"], "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id")).withColumn("kept", F.col(id_col) == F.col("component_id"))
 

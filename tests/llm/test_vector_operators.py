@@ -39,6 +39,23 @@ def test_groups_match_all_pairs(spark, rows, tile):
         (i, len(links.get(i, [])), g, i == g) for i, g in group.items()}
 
 
+def test_equal_vectors_meet_by_their_hash(spark):
+    made = [(4, [1.0, 0.0]), (2, [1.0, -0.0]), (7, [1.0, 0.0]), (7, [0.0, 1.0]), (9, None), (9, None), (None, [0.0, 1.0])]
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        found = embedding_links.link_embeddings(spark.createDataFrame(made, "vec_id long, embedding array<float>"))
+        got = sorted(map(tuple, found.collect()), key=str)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(broadcast, before)
+    assert got == sorted([(4, 2, 2, False), (2, 2, 2, True), (7, 2, 2, False), (7, 0, 7, True), (9, 0, 9, True), (9, 0, 9, True),
+                          (None, 0, 7, None)], key=str)
+    # Sorting by whole vectors costs most of such a join.
+    assert "SortMergeJoin [hash" in plan
+
+
 def test_search_matches_full_scan(spark, rows, monkeypatch):
     monkeypatch.setattr(tree_search, "DATA_BLOCK", 20)
     monkeypatch.setattr(tree_search, "QUERY_BLOCK", 9)
