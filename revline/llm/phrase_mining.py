@@ -112,7 +112,10 @@ def pairs_of(group: str, text: bytes, words: np.ndarray) -> pa.RecordBatch:
 
 
 def suffixes_of(group: str, text: bytes, words: np.ndarray, pairs: np.ndarray, most_words: int) -> pa.RecordBatch:
-    """Different suffixes made of frequent pairs with their counts in this text."""
+    """Different suffixes made of frequent pairs with their counts in this text.
+
+    They are sorted: neighbours begin with the same words, so they take less room where they are stored and moved.
+    """
     names, numbers, places, _ = frequent_pairs(group, text, words, pairs)
     follows = np.zeros(len(numbers) + most_words, bool)
     follows[places] = True
@@ -126,8 +129,9 @@ def suffixes_of(group: str, text: bytes, words: np.ndarray, pairs: np.ndarray, m
         .aggregate([([], "count_all")]).combine_chunks()
     parts = [names.take(pc.if_else(pc.less(found[key], 0), None, found[key]).combine_chunks()) for key in keys]
     joined = pc.binary_join_element_wise(*parts, JOINT.encode(), null_handling="skip")
-    return pa.RecordBatch.from_arrays([pa.array([group] * len(joined), pa.string()), joined, found["count_all"].combine_chunks()],
-                                      ["grp", "suffix", "f"])
+    order = pc.sort_indices(joined)
+    return pa.RecordBatch.from_arrays([pa.array([group] * len(joined), pa.string()), joined.take(order),
+                                       found["count_all"].combine_chunks().take(order)], ["grp", "suffix", "f"])
 
 
 def count_phrases(words: np.ndarray, weights: np.ndarray, least: int) -> Iterator[tuple[tuple[int, ...], int]]:

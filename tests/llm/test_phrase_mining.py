@@ -60,6 +60,15 @@ def test_phrases_match_a_direct_count(spark, rows, monkeypatch, least, top, size
     assert sorted(tuple(r) for r in found.collect()) == want and len(want) > 6
 
 
+def test_suffixes_of_a_text_are_sorted():
+    every = np.full(phrase_mining.FILTER_BITS // 8, 255, np.uint8)
+    found = phrase_mining.suffixes_of("en", b"to be or not to be. to be or not. \xc3\xa9 a", every, every, 3).to_pydict()
+    assert list(zip(found["suffix"], found["f"])) == [
+        (b"be\tor\tnot", 2), (b"not\tto\tbe", 1), (b"or\tnot", 1), (b"or\tnot\tto", 1), (b"to\tbe", 1), (b"to\tbe\tor", 2),
+        (b"\xc3\xa9\ta", 1)]
+    assert phrase_mining.suffixes_of("en", b" . ", every, every, 3).num_rows == 0
+
+
 def test_quicksort_counts_weighted_rows():
     rng = np.random.default_rng(4)
     words = rng.integers(0, 4, (400, 4))
